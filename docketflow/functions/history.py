@@ -59,6 +59,11 @@ def earliest(history, value: str) -> Column:
     return F.array_min(keyed(history, value))
 
 
+def holds_state(state: str, estado="estado") -> Column:
+    """True when the state history has an entry whose text is exactly ``state``."""
+    return F.coalesce(F.exists(_c(estado), lambda x: x["estado"] == F.lit(state)), F.lit(False))
+
+
 def latest_state(estado="estado") -> Column:
     return latest(estado, "estado")["v"]
 
@@ -92,11 +97,11 @@ def keyed_type(history: str) -> str:
 
 
 def with_positions(df: DataFrame, history: str, out: str) -> DataFrame:
-    """Add ``out``: history-ordered ``struct(pos, prev, ts, v)`` entries, repeats kept.
+    """Add ``out``: history-ordered ``struct(pos, prev, prev_ts, ts, v, next_ts, next_v)``.
 
-    ``pos`` is 1-based and ``prev`` is the previous entry's value (null at
-    position 1), read with ``get`` from the sorted array: a per-row lag that
-    needs no window and no shuffle.
+    Repeated entries are kept. ``pos`` is 1-based; ``prev*`` / ``next*`` are
+    the neighbouring entries (null at the ends), read with ``get`` from the
+    sorted array: a per-row lag and lead that need no window and no shuffle.
     """
     value = VALUE_FIELD[history]
     tmp = f"__sorted_{out}"
@@ -107,5 +112,7 @@ def with_positions(df: DataFrame, history: str, out: str) -> DataFrame:
                   F.get(s, i - 1)["v"].alias("prev"),
                   F.get(s, i - 1)["ts"].alias("prev_ts"),
                   x["ts"].alias("ts"),
-                  x["v"].alias("v"))))
+                  x["v"].alias("v"),
+                  F.get(s, i + 1)["ts"].alias("next_ts"),
+                  F.get(s, i + 1)["v"].alias("next_v"))))
               .drop(tmp))

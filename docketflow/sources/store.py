@@ -43,6 +43,16 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
+    def latest_before(self, version: int) -> int | None:
+        older = [v for v in self.versions() if v < version]
+        return older[-1] if older else None
+
+    def read_version(self, version: int, schema=None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(version))
+
     def latest_path(self) -> str | None:
         v = self.latest_version()
         return None if v is None else self.path(v)
