@@ -79,6 +79,8 @@ def reachability(edges: DataFrame, group: str = "procedimiento") -> DataFrame:
     edge and keeps those not found before. Null is a value for every column.
     """
     keys = [group, "from_state", "to_state"]
+    # Materialise the edges once: every round joins them again.
+    edges = edges.checkpoint()
     found = edges.select(*keys, F.lit(1).alias("min_hops")).checkpoint()
     frontier = found
     hops = 1

@@ -32,25 +32,21 @@ def flow_of(procedimiento="procedimiento") -> Column:
 
 
 def flow_profiles(rules: DataFrame) -> DataFrame:
-    """One row per flow: ``states``, ``edges`` (from_state, to_state, p) and ``finals``.
+    """One row per flow: ``edges`` (from_state, to_state, p), ``states``, ``finals``, ``all_states``.
 
-    ``states`` are all non-null from/to states of the flow; ``finals`` are the
-    to_states that no rule of the flow leaves.
+    ``states`` are the non-null from/to states of the flow, ``finals`` the
+    to_states no rule of the flow leaves, and ``all_states`` the states of
+    every flow. One grouping collects each flow's rules (exact copies
+    collapse); the rest is computed inside the row.
     """
-    r = rules.select("flow", "from_state", "to_state", F.col("p").cast("double").alias("p"))
-    named = (r.select("flow", F.col("from_state").alias("state"))
-              .union(r.select("flow", F.col("to_state").alias("state")))
-              .where(F.col("state").isNotNull()).distinct())
-    leaving = r.where(F.col("from_state").isNotNull()).select("flow", F.col("from_state").alias("state")).distinct()
-    finals = (r.select("flow", F.col("to_state").alias("state")).where(F.col("state").isNotNull()).distinct()
-               .join(leaving, ["flow", "state"], "left_anti"))
-    edges = r.groupBy("flow").agg(F.collect_list(F.struct("from_state", "to_state", "p")).alias("edges"))
-    states = named.groupBy("flow").agg(F.sort_array(F.collect_list("state")).alias("states"))
-    fin = finals.groupBy("flow").agg(F.sort_array(F.collect_list("state")).alias("finals"))
-    prof = (edges.join(states, "flow", "left").join(fin, "flow", "left")
-                 .select("flow", "edges",
-                         F.coalesce("states", F.array().cast("array<string>")).alias("states"),
-                         F.coalesce("finals", F.array().cast("array<string>")).alias("finals")))
+    edges = (rules.groupBy("flow")
+                  .agg(F.array_sort(F.collect_set(F.struct(
+                      "from_state", "to_state", F.col("p").cast("double").alias("p")))).alias("edges")))
+    named = F.concat(F.transform("edges", lambda e: e["from_state"]), F.transform("edges", lambda e: e["to_state"]))
+    states = F.array_sort(F.array_distinct(F.array_compact(named)))
+    finals = F.filter(states, lambda st: ~F.exists("edges", lambda e: e["from_state"] == st)
+                      & F.exists("edges", lambda e: e["to_state"] == st))
+    prof = edges.select("flow", "edges", states.alias("states")).withColumn("finals", finals)
     # The profile table has one row per flow, so a window over all of it is tiny.
     every = F.array_sort(F.array_distinct(F.flatten(F.collect_list("states").over(Window.partitionBy()))))
     return prof.withColumn("all_states", every)
@@ -173,3 +169,30 @@ def branch_rates(master: DataFrame, rules: DataFrame) -> DataFrame:
     d = F.coalesce(F.when(start, F.col("d_start")).otherwise(F.col("d_state")), F.lit(0))
     return out.select("flow", "from_state", "to_state", n.alias("n"),
                       F.when(d > 0, n / d).alias("observed"), F.col("p").cast("double").alias("p"))
+
+
+def with_expected_steps(profiles: DataFrame) -> DataFrame:
+    """Add to each flow profile ``expected`` (state -> E) and ``expected_start``.
+
+    ``E(x) = sum over rules leaving x of p * (1 + E(to_state))``; a state with
+    no leaving rule has E = 0 and missing probability mass ends the case.
+    Computed inside the profile row by value iteration: after k rounds E is
+    exact for every state whose longest onward path has at most k steps, so
+    ``size(edges) + 1`` rounds are exact for any workflow without cycles.
+    """
+    def step(m):
+        return F.map_from_entries(F.transform(F.col("states"), lambda s: F.struct(
+            s.alias("key"),
+            F.aggregate(F.filter(F.col("edges"), lambda e: e["from_state"] == s), F.lit(0.0),
+                        lambda acc, e: acc + e["p"] * (1 + F.coalesce(F.element_at(m, e["to_state"]), F.lit(0.0))))
+            .alias("value"))))
+
+    empty = F.map_from_entries(F.transform(F.col("states"), lambda s: F.struct(
+        s.alias("key"), F.lit(0.0).alias("value"))))
+    rounds = F.sequence(F.lit(0), F.size("edges"))
+    expected = F.aggregate(rounds, empty, lambda m, _i: step(m))
+    out = profiles.withColumn("expected", expected)
+    start = F.aggregate(F.filter(F.col("edges"), lambda e: e["from_state"].isNull()), F.lit(0.0),
+                        lambda acc, e: acc + e["p"] * (1 + F.coalesce(F.element_at(F.col("expected"), e["to_state"]),
+                                                                      F.lit(0.0))))
+    return out.withColumn("expected_start", start)

@@ -34,15 +34,15 @@ def branch_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def expected_remaining_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Expected number of further steps of each case from its current state."""
-    rules = common.rules(spark, folder)
-    cases = W.with_profile(common.master(spark, folder), rules)
-    cases = cases.withColumn("current", H.latest("estado", "estado")["v"])
-    cases = cases.where(F.col("current").isNull() | W.is_known(F.col("current")))
-    e = G.expected_steps_by_state(rules)
-    cond = (cases["flow"] == e["flow"]) & cases["current"].eqNullSafe(e["state"])
-    return (cases.join(e, cond, "left")
-                 .select("ref", F.col("current").alias("estado"),
-                         F.coalesce(e["expected_steps"], F.lit(0.0)).alias("expected_steps")))
+    profiles = W.with_expected_steps(W.flow_profiles(common.rules(spark, folder)))
+    profiles = profiles.select(F.col("flow").alias("__flow"), "states", "expected", "expected_start")
+    cases = common.master(spark, folder).select(
+        "ref", W.flow_of().alias("flow"), H.latest("estado", "estado")["v"].alias("current"))
+    joined = cases.join(profiles, cases["flow"] == profiles["__flow"])
+    known = F.col("current").isNull() | F.array_contains(F.col("states"), F.col("current"))
+    value = F.when(F.col("current").isNull(), F.col("expected_start")).otherwise(
+        F.element_at(F.col("expected"), F.col("current")))
+    return joined.where(known).select("ref", F.col("current").alias("estado"), value.alias("expected_steps"))
 
 
 def reachable_states(spark: SparkSession, folder: str) -> DataFrame:

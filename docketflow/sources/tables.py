@@ -43,8 +43,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The workflow rules; exact copies collapse to one rule."""
-    return read_table(spark, folder, "workflow_rules").distinct()
+    """The workflow rules table."""
+    return read_table(spark, folder, "workflow_rules")
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

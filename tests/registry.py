@@ -1,15 +1,5 @@
 """The library's named queries, as the tests call them."""
 
-from docketflow.plans import merging, snapshot
+from docketflow.plans.catalog import all_queries
 
-QUERIES = {
-    "cases_by_current_state": merging.cases_by_current_state,
-    "merge_staging_into_master": merging.merge_staging_into_master,
-    "normalize_master_histories": merging.normalize_master_histories,
-    "merge_impact": merging.merge_impact,
-    "latest_state": snapshot.latest_state,
-    "latest_amount": snapshot.latest_amount,
-    "case_snapshot": snapshot.case_snapshot,
-    "unnest_state_history": snapshot.unnest_state_history,
-    "unnest_amount_history": snapshot.unnest_amount_history,
-}
+QUERIES = all_queries()
