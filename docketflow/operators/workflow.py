@@ -44,8 +44,9 @@ def flow_profiles(rules: DataFrame) -> DataFrame:
                       "from_state", "to_state", F.col("p").cast("double").alias("p")))).alias("edges")))
     named = F.concat(F.transform("edges", lambda e: e["from_state"]), F.transform("edges", lambda e: e["to_state"]))
     states = F.array_sort(F.array_distinct(F.array_compact(named)))
-    finals = F.filter(states, lambda st: ~F.exists("edges", lambda e: e["from_state"] == st)
-                      & F.exists("edges", lambda e: e["to_state"] == st))
+    # Null-safe: the start edge's null from_state must not turn the test null.
+    finals = F.filter(states, lambda st: ~F.exists("edges", lambda e: e["from_state"].eqNullSafe(st))
+                      & F.exists("edges", lambda e: e["to_state"].eqNullSafe(st)))
     prof = edges.select("flow", "edges", states.alias("states")).withColumn("finals", finals)
     # The profile table has one row per flow, so a window over all of it is tiny.
     every = F.array_sort(F.array_distinct(F.flatten(F.collect_list("states").over(Window.partitionBy()))))
