@@ -6,7 +6,7 @@ as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
-from docketflow.plans import (bus_reports, dashboard, loading, merging, quality, snapshot,
+from docketflow.plans import (bus_reports, dashboard, loading, merging, prediction, quality, snapshot,
                               staging_reports, streams, workflow_reports)
 
 
@@ -83,4 +83,8 @@ def all_queries() -> dict:
         "streaming_step_counts": streams.streaming_step_counts,
         "reject_rate_by_hour_stream": streams.reject_rate_by_hour_stream,
         "live_court_activity": streams.live_court_activity,
+        # prediction and anomalies
+        "predict_case_duration": prediction.predict_case_duration,
+        "duration_model_cv": prediction.duration_model_cv,
+        "timeline_anomalies": prediction.timeline_anomalies,
     }
