@@ -31,7 +31,7 @@ MAD_SCALE = 1.4826
 
 def step_outliers(master: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
     rows = H.with_positions(master.select("ref", "procedimiento", "estado"), "estado", "steps")
-    s = rows.select("ref", "procedimiento", F.explode("steps").alias("s")).where(
+    s = rows.select("ref", "procedimiento", F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull()).where(
         F.col("s.ts").isNotNull() & F.col("s.next_ts").isNotNull())
     s = s.select("ref", "procedimiento", F.col("s.pos").alias("pos"), F.col("s.v").alias("estado"),
                  TU.days_between(F.col("s.next_ts"), F.col("s.ts")).alias("days"))

@@ -39,7 +39,7 @@ def timelines(master: DataFrame, rules: DataFrame) -> DataFrame:
 
 def training_points(closed: DataFrame) -> DataFrame:
     """(flow, state, remaining_days) for every entry of a closed case up to its closing."""
-    e = closed.select("flow", "closed_at", F.explode("steps").alias("s")).where(F.col("s.ts") <= F.col("closed_at"))
+    e = closed.select("flow", "closed_at", F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull()).where(F.col("s.ts") <= F.col("closed_at"))
     return e.select("flow", F.col("s.v").alias("state"),
                     TU.days_between(F.col("closed_at"), F.col("s.ts")).alias("remaining_days"))
 
@@ -106,7 +106,7 @@ def cross_validate(master: DataFrame, rules: DataFrame, folds: int = 5, cut_afte
 
 
 def _points_with_fold(train: DataFrame) -> DataFrame:
-    e = train.select("test_fold", "flow", "closed_at", F.explode("steps").alias("s")).where(
+    e = train.select("test_fold", "flow", "closed_at", F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull()).where(
         F.col("s.ts") <= F.col("closed_at"))
     return e.select("test_fold", "flow", F.col("s.v").alias("state"),
                     TU.days_between(F.col("closed_at"), F.col("s.ts")).alias("remaining_days"))

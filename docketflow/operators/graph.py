@@ -66,7 +66,7 @@ def observed_edges(master: DataFrame, group: str = "procedimiento") -> DataFrame
     """Distinct (group, a, b) with consecutive entries a then b in some history."""
     from docketflow.functions import history as H
     rows = H.with_positions(master.select(group, "estado"), "estado", "steps")
-    return (rows.select(group, F.explode("steps").alias("s"))
+    return (rows.select(group, F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull())
                 .where(F.col("s.pos") > 1)
                 .select(group, F.col("s.prev").alias("from_state"), F.col("s.v").alias("to_state"))
                 .distinct())

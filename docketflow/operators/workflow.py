@@ -130,7 +130,7 @@ def next_steps(master: DataFrame, rules: DataFrame) -> DataFrame:
 def transition_audit(master: DataFrame, rules: DataFrame) -> DataFrame:
     """Verdict for every state entry: ``unknown_state``, ``repeat``, ``ok`` or ``illegal``."""
     out = H.with_positions(with_profile(master, rules), "estado", "steps")
-    out = out.select("ref", "edges", "states", F.explode("steps").alias("s"))
+    out = out.select("ref", "edges", "states", F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull())
     prev, cur = F.col("s.prev"), F.col("s.v")
     verdict = (F.when(cur.isNull() | ~is_known(cur), F.lit("unknown_state"))
                 .when(cur == prev, F.lit("repeat"))
@@ -149,7 +149,7 @@ def branch_rates(master: DataFrame, rules: DataFrame) -> DataFrame:
     starting with b and the denominator the flow's non-empty histories.
     """
     rows = H.with_positions(master.select(flow_of().alias("flow"), "estado"), "estado", "steps")
-    entries = rows.select("flow", F.explode("steps").alias("s"))
+    entries = rows.select("flow", F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull())
     pairs = (entries.where(F.col("s.pos") > 1)
                     .groupBy("flow", F.col("s.prev").alias("from_state"), F.col("s.v").alias("to_state"))
                     .agg(F.count(F.lit(1)).alias("n_pair")))

@@ -51,7 +51,7 @@ def court_workload_of(master: DataFrame, rules: DataFrame) -> DataFrame:
 
 def state_timeline_of(master: DataFrame) -> DataFrame:
     rows = H.with_positions(master.select("ref", "estado"), "estado", "steps")
-    return rows.select("ref", F.explode("steps").alias("s")).select(
+    return rows.select("ref", F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull()).select(
         "ref", F.col("s.pos").cast("int").alias("pos"), F.col("s.v").alias("estado"),
         F.col("s.ts").alias("entered_at"), F.col("s.next_ts").alias("left_at"))
 

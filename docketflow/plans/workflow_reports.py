@@ -127,7 +127,7 @@ def open_case_ages(spark: SparkSession, folder: str, at=None) -> DataFrame:
 
 def _steps(master: DataFrame, *cols) -> DataFrame:
     rows = H.with_positions(master.select(*cols, "estado"), "estado", "steps")
-    return rows.select(*cols, F.explode("steps").alias("s"))
+    return rows.select(*cols, F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull())
 
 
 def transition_counts(spark: SparkSession, folder: str) -> DataFrame:
