@@ -52,7 +52,8 @@ def _present(v: Column, path: str) -> Column:
 
 
 def _is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
+    """True for a JSON object: only an object converts to a struct (here one with no fields)."""
+    return _vget(v, "$", "struct<>").isNotNull()
 
 
 def parse_json_strict(text: Column) -> Column:
@@ -64,9 +65,8 @@ def parse_json_strict(text: Column) -> Column:
     """
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    items = _vget(in_array, "$", "array<variant>")
-    exact = (in_object.isNotNull() & (F.size(items) == 2)
-             & (F.to_json(F.get(items, 1)) == F.lit("0")))
+    exact = (in_object.isNotNull() & (_vget(in_array, "$[1]", "string") == F.lit("0"))
+             & _vget(in_array, "$[2]").isNull())
     return F.when(exact, _vget(in_object, "$.k"))
 
 
@@ -83,12 +83,28 @@ def _falsy(ref: Column) -> Column:
 
 
 def _with_parsed(df: DataFrame, payload: str) -> DataFrame:
+    """Add the decoded text, the parsed value, ``Ref`` and the typed list items.
+
+    Each item of ``Cuantia`` / ``Estado`` is read once into a struct (is it an
+    object, are both fields present, typed value, parsed timestamp); the
+    verdict and the cleaned lists are both derived from these structs.
+    """
     text = F.try_validate_utf8(F.col(payload).cast("string"))
     df = df.withColumn("__text", text).withColumn("__v", parse_json_strict(F.col("__text")))
     v = F.col("__v")
+    empty = F.array().cast("array<variant>")
+
+    def items(key: str, value: str, typ: str) -> Column:
+        arr = F.coalesce(_vget(v, f"$.{key}", "array<variant>"), empty)
+        return F.transform(arr, lambda x: F.struct(
+            _is_object(x).alias("obj"),
+            _both(x, value).alias("both"),
+            _vget(x, f"$.{value}", typ).alias("val"),
+            _ts_of(x).alias("ts")))
+
     return (df.withColumn("__ref", _vget(v, "$.Ref"))
-              .withColumn("__c", _vget(v, "$.Cuantia", "array<variant>"))
-              .withColumn("__e", _vget(v, "$.Estado", "array<variant>")))
+              .withColumn("__ci", items("Cuantia", "importe", "double"))
+              .withColumn("__ei", items("Estado", "estado", "string")))
 
 
 def _both(x: Column, value: str) -> Column:
@@ -100,18 +116,17 @@ def _ts_of(x: Column) -> Column:
 
 
 def _reason() -> Column:
-    v, ref, c, e = F.col("__v"), F.col("__ref"), F.col("__c"), F.col("__e")
-    empty = F.array().cast("array<variant>")
-    c0, e0 = F.coalesce(c, empty), F.coalesce(e, empty)
-    not_obj = lambda x: ~_is_object(x)
-    bad_entry = F.exists(c0, not_obj) | F.exists(e0, not_obj)
-    bad_amount = F.exists(c0, lambda x: _both(x, "importe") & _vget(x, "$.importe", "double").isNull())
-    bad_ts = (F.exists(c0, lambda x: _both(x, "importe") & _ts_of(x).isNull())
-              | F.exists(e0, lambda x: _both(x, "estado") & _ts_of(x).isNull()))
+    v, ref, ci, ei = F.col("__v"), F.col("__ref"), F.col("__ci"), F.col("__ei")
+    bad_entry = F.exists(ci, lambda y: ~y["obj"]) | F.exists(ei, lambda y: ~y["obj"])
+    bad_amount = F.exists(ci, lambda y: y["both"] & y["val"].isNull())
+    bad_ts = F.exists(ci, lambda y: y["both"] & y["ts"].isNull()) | F.exists(ei, lambda y: y["both"] & y["ts"].isNull())
     rtype = F.schema_of_variant(ref)
+    # The text holds exactly one JSON value here, so it is an object when it
+    # starts with '{' after white space; no need to walk the parsed value.
+    is_object = F.col("__text").rlike(r"^[ \t\n\r]*\{")
     return (F.when(F.col("__text").isNull(), F.lit("bad_encoding"))
              .when(v.isNull(), F.lit("malformed_json"))
-             .when(~_is_object(v), F.lit("not_object"))
+             .when(~is_object, F.lit("not_object"))
              .when(_falsy(ref), F.lit("missing_ref"))
              .when(rtype.startswith("ARRAY") | rtype.startswith("OBJECT"), F.lit("bad_ref"))
              .when(bad_entry, F.lit("bad_entry"))
@@ -120,13 +135,10 @@ def _reason() -> Column:
 
 
 def _clean_fields() -> list[Column]:
-    empty = F.array().cast("array<variant>")
-    amounts = F.transform(F.filter(F.coalesce(F.col("__c"), empty), lambda x: _both(x, "importe")),
-                          lambda x: F.struct(_vget(x, "$.importe", "double").alias("importe"),
-                                             _ts_of(x).alias("timestamp")))
-    states = F.transform(F.filter(F.coalesce(F.col("__e"), empty), lambda x: _both(x, "estado")),
-                         lambda x: F.struct(_vget(x, "$.estado", "string").alias("estado"),
-                                            _ts_of(x).alias("timestamp")))
+    amounts = F.transform(F.filter("__ci", lambda y: y["both"]),
+                          lambda y: F.struct(y["val"].alias("importe"), y["ts"].alias("timestamp")))
+    states = F.transform(F.filter("__ei", lambda y: y["both"]),
+                         lambda y: F.struct(y["val"].alias("estado"), y["ts"].alias("timestamp")))
     return [_vget(F.col("__v"), "$.Ref", "string").alias("ref"),
             amounts.alias("cuantia"), states.alias("estado")]
 
@@ -136,6 +148,11 @@ def validate_messages(spark: SparkSession, df: DataFrame, payload: str = "payloa
 
     The cleaned fields are meaningful only for accepted rows. Works the same
     on batch and streaming DataFrames.
+
+    The results come out of a one-row ``inline`` generator: the optimizer
+    does not push a later filter on ``reject_reason`` below it, so the
+    payload is parsed once per message even when rows are then split into
+    accepted and rejected.
     """
     previous = spark.conf.get(_DUP_KEYS, "false")
     # The JSON parser reads this setting when the plan is built; with it a
@@ -143,7 +160,8 @@ def validate_messages(spark: SparkSession, df: DataFrame, payload: str = "payloa
     spark.conf.set(_DUP_KEYS, "true")
     try:
         parsed = _with_parsed(df, payload)
-        out = parsed.select(*df.columns, _reason().alias("reject_reason"), *_clean_fields())
+        result = F.struct(_reason().alias("reject_reason"), *_clean_fields())
+        out = parsed.select(*df.columns, F.inline(F.array(result)))
     finally:
         spark.conf.set(_DUP_KEYS, previous)
     return out
