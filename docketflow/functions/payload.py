@@ -143,11 +143,13 @@ def _clean_fields() -> list[Column]:
             amounts.alias("cuantia"), states.alias("estado")]
 
 
-def validate_messages(spark: SparkSession, df: DataFrame, payload: str = "payload") -> DataFrame:
+def validate_messages(spark: SparkSession, df: DataFrame, payload: str = "payload",
+                      cleaned: bool = True) -> DataFrame:
     """Add ``reject_reason`` (null when accepted) and the cleaned ``ref``, ``cuantia``, ``estado``.
 
-    The cleaned fields are meaningful only for accepted rows. Works the same
-    on batch and streaming DataFrames.
+    The cleaned fields are meaningful only for accepted rows; with
+    ``cleaned=False`` only the verdict is computed. Works the same on batch
+    and streaming DataFrames.
 
     The results come out of a one-row ``inline`` generator: the optimizer
     does not push a later filter on ``reject_reason`` below it, so the
@@ -160,7 +162,7 @@ def validate_messages(spark: SparkSession, df: DataFrame, payload: str = "payloa
     spark.conf.set(_DUP_KEYS, "true")
     try:
         parsed = _with_parsed(df, payload)
-        result = F.struct(_reason().alias("reject_reason"), *_clean_fields())
+        result = F.struct(_reason().alias("reject_reason"), *(_clean_fields() if cleaned else []))
         out = parsed.select(*df.columns, F.inline(F.array(result)))
     finally:
         spark.conf.set(_DUP_KEYS, previous)

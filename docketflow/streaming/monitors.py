@@ -37,7 +37,7 @@ def step_count_updates(staged: DataFrame) -> DataFrame:
 
 def reject_rate_updates(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Per publish hour: rows, rejected rows and their share, as a streaming aggregate."""
-    v = P.validate_messages(spark, messages.select("publish_time", "payload"))
+    v = P.validate_messages(spark, messages.select("publish_time", "payload"), cleaned=False)
     g = (v.groupBy(TU.utc_hour_start("publish_time").alias("hour"))
           .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("reject_reason").isNotNull()).alias("n_rejected")))
     return g.withColumn("reject_share", F.col("n_rejected") / F.col("n_rows"))
