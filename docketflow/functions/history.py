@@ -39,6 +39,11 @@ def ordered(history, value: str) -> Column:
     return F.sort_array(keyed(history, value))
 
 
+def order_history(history, value: str) -> Column:
+    """The history rebuilt in history order, repeated entries kept, in its stored shape."""
+    return unkeyed(ordered(history, value), value)
+
+
 def drop_repeats(sorted_col: str) -> Column:
     """Drop entries equal to their left neighbour; the input must be sorted.
 
@@ -88,6 +93,16 @@ def with_normalized(df: DataFrame, history: str, out: str, keep_null: bool = Tru
               .drop(tmp))
 
 
+def with_union(df: DataFrame, history: str, other_keyed: str, out: str) -> DataFrame:
+    """Add ``out``: distinct entries of ``history`` and of ``other_keyed`` (keyed entries), in history order.
+
+    A null on either side counts as empty. This is the per-case union the
+    merge applies to stored and staged entries.
+    """
+    other = F.coalesce(F.col(other_keyed), F.array().cast(keyed_type(history)))
+    return with_normalized(df, history, out, extra=other)
+
+
 def _value_type(value: str) -> str:
     return "double" if value == "importe" else "string"
 

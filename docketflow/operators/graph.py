@@ -1,8 +1,8 @@
-"""Graph computations over state transitions, as iterated joins.
+"""Reachability over observed state transitions, as iterated joins.
 
-Both graphs are small (states of a workflow), but they are derived from the
-data and kept as DataFrames: each iteration is one join, and the loop stops
-when an iteration adds nothing. Intermediate results are checkpointed to the
+The graph is small (states of a workflow), but it is derived from the data
+and kept as a DataFrame: each round is one join, and the loop stops when a
+round adds nothing. Intermediate results are checkpointed to the
 session's checkpoint folder so lineage stays short however many rounds run.
 """
 
@@ -11,12 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Longest walk followed when summing expected steps; a workflow without
-# cycles ends far earlier, and with cycles the remaining mass is what
-# walks beyond this length would add.
-MAX_WALK_LENGTH = 256
-
-
 def _null_safe_eq(left: DataFrame, right: DataFrame, pairs):
     cond = None
     for lcol, rcol in pairs:
@@ -25,43 +19,6 @@ def _null_safe_eq(left: DataFrame, right: DataFrame, pairs):
     return cond
 
 
-def expected_steps_by_state(rules: DataFrame) -> DataFrame:
-    """``E(flow, state)``: expected number of further steps from each state.
-
-    ``E(x) = sum over rules leaving x of p * (1 + E(to_state))``, which equals
-    the sum, over every walk of length >= 1 from x, of the product of the
-    declared probabilities along it. Walks are extended one rule per round.
-    Rows cover the start state (null) and every state the flow names; a
-    state with no leaving rule has E = 0.
-    """
-    edges = rules.select("flow", "from_state", "to_state", F.col("p").cast("double").alias("p"))
-    walks = edges.select("flow", F.col("from_state").alias("origin"), F.col("to_state").alias("at"),
-                         F.col("p").alias("w"))
-    totals = [walks.groupBy("flow", "origin").agg(F.sum("w").alias("e"))]
-    walks = walks.checkpoint()
-    step = edges.select(F.col("flow").alias("s_flow"), F.col("from_state").alias("s_from"),
-                        F.col("to_state").alias("s_to"), F.col("p").alias("s_p"))
-    for _ in range(MAX_WALK_LENGTH - 1):
-        nxt = (walks.join(step, (walks["flow"] == step["s_flow"]) & (walks["at"] == step["s_from"]))
-                    .select("flow", "origin", F.col("s_to").alias("at"), (F.col("w") * F.col("s_p")).alias("w"))
-                    .groupBy("flow", "origin", "at").agg(F.sum("w").alias("w"))
-                    .checkpoint())
-        if nxt.isEmpty():
-            break
-        totals.append(nxt.groupBy("flow", "origin").agg(F.sum("w").alias("e")))
-        walks = nxt
-    summed = totals[0]
-    for t in totals[1:]:
-        summed = summed.unionByName(t)
-    summed = summed.groupBy("flow", "origin").agg(F.sum("e").alias("e"))
-    states = (edges.select("flow", F.col("from_state").alias("state"))
-                   .union(edges.select("flow", F.col("to_state").alias("state"))).distinct())
-    summed = summed.select(F.col("flow").alias("e_flow"), "origin", "e")
-    cond = _null_safe_eq(states, summed, [("flow", "e_flow"), ("state", "origin")])
-    return (states.join(summed, cond, "left")
-                  .select("flow", "state", F.coalesce("e", F.lit(0.0)).alias("expected_steps")))
-
-
 def observed_edges(master: DataFrame, group: str = "procedimiento") -> DataFrame:
     """Distinct (group, a, b) with consecutive entries a then b in some history."""
     from docketflow.functions import history as H

@@ -16,6 +16,17 @@ def classify(spark: SparkSession, bus: DataFrame) -> DataFrame:
     return v.select("message_id", "delivery_attempt", "publish_time", P.verdict(F.col("reject_reason")).alias("verdict"))
 
 
+def stamp_ingestion(df: DataFrame, clock=None) -> DataFrame:
+    """Add ``ingestion_timestamp``: processing time, or ``clock`` (a Column) for repeatable runs."""
+    return df.withColumn("ingestion_timestamp", clock if clock is not None else F.current_timestamp())
+
+
+def publish_events(events: DataFrame, ref: str = "ref", cuantia: str = "cuantia", estado: str = "estado") -> DataFrame:
+    """Any table of case updates as bus messages: one UTF-8 JSON ``value`` per row."""
+    from docketflow.functions.encode import case_event_json
+    return events.select(case_event_json(ref, cuantia, estado).alias("value"))
+
+
 def to_staging_rows(validated: DataFrame, ingestion_time) -> DataFrame:
     """Accepted rows in the staging schema, stamped with ``ingestion_time`` (a Column)."""
     ok, _ = P.split_rejects(validated)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow import schemas
-from docketflow.functions import encode
 from docketflow.functions import timeutil as TU
 from docketflow.operators import ingest as I
 from docketflow.plans import common
@@ -80,5 +79,5 @@ def publish_case_events(spark: SparkSession, folder: str, out_path: str | None =
     """Encode every staged update as a UTF-8 JSON message, one per line, and read them back."""
     st = common.staging(spark, folder)
     path = out_path or f"{fresh_work_dir(spark, 'publish')}/messages"
-    st.select(encode.case_event_json().alias("value")).write.mode("overwrite").text(path)
+    I.publish_events(st).write.mode("overwrite").text(path)
     return spark.read.text(path)

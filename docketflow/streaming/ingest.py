@@ -43,3 +43,23 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, staging: BatchTable,
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def append_staging(rows: DataFrame, staging: BatchTable, checkpoint: str, query_name: str = "append_staging",
+                   available_now: bool = False) -> StreamingQuery:
+    """Append a stream of rows already in the staging schema to an existing staging table.
+
+    The table is never created here; each micro-batch is committed once under
+    its batch id, so a restart from the checkpoint neither loses nor repeats rows.
+    """
+    if not staging.exists():
+        raise FileNotFoundError(f"{staging.root} does not exist; create it before appending")
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        staging.append(batch, f"{query_name}-{epoch_id:012d}")
+
+    writer = (rows.writeStream.queryName(query_name).foreachBatch(write_batch)
+                  .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
