@@ -184,3 +184,53 @@ def test_dashboard_refresh_writes_every_table(spark):
     out = {r.table: r.n_rows for r in dashboard.dashboard_refresh(spark, table_folder("sf0.001")).collect()}
     assert set(out) == set(dashboard.DASHBOARD_TABLES)
     assert out["case_kpis"] == 1
+
+
+def test_backfill_equals_stream_ingest(spark):
+    from docketflow.plans import bus_reports, streams
+    folder = table_folder("odd")
+    stream_rows = streams.ingest_messages_to_staging(spark, folder)
+    batch_rows = bus_reports.backfill_staging_from_archive(spark, folder)
+
+    def bag(df):
+        return Counter((r.ref, str(r.cuantia), str(r.estado)) for r in df.select("ref", "cuantia", "estado").collect())
+
+    assert bag(stream_rows) == bag(batch_rows)
+    assert batch_rows.where("ingestion_timestamp is null").count() == 0
+
+
+def test_reject_rate_stream_equals_batch(spark):
+    from docketflow.operators import ingest as I
+    from docketflow.plans import streams
+    from docketflow.functions import timeutil as TU
+    folder = table_folder("odd")
+    bus = spark.read.schema(schemas.BUS_MESSAGE).parquet(f"{folder}/bus_messages.parquet")
+    c = I.classify(spark, bus)
+    want = {(r.hour, r.n, r.bad) for r in c.groupBy(TU.utc_hour_start("publish_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("verdict") != "accepted").alias("bad")).collect()}
+    got = {(r.hour, r.n_rows, r.n_rejected) for r in streams.reject_rate_by_hour_stream(spark, folder).collect()}
+    assert got == want
+
+
+def test_amount_and_dwell_quantiles_within_rank_tolerance(spark):
+    folder = table_folder("sf0.01")
+    master = spark.read.schema(schemas.MASTER).parquet(f"{folder}/case_master.parquet")
+    d = workflow_reports.step_durations_of(master).collect()
+    groups = {}
+    for r in d:
+        groups.setdefault((r.procedimiento, r.estado), []).append(r.days)
+    for r in workflow_reports.state_dwell_quantiles(spark, folder).collect():
+        vals = groups[(r.procedimiento, r.estado)]
+        assert r.n == len(vals)
+        assert _rank_ok(vals, r.p50_days, 0.5) and _rank_ok(vals, r.p90_days, 0.9)
+    from docketflow.functions import history as H
+    cur = master.select("procedimiento", F.array_max(F.filter(H.keyed("cuantia", "importe"),
+                                                              lambda x: x["v"].isNotNull()))["v"].alias("a"))
+    amounts = {}
+    for r in cur.where("a is not null").collect():
+        amounts.setdefault(r.procedimiento, []).append(r.a)
+    for r in dashboard.amount_quantiles_by_procedure(spark, folder).collect():
+        vals = amounts[r.procedimiento]
+        assert r.n_cases == len(vals)
+        for q, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert _rank_ok(vals, got, q)
