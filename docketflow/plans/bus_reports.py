@@ -79,5 +79,5 @@ def publish_case_events(spark: SparkSession, folder: str, out_path: str | None =
     """Encode every staged update as a UTF-8 JSON message, one per line, and read them back."""
     st = common.staging(spark, folder)
     path = out_path or f"{fresh_work_dir(spark, 'publish')}/messages"
-    I.publish_events(st).write.mode("overwrite").text(path)
+    I.publish_events(st).write.mode("errorifexists").text(path)
     return spark.read.text(path)

@@ -157,9 +157,9 @@ DASHBOARD_TABLES = ["cases_by_procedure", "frequent_states", "court_workload", "
 def refresh_dashboard(spark: SparkSession, master: DataFrame, rules: DataFrame, out_root: str) -> DataFrame:
     """Write every dashboard table computed from ``master`` under ``out_root``.
 
-    Returns one row per table: its name, path and row count. Each table is
-    written as a complete folder, so a dashboard reading a table never sees
-    a partial refresh of it.
+    Returns one row per table: its name, path and row count. ``out_root``
+    should be new for each refresh (existing tables are never overwritten);
+    dashboards switch to it once this returns.
     """
     tables = {
         "cases_by_procedure": cases_by_procedure_of(master),
@@ -175,7 +175,7 @@ def refresh_dashboard(spark: SparkSession, master: DataFrame, rules: DataFrame,
     written = []
     for name in DASHBOARD_TABLES:
         path = f"{out_root}/{name}"
-        tables[name].write.mode("overwrite").parquet(path)
+        tables[name].write.mode("errorifexists").parquet(path)
         written.append((name, path))
     counts = [spark.read.parquet(p).select(F.lit(n).alias("table"), F.lit(p).alias("path")) for n, p in written]
     out = counts[0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketflow import schemas
@@ -26,8 +28,8 @@ def load_cases(spark: SparkSession, lines: DataFrame, master_root: str, work_dir
     if current is None:
         raise FileNotFoundError(f"no master table under {master_root}; create it before loading")
     master = spark.read.schema(schemas.MASTER).parquet(current)
-    status_path = f"{work_dir}/line_status"
-    L.line_statuses(spark, lines, master).write.mode("overwrite").parquet(status_path)
+    status_path = f"{work_dir}/line_status-{uuid.uuid4().hex}"
+    L.line_statuses(spark, lines, master).write.mode("errorifexists").parquet(status_path)
     statuses = spark.read.parquet(status_path)
     L.loaded_rows(statuses).write.mode("append").parquet(current)
     return statuses.select("line_no", "ref", "status")

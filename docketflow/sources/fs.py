@@ -40,15 +40,33 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small marker file holding ``text``."""
+    """Create a small file holding ``text``; fails if it already exists."""
     fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
 
+def create_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Atomically create ``path`` holding ``text``; False if it already existed.
+
+    Creating a file that must not exist is the commit point of the table
+    stores: of two attempts racing to commit, exactly one succeeds.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        write_text(spark, path, text)
+        return True
+    except Exception:
+        if fs.exists(hpath):
+            return False
+        raise
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)

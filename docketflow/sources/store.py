@@ -1,26 +1,30 @@
 """Tables that are replaced or appended to only by complete, committed writes.
 
-Plain Parquet folders have no transactions, so two conventions give readers a
-consistent view:
-
-* ``VersionedTable``: each new state of a table (such as master after a merge)
-  is written to its own numbered folder. Spark's committer writes ``_SUCCESS``
-  only after every task has committed, and readers take the newest version
-  holding it, so a half-written master is never read. A retried write of the
-  same version is skipped once committed.
-* ``BatchTable``: an append-only table (staging, quarantine) made of one folder
-  per write batch. A batch is keyed by a caller-chosen id, so a retried
-  micro-batch or a re-run backfill replaces its own folder instead of adding
-  rows twice; readers see only committed batches.
+Plain Parquet folders have no transactions, so every write goes to a fresh
+attempt folder and becomes visible only when a small marker file naming
+that folder is created; creating a file that must not exist is atomic on
+the file systems Spark uses, so exactly one attempt commits. Nothing is
+ever overwritten or deleted: an attempt that failed half-way is simply
+never named by a marker.
+
+* ``VersionedTable``: each new state of a table (such as master after a
+  merge) is a numbered version. Readers take the newest committed version.
+  A retried write of a version that is already committed is skipped.
+* ``BatchTable``: an append-only table (staging, quarantine) made of one
+  committed folder per write batch, keyed by a caller-chosen id, so a
+  replayed micro-batch or a re-run backfill adds nothing twice.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketflow.sources import fs
 
-_SUCCESS = "_SUCCESS"
+_COMMITTED = ".committed"
 _TABLE_MARKER = "_batch_table"
 
 
@@ -29,16 +33,20 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def _marker(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}{_COMMITTED}"
 
     def versions(self) -> list[int]:
         out = []
         for name in fs.list_names(self.spark, self.root):
-            if name.startswith("v=") and fs.exists(self.spark, f"{self.root}/{name}/{_SUCCESS}"):
-                out.append(int(name[2:]))
+            if name.startswith("v=") and name.endswith(_COMMITTED):
+                out.append(int(name[2:-len(_COMMITTED)]))
         return sorted(out)
 
+    def path(self, version: int) -> str:
+        """Folder holding committed ``version``."""
+        return f"{self.root}/{fs.read_text(self.spark, self._marker(version)).strip()}"
+
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
@@ -47,34 +55,33 @@ class VersionedTable:
         older = [v for v in self.versions() if v < version]
         return older[-1] if older else None
 
-    def read_version(self, version: int, schema=None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(version))
-
     def latest_path(self) -> str | None:
         v = self.latest_version()
         return None if v is None else self.path(v)
 
     def publish(self, df: DataFrame, version: int | None = None) -> str:
-        """Write ``df`` as a complete new version and return its path."""
+        """Write ``df`` as a complete new version and return the committed folder."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        path = self.path(version)
-        if not fs.exists(self.spark, f"{path}/{_SUCCESS}"):
-            df.write.mode("overwrite").parquet(path)
-        return path
+        if fs.exists(self.spark, self._marker(version)):
+            return self.path(version)
+        attempt = f"v={version:012d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
+        fs.create_marker(self.spark, self._marker(version), attempt)
+        return self.path(version)
 
-    def read(self, schema=None) -> DataFrame:
-        path = self.latest_path()
-        if path is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
+    def read_version(self, version: int, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(self.path(version))
+
+    def read(self, schema=None) -> DataFrame:
+        v = self.latest_version()
+        if v is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return self.read_version(v, schema)
 
 
 class BatchTable:
@@ -88,7 +95,7 @@ class BatchTable:
         table = BatchTable(spark, root)
         if not table.exists():
             fs.mkdirs(spark, table.root)
-            fs.write_text(spark, f"{table.root}/{_TABLE_MARKER}", schema.json())
+            fs.create_marker(spark, f"{table.root}/{_TABLE_MARKER}", schema.json())
         return table
 
     def exists(self) -> bool:
@@ -96,26 +103,30 @@ class BatchTable:
 
     def schema(self):
         from pyspark.sql.types import StructType
-        import json
         return StructType.fromJson(json.loads(fs.read_text(self.spark, f"{self.root}/{_TABLE_MARKER}")))
 
+    def _marker(self, batch_id: str) -> str:
+        return f"{self.root}/batch-{batch_id}{_COMMITTED}"
+
     def batch_path(self, batch_id: str) -> str:
-        return f"{self.root}/batch={batch_id}"
+        """Folder holding committed batch ``batch_id``."""
+        return f"{self.root}/{fs.read_text(self.spark, self._marker(batch_id)).strip()}"
 
     def committed_batches(self) -> list[str]:
-        return [f"{self.root}/{n}" for n in fs.list_names(self.spark, self.root)
-                if n.startswith("batch=") and fs.exists(self.spark, f"{self.root}/{n}/{_SUCCESS}")]
+        return [f"{self.root}/{fs.read_text(self.spark, f'{self.root}/{n}').strip()}"
+                for n in fs.list_names(self.spark, self.root)
+                if n.startswith("batch-") and n.endswith(_COMMITTED)]
 
     def append(self, df: DataFrame, batch_id: str) -> bool:
-        """Append ``df`` as batch ``batch_id``; returns False if it was already committed."""
+        """Append ``df`` as batch ``batch_id``; returns False if that batch was already committed."""
         if not self.exists():
             raise FileNotFoundError(f"{self.root} is not an existing table; create it first")
-        path = self.batch_path(batch_id)
-        if fs.exists(self.spark, f"{path}/{_SUCCESS}"):
+        if fs.exists(self.spark, self._marker(batch_id)):
             return False
         schema = self.schema()
-        df.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(path)
-        return True
+        attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
+        df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
+        return fs.create_marker(self.spark, self._marker(batch_id), attempt)
 
     def read(self) -> DataFrame:
         schema = self.schema()

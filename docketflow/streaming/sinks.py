@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from docketflow.sources.store import VersionedTable
@@ -29,8 +31,8 @@ class KeyedSnapshot:
         # The batch's updates are used twice; they are written once to their
         # own folder (durable, unlike a cache, if an executor is lost) and
         # read back.
-        updates_path = f"{self.root}/_updates/epoch={epoch_id:012d}"
-        batch.write.mode("overwrite").parquet(updates_path)
+        updates_path = f"{self.root}/_updates/epoch-{epoch_id:012d}-{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(updates_path)
         updates = spark.read.parquet(updates_path)
         previous = store.read() if store.latest_version() is not None else None
         if previous is None:
