@@ -37,10 +37,12 @@ def timelines(master: DataFrame, rules: DataFrame) -> DataFrame:
              .withColumn("closed_at", W.closing_time()))
 
 
-def training_points(closed: DataFrame) -> DataFrame:
-    """(flow, state, remaining_days) for every entry of a closed case up to its closing."""
-    e = closed.select("flow", "closed_at", F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull()).where(F.col("s.ts") <= F.col("closed_at"))
-    return e.select("flow", F.col("s.v").alias("state"),
+def training_points(closed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """(keys, flow, state, remaining_days) for every entry of a closed case up to its closing."""
+    keys = keys or []
+    e = (closed.select(*keys, "flow", "closed_at", F.explode_outer("steps").alias("s"))
+               .where(F.col("s").isNotNull() & (F.col("s.ts") <= F.col("closed_at"))))
+    return e.select(*keys, "flow", F.col("s.v").alias("state"),
                     TU.days_between(F.col("closed_at"), F.col("s.ts")).alias("remaining_days"))
 
 
@@ -88,7 +90,7 @@ def cross_validate(master: DataFrame, rules: DataFrame, folds: int = 5, cut_afte
     # Each training row serves every fold but its own.
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
     train = t.withColumn("test_fold", F.explode(others))
-    by_state, by_flow = fit(_points_with_fold(train), ["test_fold"])
+    by_state, by_flow = fit(training_points(train, ["test_fold"]), ["test_fold"])
     base = train.groupBy(F.col("test_fold").alias("b_fold"), F.col("procedimiento").alias("b_proc")).agg(
         F.percentile_approx("label", 0.5, QUANTILE_ACCURACY).alias("base"))
     test = t.withColumn("test_fold", F.col("fold"))
@@ -103,10 +105,3 @@ def cross_validate(master: DataFrame, rules: DataFrame, folds: int = 5, cut_afte
                     F.avg("base_err").alias("mae_baseline")).select(F.lit("all").alias("fold"), "*")
     out = per_fold.unionByName(overall)
     return out.withColumn("ratio", F.col("mae_model") / F.col("mae_baseline"))
-
-
-def _points_with_fold(train: DataFrame) -> DataFrame:
-    e = train.select("test_fold", "flow", "closed_at", F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull()).where(
-        F.col("s.ts") <= F.col("closed_at"))
-    return e.select("test_fold", "flow", F.col("s.v").alias("state"),
-                    TU.days_between(F.col("closed_at"), F.col("s.ts")).alias("remaining_days"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketflow.session import ensure_checkpoint_dir
+
 def _null_safe_eq(left: DataFrame, right: DataFrame, pairs):
     cond = None
     for lcol, rcol in pairs:
@@ -36,6 +38,7 @@ def reachability(edges: DataFrame, group: str = "procedimiento") -> DataFrame:
     edge and keeps those not found before. Null is a value for every column.
     """
     keys = [group, "from_state", "to_state"]
+    ensure_checkpoint_dir(edges.sparkSession)
     # Materialise the edges once: every round joins them again.
     edges = edges.checkpoint()
     found = edges.select(*keys, F.lit(1).alias("min_hops")).checkpoint()

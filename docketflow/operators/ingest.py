@@ -13,7 +13,8 @@ def classify(spark: SparkSession, bus: DataFrame) -> DataFrame:
     """Every message with its verdict: ``accepted`` or the first rejection reason."""
     v = P.validate_messages(spark, bus.select("message_id", "delivery_attempt", "publish_time", "payload"),
                             cleaned=False)
-    return v.select("message_id", "delivery_attempt", "publish_time", P.verdict(F.col("reject_reason")).alias("verdict"))
+    return v.select("message_id", "delivery_attempt", "publish_time",
+                    P.verdict(F.col("reject_reason")).alias("verdict"))
 
 
 def stamp_ingestion(df: DataFrame, clock=None) -> DataFrame:

@@ -134,8 +134,13 @@ def replay_as_of(master: DataFrame, staging: DataFrame, as_of) -> DataFrame:
 
 
 def unmatched_staged(staging: DataFrame, master: DataFrame) -> DataFrame:
-    """Staged rows whose ref is in no master row (orphans), kept for a later merge."""
-    return staging.join(master.select("ref").distinct(), on="ref", how="left_anti")
+    """Staged rows whose ref is in no master row (orphans), kept for a later merge.
+
+    The orphan refs are found on distinct refs first; the rows are then
+    picked with a semi-join against that (usually small) set of refs.
+    """
+    orphan_refs = staging.select("ref").distinct().join(master.select("ref"), on="ref", how="left_anti")
+    return staging.join(orphan_refs, on="ref", how="left_semi")
 
 
 def conform_master(df: DataFrame) -> DataFrame:

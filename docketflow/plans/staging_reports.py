@@ -32,12 +32,16 @@ def staged_redeliveries_of(staging: DataFrame) -> DataFrame:
 
 
 def orphans_of(staging: DataFrame, master: DataFrame) -> DataFrame:
-    """Staged refs that match no master ref, with their row and entry counts."""
-    orphan_rows = staging.join(master.select("ref").distinct(), "ref", "left_anti")
-    return orphan_rows.groupBy("ref").agg(
+    """Staged refs that match no master ref, with their row and entry counts.
+
+    Staging is aggregated per ref first (map-side partial aggregation), so
+    the anti-join sees one row per ref however hot a case is.
+    """
+    per_ref = staging.groupBy("ref").agg(
         *_entry_counts(),
         F.min("ingestion_timestamp").alias("first_ingested"),
         F.max("ingestion_timestamp").alias("last_ingested"))
+    return per_ref.join(master.select("ref"), "ref", "left_anti")
 
 
 def busiest_of(staging: DataFrame, k: int = 10) -> DataFrame:
@@ -104,10 +108,10 @@ def late_updates_of(staging: DataFrame) -> DataFrame:
 def changed_since_of(staging: DataFrame, master: DataFrame, since) -> DataFrame:
     cutoff = F.lit(since).cast("timestamp")
     new = staging.where(F.col("ingestion_timestamp") > cutoff)
-    new = new.join(master.select("ref").distinct(), "ref", "left_semi")
-    return new.groupBy("ref").agg(F.count(F.lit(1)).alias("n_new_rows"),
-                                  F.min("ingestion_timestamp").alias("first_new_ingested"),
-                                  F.max("ingestion_timestamp").alias("last_new_ingested"))
+    per_ref = new.groupBy("ref").agg(F.count(F.lit(1)).alias("n_new_rows"),
+                                     F.min("ingestion_timestamp").alias("first_new_ingested"),
+                                     F.max("ingestion_timestamp").alias("last_new_ingested"))
+    return per_ref.join(master.select("ref"), "ref", "left_semi")
 
 
 def approx_distinct_per_day_of(staging: DataFrame) -> DataFrame:

@@ -189,7 +189,8 @@ def state_counts_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
                               F.coalesce(F.lead("m").over(w) - 1, F.lit(hi)).alias("until"))
     return (levels.where(F.col("n") > 0)
                   .select("estado", "n", F.explode(F.sequence("m", "until")).alias("m"))
-                  .select(_month_of_index(F.col("m")).alias("month"), "estado", F.col("n").cast("long").alias("n_cases")))
+                  .select(_month_of_index(F.col("m")).alias("month"), "estado",
+                          F.col("n").cast("long").alias("n_cases")))
 
 
 def step_durations_of(master: DataFrame) -> DataFrame:

@@ -55,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/docketflow/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's checkpoint root.
+
+    The context's checkpoint folder is taken from ``spark.checkpoint.dir``
+    when the context starts; if the setting was only given later, apply it.
+    """
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/docketflow/rdd-checkpoints")
+    return root
