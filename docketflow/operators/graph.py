@@ -13,13 +13,6 @@ from pyspark.sql import functions as F
 
 from docketflow.session import ensure_checkpoint_dir
 
-def _null_safe_eq(left: DataFrame, right: DataFrame, pairs):
-    cond = None
-    for lcol, rcol in pairs:
-        c = left[lcol].eqNullSafe(right[rcol])
-        cond = c if cond is None else cond & c
-    return cond
-
 
 def observed_edges(master: DataFrame, group: str = "procedimiento") -> DataFrame:
     """Distinct (group, a, b) with consecutive entries a then b in some history."""

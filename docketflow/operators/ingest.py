@@ -28,10 +28,10 @@ def publish_events(events: DataFrame, ref: str = "ref", cuantia: str = "cuantia"
     return events.select(case_event_json(ref, cuantia, estado).alias("value"))
 
 
-def to_staging_rows(validated: DataFrame, ingestion_time) -> DataFrame:
-    """Accepted rows in the staging schema, stamped with ``ingestion_time`` (a Column)."""
+def to_staging_rows(validated: DataFrame, ingestion_time=None) -> DataFrame:
+    """Accepted rows in the staging schema, stamped with ``ingestion_time`` (a Column; default: now)."""
     ok, _ = P.split_rejects(validated)
-    return ok.select("ref", "cuantia", "estado", ingestion_time.alias("ingestion_timestamp"))
+    return stamp_ingestion(ok, ingestion_time).select("ref", "cuantia", "estado", "ingestion_timestamp")
 
 
 def to_quarantine_rows(validated: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from docketflow import schemas
 from docketflow.plans import common
 from docketflow.session import fresh_work_dir
 from docketflow.sources.store import BatchTable, VersionedTable
-from docketflow.sources.tables import read_table_stream
+from docketflow.sources.tables import read_event_stream, read_table_stream, table_path
 from docketflow.streaming import ingest as SI
 from docketflow.streaming import merge as SM
 from docketflow.streaming import monitors as MON
@@ -27,8 +27,8 @@ def ingest_messages_to_staging(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_work_dir(spark, "ingest")
     staging = BatchTable.create(spark, f"{work}/staging", schemas.STAGING)
     quarantine = BatchTable.create(spark, f"{work}/quarantine", schemas.QUARANTINE)
-    q = SI.ingest_stream(spark, read_table_stream(spark, folder, "bus_messages"), staging, quarantine,
-                         f"{work}/checkpoint", available_now=True)
+    messages = read_event_stream(spark, "parquet", path=table_path(folder, "bus_messages"))
+    q = SI.ingest_stream(spark, messages, staging, quarantine, f"{work}/checkpoint", available_now=True)
     run_to_completion(q)
     return staging.read()
 

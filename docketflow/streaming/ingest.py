@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketflow.functions import payload as P
@@ -31,7 +30,7 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, staging: BatchTable,
         validated = P.validate_messages(batch.sparkSession, batch).persist()
         try:
             batch_id = f"{query_name}-{epoch_id:012d}"
-            staging.append(I.to_staging_rows(validated, F.current_timestamp()), batch_id)
+            staging.append(I.to_staging_rows(validated), batch_id)
             quarantine.append(I.to_quarantine_rows(validated), batch_id)
         finally:
             validated.unpersist()

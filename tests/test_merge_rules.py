@@ -89,3 +89,14 @@ def test_normalize_matches_merge_with_empty_row(spark):
     merged = _merged(spark, m, [("a", [], [], 1)])
     assert norm["a"].estado == merged["a"].estado and norm["a"].cuantia == merged["a"].cuantia
     assert norm["n"].cuantia is None and norm["n"].estado == []
+
+
+def test_history_union_and_order(spark):
+    from docketflow.functions import history as H
+    df = master_df(spark, [("a", "Verbal", "J", [], states(("B", 2), ("A", 1), ("B", 2), ("A", None)))])
+    ordered = df.select(H.order_history("estado", "estado").alias("o")).first().o
+    assert [(e.estado, e.timestamp) for e in ordered] == states(("A", None), ("A", 1), ("B", 2), ("B", 2))
+    extra = df.select("estado", F.array(F.struct(F.lit(t(3)).alias("ts"), F.lit("C").alias("v")),
+                                        F.struct(F.lit(t(1)).alias("ts"), F.lit("A").alias("v"))).alias("x"))
+    union = H.with_union(extra, "estado", "x", "u").first().u
+    assert [(e.estado, e.timestamp) for e in union] == states(("A", None), ("A", 1), ("B", 2), ("C", 3))
