@@ -61,14 +61,16 @@ def current_states_after_merge(master: DataFrame, staging: DataFrame) -> DataFra
     """Each master row's latest state once staging is merged, without building the merge.
 
     The latest entry of a union is the greater of the latest entries of its
-    parts, so staging only needs ``max(struct(ts, estado))`` per ref: a hash
-    aggregate with map-side partial aggregation, safe for hot refs, joined
+    parts, so staging only needs its latest entry per ref. That is found in
+    two aggregations: the newest time per (ref, state), a hash aggregate that
+    collapses even a very hot case to a few rows on the map side, then the
+    greatest (time, state) per ref over those few rows. The result is joined
     once to master.
     """
-    staged_last = (staging.select("ref", F.explode("estado").alias("e"))
-                          .groupBy("ref")
-                          .agg(F.max(F.struct(F.col("e.timestamp").alias("ts"),
-                                              F.col("e.estado").alias("v"))).alias("s_last")))
+    per_state = (staging.select("ref", F.explode("estado").alias("e"))
+                        .groupBy("ref", F.col("e.estado").alias("v"))
+                        .agg(F.max("e.timestamp").alias("ts")))
+    staged_last = per_state.groupBy("ref").agg(F.max(F.struct("ts", "v")).alias("s_last"))
     joined = master.join(staged_last, on="ref", how="left")
     last = F.greatest(H.latest("estado", "estado"), F.col("s_last"))
     return joined.select("ref", last["v"].alias("estado"), last["ts"].alias("last_state_at"))
