@@ -12,7 +12,10 @@ never named by a marker.
   A retried write of a version that is already committed is skipped.
 * ``BatchTable``: an append-only table (staging, quarantine) made of one
   committed folder per write batch, keyed by a caller-chosen id, so a
-  replayed micro-batch or a re-run backfill adds nothing twice.
+  replayed micro-batch or a re-run backfill adds nothing twice. Its commit
+  markers live in ``_log/`` (one small text file per batch, naming the
+  batch's folder), so consumers can follow the table as a stream of newly
+  committed folders with Spark's text file source (``log_path``).
 """
 
 from __future__ import annotations
@@ -105,17 +108,28 @@ class BatchTable:
         from pyspark.sql.types import StructType
         return StructType.fromJson(json.loads(fs.read_text(self.spark, f"{self.root}/{_TABLE_MARKER}")))
 
+    @property
+    def log_path(self) -> str:
+        """Folder of commit markers: each file's text is a committed batch folder under ``root``."""
+        return f"{self.root}/_log"
+
     def _marker(self, batch_id: str) -> str:
-        return f"{self.root}/batch-{batch_id}{_COMMITTED}"
+        return f"{self.log_path}/batch-{batch_id}"
 
     def batch_path(self, batch_id: str) -> str:
         """Folder holding committed batch ``batch_id``."""
         return f"{self.root}/{fs.read_text(self.spark, self._marker(batch_id)).strip()}"
 
     def committed_batches(self) -> list[str]:
-        return [f"{self.root}/{fs.read_text(self.spark, f'{self.root}/{n}').strip()}"
-                for n in fs.list_names(self.spark, self.root)
-                if n.startswith("batch-") and n.endswith(_COMMITTED)]
+        return [f"{self.root}/{fs.read_text(self.spark, f'{self.log_path}/{n}').strip()}"
+                for n in fs.list_names(self.spark, self.log_path) if n.startswith("batch-")]
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """Rows of the given committed batch folders (names relative to ``root``)."""
+        schema = self.schema()
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{f}" for f in folders])
 
     def append(self, df: DataFrame, batch_id: str) -> bool:
         """Append ``df`` as batch ``batch_id``; returns False if that batch was already committed."""
@@ -124,7 +138,7 @@ class BatchTable:
         if fs.exists(self.spark, self._marker(batch_id)):
             return False
         schema = self.schema()
-        attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
+        attempt = f"data/batch-{batch_id}-{uuid.uuid4().hex}"
         df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
         return fs.create_marker(self.spark, self._marker(batch_id), attempt)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docketflow import schemas
 from docketflow.operators import merge as M
-from docketflow.sources.store import VersionedTable
+from docketflow.sources.store import BatchTable, VersionedTable
 
 MERGE_INTERVAL = "3 hours"
 
@@ -28,7 +28,10 @@ class MergeBatch:
         self.orphan_root = orphan_root
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+        self.merge(batch.sparkSession, batch, epoch_id)
+
+    def merge(self, spark: SparkSession, batch: DataFrame, epoch_id: int) -> None:
+        """Fold the staged rows ``batch`` into master as version ``epoch_id + 1``."""
         masters = VersionedTable(spark, self.master_root)
         orphans = VersionedTable(spark, self.orphan_root)
         version = epoch_id + 1
@@ -61,3 +64,29 @@ def scheduled_merge(spark: SparkSession, staged_stream: DataFrame, master_root:
                            .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def scheduled_merge_from_table(spark: SparkSession, staging: BatchTable, master_root: str, orphan_root: str,
+                               checkpoint: str, interval: str = MERGE_INTERVAL, available_now: bool = False,
+                               query_name: str = "scheduled_merge") -> StreamingQuery:
+    """The merge stream over a ``BatchTable`` staging: follows its commit log.
+
+    Each trigger receives the commit markers created since the last one (a
+    text file stream over the table's ``_log``), reads exactly those
+    committed batch folders and merges them. Uncommitted attempts are never
+    read, and the checkpoint records which markers were consumed.
+    """
+    if VersionedTable(spark, master_root).latest_version() is None:
+        raise FileNotFoundError(f"no master version under {master_root}")
+    body = MergeBatch(master_root, orphan_root)
+
+    def merge_committed(markers: DataFrame, epoch_id: int) -> None:
+        # Only the folder names of the batches committed since the last
+        # trigger come to the driver; the rows stay on the executors.
+        folders = sorted({r.value.strip() for r in markers.collect()})
+        body.merge(spark, staging.read_folders(folders), epoch_id)
+
+    writer = (spark.readStream.text(staging.log_path).writeStream.queryName(query_name)
+                   .foreachBatch(merge_committed).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()

@@ -44,3 +44,22 @@ def test_orphans_land_after_their_case_is_loaded(spark):
     staging.where(F.pmod(F.xxhash64("ref", "ingestion_timestamp"), F.lit(2)) == 1).write.parquet(f"{landing}/c")
     run_once()
     assert _canon(masters.read(schemas.MASTER)) == _canon(M.merge_cases(master, staging))
+
+
+def test_merge_follows_a_staging_table_commit_log(spark):
+    """Ingest into a staging table, then merge it by following its commit log."""
+    from docketflow.sources.store import BatchTable
+    from docketflow.sources.tables import read_stream
+    from docketflow.streaming import ingest as SI
+    folder = table_folder("odd")
+    work = tempfile.mkdtemp(prefix="docketflow-log-")
+    staging = BatchTable.create(spark, f"{work}/staging", schemas.STAGING)
+    quarantine = BatchTable.create(spark, f"{work}/quarantine", schemas.QUARANTINE)
+    run_to_completion(SI.ingest_stream(spark, read_stream(spark, f"{folder}/bus_messages.parquet", schemas.BUS_MESSAGE),
+                                       staging, quarantine, f"{work}/ingest-ck", available_now=True))
+    master = spark.read.schema(schemas.MASTER).parquet(f"{folder}/case_master.parquet")
+    masters = VersionedTable(spark, f"{work}/master")
+    masters.publish(master, version=0)
+    run_to_completion(SM.scheduled_merge_from_table(spark, staging, masters.root, f"{work}/orphans",
+                                                    f"{work}/merge-ck", available_now=True))
+    assert _canon(masters.read(schemas.MASTER)) == _canon(M.merge_cases(master, staging.read()))
