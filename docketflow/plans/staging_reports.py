@@ -83,21 +83,21 @@ def late_updates_of(staging: DataFrame) -> DataFrame:
     """State entries overtaken by a newer event of the same case ingested earlier.
 
     M, the newest entry time among strictly earlier rows of the ref, combines
-    a running maximum within (ref, ingestion day) with the maximum over the
-    ref's earlier days. Splitting by day keeps a hot case from landing in a
-    single task; the per-day table is tiny.
+    a running maximum within (ref, ingestion hour) with the maximum over the
+    ref's earlier hours, read from a per-(ref, hour) table of at most one
+    row per hour. Splitting by hour keeps a hot case from landing in one task.
     """
     rows = staging.select(
         "ref", "ingestion_timestamp", "estado",
-        TU.utc_date("ingestion_timestamp").alias("day"),
+        TU.utc_hour_start("ingestion_timestamp").alias("hour"),
         F.unix_micros("ingestion_timestamp").alias("ing_us"),
         F.array_max(F.transform("estado", lambda x: x["timestamp"])).alias("row_max"))
-    within = Window.partitionBy("ref", "day").orderBy("ing_us").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("day_prior", F.max("row_max").over(within))
-    days = rows.groupBy("ref", "day").agg(F.max("row_max").alias("day_max"))
-    earlier = Window.partitionBy("ref").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("ref", "day", F.max("day_max").over(earlier).alias("before_day"))
-    rows = rows.join(days, ["ref", "day"]).withColumn("m", F.greatest("day_prior", "before_day"))
+    within = Window.partitionBy("ref", "hour").orderBy("ing_us").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("hour_prior", F.max("row_max").over(within))
+    hours = rows.groupBy("ref", "hour").agg(F.max("row_max").alias("hour_max"))
+    earlier = Window.partitionBy("ref").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("ref", "hour", F.max("hour_max").over(earlier).alias("before_hour"))
+    rows = rows.join(hours, ["ref", "hour"]).withColumn("m", F.greatest("hour_prior", "before_hour"))
     e = rows.select("ref", "ingestion_timestamp", "m", F.explode("estado").alias("e"))
     late = e.where(F.col("e.timestamp").isNotNull() & (F.col("m") > F.col("e.timestamp")))
     return late.select("ref", F.col("e.estado").alias("estado"), F.col("e.timestamp").alias("event_at"),
