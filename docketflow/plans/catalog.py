@@ -78,6 +78,7 @@ def all_queries() -> dict:
         # streaming
         "ingest_messages_to_staging": streams.ingest_messages_to_staging,
         "scheduled_merge_stream": streams.scheduled_merge_stream,
+        "merge_trigger_log": streams.merge_trigger_log,
         "archive_raw_messages": streams.archive_raw_messages,
         "streaming_latest_state": streams.streaming_latest_state,
         "streaming_step_counts": streams.streaming_step_counts,

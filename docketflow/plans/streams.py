@@ -44,6 +44,17 @@ def scheduled_merge_stream(spark: SparkSession, folder: str) -> DataFrame:
     return masters.read(schemas.MASTER)
 
 
+def merge_trigger_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled merge over the folder's staging and return its per-trigger log."""
+    work = fresh_work_dir(spark, "merge-log")
+    masters = VersionedTable(spark, f"{work}/master")
+    masters.publish(common.master(spark, folder), version=0)
+    q = SM.scheduled_merge(spark, read_table_stream(spark, folder, "staged_updates"), masters.root,
+                           f"{work}/orphans", f"{work}/checkpoint", available_now=True, log_root=f"{work}/log")
+    run_to_completion(q)
+    return BatchTable(spark, f"{work}/log").read()
+
+
 def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every raw message by publish date; return the archive read back."""
     work = fresh_work_dir(spark, "archive")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docketflow import schemas
@@ -11,6 +13,47 @@ from docketflow.sources.store import BatchTable, VersionedTable
 
 MERGE_INTERVAL = "3 hours"
 
+MERGE_LOG = T.StructType([
+    T.StructField("trigger", T.LongType()),
+    T.StructField("staged_rows", T.LongType()),
+    T.StructField("cases_touched", T.LongType()),
+    T.StructField("states_before", T.LongType()),
+    T.StructField("states_after", T.LongType()),
+    T.StructField("amounts_before", T.LongType()),
+    T.StructField("amounts_after", T.LongType()),
+    T.StructField("cases_changed", T.LongType()),
+    T.StructField("orphan_rows_held", T.LongType()),
+])
+
+
+def trigger_summary(master: DataFrame, staged: DataFrame, held: DataFrame, trigger: int) -> DataFrame:
+    """One row describing a merge trigger: rows read, cases touched, entries added, orphans held.
+
+    The per-case merge impact, the staged rows and the held orphans are
+    stacked into one table and summarised by a single global aggregation.
+    """
+    long = F.lit(None).cast("long")
+    impact = M.merge_impact(master, staged).select(
+        F.lit("impact").alias("src"), "states_before", "states_after", "amounts_before", "amounts_after",
+        "changed")
+    rows = staged.select(F.lit("staged").alias("src"), long.alias("states_before"), long.alias("states_after"),
+                         long.alias("amounts_before"), long.alias("amounts_after"),
+                         F.lit(None).cast("boolean").alias("changed"))
+    kept = held.select(F.lit("held").alias("src"), long.alias("states_before"), long.alias("states_after"),
+                       long.alias("amounts_before"), long.alias("amounts_after"),
+                       F.lit(None).cast("boolean").alias("changed"))
+    src = F.col("src")
+    return impact.unionByName(rows).unionByName(kept).agg(
+        F.lit(trigger).cast("long").alias("trigger"),
+        F.count_if(src == "staged").alias("staged_rows"),
+        F.count_if(src == "impact").alias("cases_touched"),
+        F.coalesce(F.sum("states_before"), F.lit(0)).cast("long").alias("states_before"),
+        F.coalesce(F.sum("states_after"), F.lit(0)).cast("long").alias("states_after"),
+        F.coalesce(F.sum("amounts_before"), F.lit(0)).cast("long").alias("amounts_before"),
+        F.coalesce(F.sum("amounts_after"), F.lit(0)).cast("long").alias("amounts_after"),
+        F.count_if(F.col("changed")).alias("cases_changed"),
+        F.count_if(src == "held").alias("orphan_rows_held"))
+
 
 class MergeBatch:
     """``foreachBatch`` body: fold new staged rows (and held orphans) into master.
@@ -23,9 +66,10 @@ class MergeBatch:
     rows twice would change nothing anyway.
     """
 
-    def __init__(self, master_root: str, orphan_root: str):
+    def __init__(self, master_root: str, orphan_root: str, log_root: str | None = None):
         self.master_root = master_root
         self.orphan_root = orphan_root
+        self.log_root = log_root
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self.merge(batch.sparkSession, batch, epoch_id)
@@ -46,21 +90,26 @@ class MergeBatch:
         try:
             orphans.publish(M.unmatched_staged(staged, master), version=version)
             masters.publish(M.conform_master(M.merge_cases(master, staged)), version=version)
+            if self.log_root is not None:
+                log = BatchTable.create(spark, self.log_root, MERGE_LOG)
+                log.append(trigger_summary(master, staged, orphans.read_version(version, schemas.STAGING),
+                                           epoch_id), f"trigger-{epoch_id:012d}")
         finally:
             staged.unpersist()
 
 
 def scheduled_merge(spark: SparkSession, staged_stream: DataFrame, master_root: str, orphan_root: str,
                     checkpoint: str, interval: str = MERGE_INTERVAL, available_now: bool = False,
-                    query_name: str = "scheduled_merge") -> StreamingQuery:
+                    query_name: str = "scheduled_merge", log_root: str | None = None) -> StreamingQuery:
     """Start the merge stream: every ``interval`` (default 3 hours), or once over all rows.
 
-    ``master_root`` must hold a committed master version to start from.
+    ``master_root`` must hold a committed master version to start from. With
+    ``log_root``, every trigger also appends one summary row to that table.
     """
     if VersionedTable(spark, master_root).latest_version() is None:
         raise FileNotFoundError(f"no master version under {master_root}")
     writer = (staged_stream.writeStream.queryName(query_name)
-                           .foreachBatch(MergeBatch(master_root, orphan_root))
+                           .foreachBatch(MergeBatch(master_root, orphan_root, log_root))
                            .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -68,7 +117,7 @@ def scheduled_merge(spark: SparkSession, staged_stream: DataFrame, master_root:
 
 def scheduled_merge_from_table(spark: SparkSession, staging: BatchTable, master_root: str, orphan_root: str,
                                checkpoint: str, interval: str = MERGE_INTERVAL, available_now: bool = False,
-                               query_name: str = "scheduled_merge") -> StreamingQuery:
+                               query_name: str = "scheduled_merge", log_root: str | None = None) -> StreamingQuery:
     """The merge stream over a ``BatchTable`` staging: follows its commit log.
 
     Each trigger receives the commit markers created since the last one (a
@@ -78,7 +127,7 @@ def scheduled_merge_from_table(spark: SparkSession, staging: BatchTable, master_
     """
     if VersionedTable(spark, master_root).latest_version() is None:
         raise FileNotFoundError(f"no master version under {master_root}")
-    body = MergeBatch(master_root, orphan_root)
+    body = MergeBatch(master_root, orphan_root, log_root)
 
     def merge_committed(markers: DataFrame, epoch_id: int) -> None:
         # Only the folder names of the batches committed since the last

@@ -63,3 +63,19 @@ def test_merge_follows_a_staging_table_commit_log(spark):
     run_to_completion(SM.scheduled_merge_from_table(spark, staging, masters.root, f"{work}/orphans",
                                                     f"{work}/merge-ck", available_now=True))
     assert _canon(masters.read(schemas.MASTER)) == _canon(M.merge_cases(master, staging.read()))
+
+
+def test_merge_trigger_log_matches_merge_impact(spark):
+    from docketflow.plans import streams
+    folder = table_folder("odd")
+    log = streams.merge_trigger_log(spark, folder).collect()
+    master = spark.read.schema(schemas.MASTER).parquet(f"{folder}/case_master.parquet")
+    staging = spark.read.schema(schemas.STAGING).parquet(f"{folder}/staged_updates.parquet")
+    impact = M.merge_impact(master, staging)
+    assert sum(r.staged_rows for r in log) == staging.count()
+    last = max(log, key=lambda r: r.trigger)
+    assert last.orphan_rows_held == M.unmatched_staged(staging, master).count()
+    if len(log) == 1:
+        assert last.cases_touched == impact.count()
+        assert last.states_after - last.states_before == impact.agg(
+            F.sum(F.col("states_after") - F.col("states_before"))).first()[0]
