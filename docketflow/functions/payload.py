@@ -119,7 +119,8 @@ def _reason() -> Column:
     v, ref, ci, ei = F.col("__v"), F.col("__ref"), F.col("__ci"), F.col("__ei")
     bad_entry = F.exists(ci, lambda y: ~y["obj"]) | F.exists(ei, lambda y: ~y["obj"])
     bad_amount = F.exists(ci, lambda y: y["both"] & y["val"].isNull())
-    bad_ts = F.exists(ci, lambda y: y["both"] & y["ts"].isNull()) | F.exists(ei, lambda y: y["both"] & y["ts"].isNull())
+    bad_ts = (F.exists(ci, lambda y: y["both"] & y["ts"].isNull())
+              | F.exists(ei, lambda y: y["both"] & y["ts"].isNull()))
     rtype = F.schema_of_variant(ref)
     # The text holds exactly one JSON value here, so it is an object when it
     # starts with '{' after white space; no need to walk the parsed value.
