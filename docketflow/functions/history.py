@@ -65,8 +65,12 @@ def earliest(history, value: str) -> Column:
 
 
 def holds_state(state: str, estado="estado") -> Column:
-    """True when the state history has an entry whose text is exactly ``state``."""
-    return F.coalesce(F.exists(_c(estado), lambda x: x["estado"] == F.lit(state)), F.lit(False))
+    """True when the state history has an entry whose text is exactly ``state``.
+
+    Works on the ``estado`` field array alone, so scans can skip timestamps.
+    """
+    texts = _c(estado)["estado"]
+    return F.coalesce(F.exists(texts, lambda x: x == F.lit(state)), F.lit(False))
 
 
 def latest_state(estado="estado") -> Column:

@@ -99,13 +99,17 @@ def closing_time(estado: str = "estado") -> Column:
 
 
 def opening_time(estado: str = "estado") -> Column:
-    """Earliest non-null timestamp of the state history."""
-    return F.array_min(F.transform(F.filter(F.col(estado), lambda x: x["timestamp"].isNotNull()),
-                                   lambda x: x["timestamp"]))
+    """Earliest non-null timestamp of the state history.
+
+    Reads the history's ``timestamp`` field as an array (``estado.timestamp``),
+    so the Parquet scan can skip the state texts.
+    """
+    return F.array_min(F.col(f"{estado}.timestamp"))
 
 
 def last_change_time(estado: str = "estado") -> Column:
-    return F.array_max(F.transform(F.col(estado), lambda x: x["timestamp"]))
+    """Latest non-null timestamp of the state history."""
+    return F.array_max(F.col(f"{estado}.timestamp"))
 
 
 def case_states(master: DataFrame, rules: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def state_timeline_of(master: DataFrame) -> DataFrame:
 
 def state_progression_of(master: DataFrame) -> DataFrame:
     reached = (master.select("procedimiento", F.explode(F.array_distinct(
-                   F.transform("estado", lambda x: x["estado"]))).alias("estado"))
+                   F.col("estado.estado"))).alias("estado"))
                      .groupBy("procedimiento", "estado").agg(F.count(F.lit(1)).alias("n_reached")))
     totals = master.groupBy(F.col("procedimiento").alias("p")).agg(F.count(F.lit(1)).alias("total"))
     joined = reached.join(totals, reached["procedimiento"].eqNullSafe(totals["p"]))

@@ -21,7 +21,7 @@ def _false_if_null(c: Column) -> Column:
 
 def _unsorted(col: str) -> Column:
     """Timestamps not non-decreasing (null counting as smallest)."""
-    ts = F.transform(F.col(col), lambda x: x["timestamp"])
+    ts = F.col(f"{col}.timestamp")
     return _false_if_null(~ts.eqNullSafe(F.sort_array(ts)))
 
 

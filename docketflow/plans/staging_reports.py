@@ -91,7 +91,7 @@ def late_updates_of(staging: DataFrame) -> DataFrame:
         "ref", "ingestion_timestamp", "estado",
         TU.utc_hour_start("ingestion_timestamp").alias("hour"),
         F.unix_micros("ingestion_timestamp").alias("ing_us"),
-        F.array_max(F.transform("estado", lambda x: x["timestamp"])).alias("row_max"))
+        F.array_max(F.col("estado.timestamp")).alias("row_max"))
     within = Window.partitionBy("ref", "hour").orderBy("ing_us").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("hour_prior", F.max("row_max").over(within))
     hours = rows.groupBy("ref", "hour").agg(F.max("row_max").alias("hour_max"))
