@@ -47,7 +47,12 @@ def backfill(spark: SparkSession, bus: DataFrame, start, end) -> tuple[DataFrame
     ``publish_time`` and reaches the Parquet scan (and, for an archive
     partitioned by publish date, prunes its folders).
     """
+    validated = validate_range(spark, bus, start, end)
+    return to_staging_rows(validated, F.col("publish_time")), to_quarantine_rows(validated)
+
+
+def validate_range(spark: SparkSession, bus: DataFrame, start, end) -> DataFrame:
+    """Messages with ``start <= publish_time < end``, validated."""
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     rng = bus.where((F.col("publish_time") >= lo) & (F.col("publish_time") < hi))
-    validated = P.validate_messages(spark, rng)
-    return to_staging_rows(validated, F.col("publish_time")), to_quarantine_rows(validated)
+    return P.validate_messages(spark, rng)

@@ -62,10 +62,15 @@ def backfill_staging_from_archive(spark: SparkSession, folder: str, start=None,
     work = fresh_work_dir(spark, "backfill")
     staging = BatchTable.create(spark, staging_root or f"{work}/staging", schemas.STAGING)
     quarantine = BatchTable.create(spark, quarantine_root or f"{work}/quarantine", schemas.QUARANTINE)
-    rows, rejects = I.backfill(spark, bus, start, end)
-    batch_id = f"backfill-{_stamp(start)}-{_stamp(end)}"
-    staging.append(rows, batch_id)
-    quarantine.append(rejects, batch_id)
+    # Validated once and kept for both appends; a lost cached block is
+    # recomputed from the archive.
+    validated = I.validate_range(spark, bus, start, end).persist()
+    try:
+        batch_id = f"backfill-{_stamp(start)}-{_stamp(end)}"
+        staging.append(I.to_staging_rows(validated, F.col("publish_time")), batch_id)
+        quarantine.append(I.to_quarantine_rows(validated), batch_id)
+    finally:
+        validated.unpersist()
     return spark.read.schema(schemas.STAGING).parquet(staging.batch_path(batch_id))
 
 
