@@ -39,6 +39,8 @@ def all_queries() -> dict:
         "transition_counts": workflow_reports.transition_counts,
         "path_variants": workflow_reports.path_variants,
         "state_counts_by_month_end": workflow_reports.state_counts_by_month_end,
+        "claim_exposure_by_month_end": workflow_reports.claim_exposure_by_month_end,
+        "procedure_mismatches": workflow_reports.procedure_mismatches,
         "step_durations": workflow_reports.step_durations,
         "state_dwell_quantiles": workflow_reports.state_dwell_quantiles,
         "amount_audit": workflow_reports.amount_audit,

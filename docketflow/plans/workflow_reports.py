@@ -156,6 +156,43 @@ def _month_of_index(i):
     return F.make_date((i / 12).cast("int"), (F.pmod(i, F.lit(12)) + 1).cast("int"), F.lit(1))
 
 
+def _month_spans(timed: DataFrame, keep: list[str], hi):
+    """Months each entry holds: from its own month to the month before the next entry (or ``hi``).
+
+    ``timed`` has ``h``, the timestamped entries of a history in history order
+    as ``struct(ts, v)``, plus the ``keep`` columns.
+    """
+    spans = timed.select(*keep, F.posexplode("h").alias("i", "e"), "h").select(
+        *keep, F.col("e.v").alias("v"),
+        _month_index(TU.utc_date("e.ts")).alias("m1"),
+        F.coalesce(_month_index(TU.utc_date(F.get(F.col("h"), F.col("i") + 1)["ts"])) - 1, F.lit(hi)).alias("m2"))
+    return spans.where(F.col("m2") >= F.col("m1"))
+
+
+def _levels_by_month(spans: DataFrame, keys: list[str], weight, hi) -> DataFrame:
+    """Running totals per ``keys`` and month from +weight / -weight deltas at span ends.
+
+    Each span adds its weight at its first month and removes it after its
+    last, so the work is proportional to the entries, not to cases x months.
+    """
+    deltas = spans.select(*keys, F.explode(F.array(
+        F.struct(F.col("m1").alias("m"), weight.alias("d")),
+        F.struct((F.col("m2") + 1).alias("m"), (-weight).alias("d")))).alias("x"))
+    per_month = (deltas.where(F.col("x.m") <= F.lit(hi))
+                       .groupBy(*keys, F.col("x.m").alias("m")).agg(F.sum("x.d").alias("d")))
+    w = Window.partitionBy(*keys).orderBy("m")
+    levels = per_month.select(*keys, "m",
+                              F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
+                              F.coalesce(F.lead("m").over(w) - 1, F.lit(hi)).alias("until"))
+    return levels.select(*keys, "n", F.explode(F.sequence("m", "until")).alias("m"))
+
+
+def _month_bounds(timed: DataFrame):
+    b = timed.select(F.explode("h").alias("e")).agg(
+        F.min(_month_index(TU.utc_date("e.ts"))).alias("lo"), F.max(_month_index(TU.utc_date("e.ts"))).alias("hi"))
+    return b.first()
+
+
 def state_counts_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
     """Cases standing in each state at the end of every calendar month.
 
@@ -167,32 +204,57 @@ def state_counts_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
     """
     m = common.master(spark, folder)
     timed = m.select(F.sort_array(F.filter(H.keyed("estado", "estado"), lambda x: x["ts"].isNotNull())).alias("h"))
-    bounds = timed.select(F.explode("h").alias("e")).agg(
-        F.min(_month_index(TU.utc_date("e.ts"))).alias("lo"), F.max(_month_index(TU.utc_date("e.ts"))).alias("hi"))
-    b = bounds.first()
+    b = _month_bounds(timed)
     if b["lo"] is None:
         return spark.createDataFrame([], "month date, estado string, n_cases bigint")
-    hi = b["hi"]
-    spans = timed.select(F.posexplode("h").alias("i", "e"), "h").select(
-        F.col("e.v").alias("estado"),
-        _month_index(TU.utc_date("e.ts")).alias("m1"),
-        F.coalesce(_month_index(TU.utc_date(F.get(F.col("h"), F.col("i") + 1)["ts"])) - 1, F.lit(hi)).alias("m2"))
-    spans = spans.where(F.col("m2") >= F.col("m1"))
-    deltas = spans.select("estado", F.explode(F.array(
-        F.struct(F.col("m1").alias("m"), F.lit(1).alias("d")),
-        F.struct((F.col("m2") + 1).alias("m"), F.lit(-1).alias("d")))).alias("x"))
-    per_month = (deltas.where(F.col("x.m") <= F.lit(hi))
-                       .groupBy("estado", F.col("x.m").alias("m")).agg(F.sum("x.d").alias("d")))
-    w = Window.partitionBy("estado").orderBy("m")
-    levels = per_month.select("estado", "m",
-                              F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
-                              F.coalesce(F.lead("m").over(w) - 1, F.lit(hi)).alias("until"))
+    spans = _month_spans(timed, [], b["hi"]).withColumnRenamed("v", "estado")
+    levels = _levels_by_month(spans, ["estado"], F.lit(1), b["hi"])
     return (levels.where(F.col("n") > 0)
-                  .select("estado", "n", F.explode(F.sequence("m", "until")).alias("m"))
                   .select(_month_of_index(F.col("m")).alias("month"), "estado",
                           F.col("n").cast("long").alias("n_cases")))
 
 
+def claim_exposure_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Total claimed amount outstanding per procedure at the end of every calendar month.
+
+    A case's claim at a month end is the importe of its latest amount entry
+    with a timestamp before the next month (ties by importe, greatest
+    last); null amounts are dropped first. Months run over the amount
+    timestamps. Same delta technique as the state counts, weighted by the
+    amount.
+    """
+    m = common.master(spark, folder)
+    amounts = F.filter(H.keyed("cuantia", "importe"), lambda x: x["ts"].isNotNull() & x["v"].isNotNull())
+    timed = m.select("procedimiento", F.sort_array(amounts).alias("h"))
+    b = _month_bounds(timed)
+    if b["lo"] is None:
+        return spark.createDataFrame([], "month date, procedimiento string, n_cases bigint, claimed double")
+    spans = _month_spans(timed, ["procedimiento"], b["hi"])
+    counts = _levels_by_month(spans, ["procedimiento"], F.lit(1), b["hi"]).withColumnRenamed("n", "n_cases")
+    sums = _levels_by_month(spans, ["procedimiento"], F.col("v"), b["hi"]).withColumnRenamed("n", "claimed")
+    cond = counts["procedimiento"].eqNullSafe(sums["procedimiento"]) & (counts["m"] == sums["m"])
+    joined = counts.join(sums, cond).select(counts["procedimiento"], counts["m"], "n_cases", "claimed")
+    return (joined.where(F.col("n_cases") > 0)
+                  .select(_month_of_index(F.col("m")).alias("month"), "procedimiento",
+                          F.col("n_cases").cast("long").alias("n_cases"), F.col("claimed").cast("double")))
+
+
+def procedure_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases whose history holds states that only the other procedure's workflow uses.
+
+    Such a case was probably filed under the wrong procedure (or its
+    procedure is misspelt and defaulted to ``Ordinario``). One row per such
+    master row: ref, procedimiento as stored, the flow it follows and the
+    sorted foreign states found.
+    """
+    cases = W.with_profile(common.master(spark, folder), common.rules(spark, folder))
+    texts = F.array_distinct(F.col("estado.estado"))
+    foreign = F.array_sort(F.filter(texts, lambda s: ~F.array_contains(F.col("states"), s)
+                                    & F.array_contains(F.col("all_states"), s)))
+    out = cases.select("ref", "procedimiento", "flow", foreign.alias("foreign_states"))
+    return out.where(F.size("foreign_states") > 0)
+
+
 def step_durations_of(master: DataFrame) -> DataFrame:
     """(procedimiento, estado, days) for every completed step."""
     s = _steps(master, "procedimiento")
