@@ -23,6 +23,8 @@ VERBAL = "Verbal"
 ORDINARIO = "Ordinario"
 # Tolerance when comparing a sum of declared probabilities with 1.
 P_EPSILON = 1e-9
+# Largest rules table whose per-flow profiles are broadcast to every task.
+MAX_BROADCAST_RULES = 100_000
 
 
 def flow_of(procedimiento="procedimiento") -> Column:
@@ -53,9 +55,23 @@ def flow_profiles(rules: DataFrame) -> DataFrame:
     return prof.withColumn("all_states", every)
 
 
+def profiles_for_join(rules: DataFrame) -> DataFrame:
+    """Flow profiles ready to be joined to every case.
+
+    A case table joins its profile on ``flow``, which has only a few values,
+    so a shuffle join would send all cases to a few tasks. The profiles are
+    therefore broadcast, after checking that the rules table (which bounds
+    their size) is small; beyond that bound the planner chooses the join.
+    """
+    prof = flow_profiles(rules)
+    if rules.count() <= MAX_BROADCAST_RULES:
+        prof = F.broadcast(prof)
+    return prof
+
+
 def with_profile(cases: DataFrame, rules: DataFrame, procedimiento: str = "procedimiento") -> DataFrame:
     """Attach the flow and its profile (``edges``, ``states``, ``finals``, ``all_states``) to every row."""
-    prof = flow_profiles(rules).withColumnRenamed("flow", "__flow")
+    prof = profiles_for_join(rules).withColumnRenamed("flow", "__flow")
     out = cases.withColumn("flow", flow_of(procedimiento))
     out = out.join(prof, out["flow"] == prof["__flow"], "left").drop("__flow")
     return (out.withColumn("all_states", F.coalesce("all_states", F.array().cast("array<string>")))

@@ -34,7 +34,7 @@ def branch_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def expected_remaining_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Expected number of further steps of each case from its current state."""
-    profiles = W.with_expected_steps(W.flow_profiles(common.rules(spark, folder)))
+    profiles = W.with_expected_steps(W.profiles_for_join(common.rules(spark, folder)))
     profiles = profiles.select(F.col("flow").alias("__flow"), "states", "expected", "expected_start")
     cases = common.master(spark, folder).select(
         "ref", W.flow_of().alias("flow"), H.latest("estado", "estado")["v"].alias("current"))
