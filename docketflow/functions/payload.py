@@ -82,15 +82,20 @@ def _falsy(ref: Column) -> Column:
             | (typ == "OBJECT<>"))
 
 
-def _with_parsed(df: DataFrame, payload: str) -> DataFrame:
-    """Add the decoded text, the parsed value, ``Ref`` and the typed list items.
+def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Stage 1: decode UTF-8 (``__text``, null if invalid) and parse one strict JSON value (``__v``)."""
+    text = F.try_validate_utf8(F.col(payload).cast("string"))
+    return df.withColumn("__text", text).withColumn("__v", parse_json_strict(F.col("__text")))
+
+
+def extract_fields(parsed: DataFrame) -> DataFrame:
+    """Stage 2: pick ``Ref`` (``__ref``) and read each ``Cuantia`` / ``Estado`` item once.
 
-    Each item of ``Cuantia`` / ``Estado`` is read once into a struct (is it an
-    object, are both fields present, typed value, parsed timestamp); the
-    verdict and the cleaned lists are both derived from these structs.
+    Keys are case-sensitive; an absent or non-list history becomes empty.
+    Each item becomes a struct (is it an object, are both fields present,
+    typed value, parsed timestamp), from which both the verdict and the
+    cleaned lists are derived.
     """
-    text = F.try_validate_utf8(F.col(payload).cast("string"))
-    df = df.withColumn("__text", text).withColumn("__v", parse_json_strict(F.col("__text")))
     v = F.col("__v")
     empty = F.array().cast("array<variant>")
 
@@ -100,48 +105,65 @@ def _with_parsed(df: DataFrame, payload: str) -> DataFrame:
             _is_object(x).alias("obj"),
             _both(x, value).alias("both"),
             _vget(x, f"$.{value}", typ).alias("val"),
-            _ts_of(x).alias("ts")))
+            conform_timestamp(x).alias("ts")))
 
-    return (df.withColumn("__ref", _vget(v, "$.Ref"))
-              .withColumn("__ci", items("Cuantia", "importe", "double"))
-              .withColumn("__ei", items("Estado", "estado", "string")))
+    return (parsed.withColumn("__ref", _vget(v, "$.Ref"))
+                  .withColumn("__ci", items("Cuantia", "importe", "double"))
+                  .withColumn("__ei", items("Estado", "estado", "string")))
 
 
 def _both(x: Column, value: str) -> Column:
     return _present(x, f"$.{value}") & _present(x, "$.timestamp")
 
 
-def _ts_of(x: Column) -> Column:
-    return iso_timestamp(_vget(x, "$.timestamp", "string"))
+def conform_timestamp(item: Column) -> Column:
+    """An item's ``timestamp`` typed as the staging schema wants it: ISO-8601 only, zone-less as UTC."""
+    return iso_timestamp(_vget(item, "$.timestamp", "string"))
+
+
+def require_ref() -> Column:
+    """Stage 3: the reference problem of a parsed message, if any (``missing_ref`` or ``bad_ref``)."""
+    ref = F.col("__ref")
+    rtype = F.schema_of_variant(ref)
+    return (F.when(_falsy(ref), F.lit("missing_ref"))
+             .when(rtype.startswith("ARRAY") | rtype.startswith("OBJECT"), F.lit("bad_ref")))
 
 
 def _reason() -> Column:
-    v, ref, ci, ei = F.col("__v"), F.col("__ref"), F.col("__ci"), F.col("__ei")
+    v, ci, ei = F.col("__v"), F.col("__ci"), F.col("__ei")
     bad_entry = F.exists(ci, lambda y: ~y["obj"]) | F.exists(ei, lambda y: ~y["obj"])
     bad_amount = F.exists(ci, lambda y: y["both"] & y["val"].isNull())
     bad_ts = (F.exists(ci, lambda y: y["both"] & y["ts"].isNull())
               | F.exists(ei, lambda y: y["both"] & y["ts"].isNull()))
-    rtype = F.schema_of_variant(ref)
     # The text holds exactly one JSON value here, so it is an object when it
     # starts with '{' after white space; no need to walk the parsed value.
     is_object = F.col("__text").rlike(r"^[ \t\n\r]*\{")
-    return (F.when(F.col("__text").isNull(), F.lit("bad_encoding"))
-             .when(v.isNull(), F.lit("malformed_json"))
-             .when(~is_object, F.lit("not_object"))
-             .when(_falsy(ref), F.lit("missing_ref"))
-             .when(rtype.startswith("ARRAY") | rtype.startswith("OBJECT"), F.lit("bad_ref"))
-             .when(bad_entry, F.lit("bad_entry"))
-             .when(bad_amount, F.lit("bad_amount"))
-             .when(bad_ts, F.lit("bad_timestamp")))
+    # Stage reasons in order; coalesce stops at the first one that applies.
+    return F.coalesce(
+        F.when(F.col("__text").isNull(), F.lit("bad_encoding")),
+        F.when(v.isNull(), F.lit("malformed_json")),
+        F.when(~is_object, F.lit("not_object")),
+        require_ref(),
+        F.when(bad_entry, F.lit("bad_entry")),
+        F.when(bad_amount, F.lit("bad_amount")),
+        F.when(bad_ts, F.lit("bad_timestamp")))
+
+
+def normalize_amounts() -> Column:
+    """Stage 4: amount items with both fields, in order, as (importe double, timestamp)."""
+    return F.transform(F.filter("__ci", lambda y: y["both"]),
+                       lambda y: F.struct(y["val"].alias("importe"), y["ts"].alias("timestamp")))
+
+
+def normalize_states() -> Column:
+    """Stage 5: state items with both fields, in order, as (estado text, timestamp); text is not altered."""
+    return F.transform(F.filter("__ei", lambda y: y["both"]),
+                       lambda y: F.struct(y["val"].alias("estado"), y["ts"].alias("timestamp")))
 
 
 def _clean_fields() -> list[Column]:
-    amounts = F.transform(F.filter("__ci", lambda y: y["both"]),
-                          lambda y: F.struct(y["val"].alias("importe"), y["ts"].alias("timestamp")))
-    states = F.transform(F.filter("__ei", lambda y: y["both"]),
-                         lambda y: F.struct(y["val"].alias("estado"), y["ts"].alias("timestamp")))
     return [_vget(F.col("__v"), "$.Ref", "string").alias("ref"),
-            amounts.alias("cuantia"), states.alias("estado")]
+            normalize_amounts().alias("cuantia"), normalize_states().alias("estado")]
 
 
 def validate_messages(spark: SparkSession, df: DataFrame, payload: str = "payload",
@@ -162,7 +184,7 @@ def validate_messages(spark: SparkSession, df: DataFrame, payload: str = "payloa
     # repeated key keeps its last value instead of failing the parse.
     spark.conf.set(_DUP_KEYS, "true")
     try:
-        parsed = _with_parsed(df, payload)
+        parsed = extract_fields(parse_payloads(df, payload))
         result = F.struct(_reason().alias("reject_reason"), *(_clean_fields() if cleaned else []))
         out = parsed.select(*df.columns, F.inline(F.array(result)))
     finally:
