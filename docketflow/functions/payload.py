@@ -122,7 +122,7 @@ def conform_timestamp(item: Column) -> Column:
 
 
 def require_ref() -> Column:
-    """Stage 3: the reference problem of a parsed message, if any (``missing_ref`` or ``bad_ref``)."""
+    """Stage 3: what is wrong with the message's ``Ref``, if anything (``missing_ref`` or ``bad_ref``)."""
     ref = F.col("__ref")
     rtype = F.schema_of_variant(ref)
     return (F.when(_falsy(ref), F.lit("missing_ref"))

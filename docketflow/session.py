@@ -37,7 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or publish intermediate tables write under it,
-    so that every executor and a restarted driver can see the files.
+    so that every executor and a restarted Spark driver can see the files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

@@ -131,7 +131,7 @@ def scheduled_merge_from_table(spark: SparkSession, staging: BatchTable, master_
 
     def merge_committed(markers: DataFrame, epoch_id: int) -> None:
         # Only the folder names of the batches committed since the last
-        # trigger come to the driver; the rows stay on the executors.
+        # trigger come to the Spark driver; the rows stay on the executors.
         folders = sorted({r.value.strip() for r in markers.collect()})
         body.merge(spark, staging.read_folders(folders), epoch_id)
 
