@@ -23,3 +23,16 @@ def test_utc_calendar_in_other_session_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert_same_rows(got, rows_of_duck(duck(folder), statements()[name]))
+
+
+@pytest.mark.parametrize("grain", ["week", "month"])
+def test_step_evolution_grains(spark, grain):
+    from docketflow.plans import dashboard
+    folder = table_folder("odd")
+    got = rows_of_spark(dashboard.step_evolution(spark, folder, grain=grain))
+    sql = f"""
+        SELECT timezone('UTC', date_trunc('{grain}', timezone('UTC', u.x."timestamp"))) AS period,
+               u.x.estado AS estado, count(*) AS n_steps
+        FROM (SELECT UNNEST(estado) AS x FROM case_master) AS u
+        WHERE u.x."timestamp" IS NOT NULL GROUP BY 1, 2"""
+    assert_same_rows(got, rows_of_duck(duck(folder), sql))
