@@ -8,6 +8,8 @@ jobs run with a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,19 @@ from docketflow.streaming import monitors as MON
 from docketflow.streaming.sinks import run_to_completion
 
 
+def _name(job: str) -> str:
+    """A query name unique to this run, so runs in one session never clash."""
+    return f"{job}_{uuid.uuid4().hex[:8]}"
+
+
 def ingest_messages_to_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's bus messages into a new staging table and quarantine; return staging."""
     work = fresh_work_dir(spark, "ingest")
     staging = BatchTable.create(spark, f"{work}/staging", schemas.STAGING)
     quarantine = BatchTable.create(spark, f"{work}/quarantine", schemas.QUARANTINE)
     messages = read_event_stream(spark, "parquet", path=table_path(folder, "bus_messages"))
-    q = SI.ingest_stream(spark, messages, staging, quarantine, f"{work}/checkpoint", available_now=True)
+    q = SI.ingest_stream(spark, messages, staging, quarantine, f"{work}/checkpoint", available_now=True,
+                         query_name=_name("ingest"))
     run_to_completion(q)
     return staging.read()
 
@@ -39,7 +47,8 @@ def scheduled_merge_stream(spark: SparkSession, folder: str) -> DataFrame:
     masters = VersionedTable(spark, f"{work}/master")
     masters.publish(common.master(spark, folder), version=0)
     q = SM.scheduled_merge(spark, read_table_stream(spark, folder, "staged_updates"), masters.root,
-                           f"{work}/orphans", f"{work}/checkpoint", available_now=True)
+                           f"{work}/orphans", f"{work}/checkpoint", available_now=True,
+                           query_name=_name("scheduled_merge"))
     run_to_completion(q)
     return masters.read(schemas.MASTER)
 
@@ -50,7 +59,8 @@ def merge_trigger_log(spark: SparkSession, folder: str) -> DataFrame:
     masters = VersionedTable(spark, f"{work}/master")
     masters.publish(common.master(spark, folder), version=0)
     q = SM.scheduled_merge(spark, read_table_stream(spark, folder, "staged_updates"), masters.root,
-                           f"{work}/orphans", f"{work}/checkpoint", available_now=True, log_root=f"{work}/log")
+                           f"{work}/orphans", f"{work}/checkpoint", available_now=True, log_root=f"{work}/log",
+                           query_name=_name("scheduled_merge"))
     run_to_completion(q)
     return BatchTable(spark, f"{work}/log").read()
 
@@ -59,7 +69,7 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every raw message by publish date; return the archive read back."""
     work = fresh_work_dir(spark, "archive")
     q = MON.archive_stream(read_table_stream(spark, folder, "bus_messages"), f"{work}/archive",
-                           f"{work}/checkpoint", available_now=True)
+                           f"{work}/checkpoint", available_now=True, query_name=_name("archive"))
     run_to_completion(q)
     a = spark.read.parquet(f"{work}/archive")
     return a.select("message_id", "publish_time", "delivery_attempt", "payload",
@@ -68,7 +78,7 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _keyed(spark, updates, keys, job):
     work = fresh_work_dir(spark, job)
-    q = MON.start_keyed_view(updates, f"{work}/view", keys, f"{work}/checkpoint", job, available_now=True)
+    q = MON.start_keyed_view(updates, f"{work}/view", keys, f"{work}/checkpoint", _name(job), available_now=True)
     run_to_completion(q)
     return VersionedTable(spark, f"{work}/view").read()
 
