@@ -1,0 +1,18 @@
+"""Every query plan stays in the JVM: no Python UDF or pandas evaluation nodes."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.conftest import table_folder
+from tests.registry import QUERIES
+
+PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
+                "MapInPandas", "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas"]
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_plan_has_no_python_evaluation(spark, name):
+    df = QUERIES[name](spark, table_folder("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not [n for n in PYTHON_NODES if n in plan], plan[:2000]
