@@ -153,3 +153,20 @@ def test_loader_matches_brute_force(spark, folder):
         want[line_no] = (ref, status)
     assert got == want
     assert Counter(s for _, s in want.values())["loaded"] > 0
+
+
+def test_reject_counts_match_brute_force(spark):
+    from docketflow.plans import bus_reports
+    path = table_folder("odd")
+    bus = spark.read.schema(schemas.BUS_MESSAGE).parquet(f"{path}/bus_messages.parquet").collect()
+    rows, ids = Counter(), {}
+    for r in bus:
+        reason = brute_force(bytes(r.payload))[0]
+        if reason is not None:
+            key = (r.publish_time.date(), reason)
+            rows[key] += 1
+            ids.setdefault(key, set()).add(r.message_id)
+    want = {k: (n, len(ids[k])) for k, n in rows.items()}
+    got = {(r.publish_date, r.reason): (r.n_rows, r.n_messages)
+           for r in bus_reports.reject_counts_by_reason(spark, path).collect()}
+    assert got == want
