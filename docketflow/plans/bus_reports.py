@@ -51,7 +51,8 @@ def backfill_staging_from_archive(spark: SparkSession, folder: str, start=None,
     Accepted rows are appended to the staging table and rejects to the
     quarantine through the same batch-keyed writer the stream uses, so a
     re-run of the same range replaces its own batch instead of duplicating
-    it. Defaults: the whole publish period, and fresh tables under the
+    it. Given tables must exist (they are never created here). Defaults: the
+    whole publish period, and, for a dry run, new tables under the
     checkpoint root. Returns the rows this backfill staged.
     """
     bus = common.bus(spark, folder)
@@ -60,8 +61,10 @@ def backfill_staging_from_archive(spark: SparkSession, folder: str, start=None,
         start = start if start is not None else (b["lo"] or dt.datetime(1970, 1, 1))
         end = end if end is not None else ((b["hi"] or dt.datetime(1970, 1, 1)) + dt.timedelta(microseconds=1))
     work = fresh_work_dir(spark, "backfill")
-    staging = BatchTable.create(spark, staging_root or f"{work}/staging", schemas.STAGING)
-    quarantine = BatchTable.create(spark, quarantine_root or f"{work}/quarantine", schemas.QUARANTINE)
+    staging = (BatchTable(spark, staging_root) if staging_root
+               else BatchTable.create(spark, f"{work}/staging", schemas.STAGING))
+    quarantine = (BatchTable(spark, quarantine_root) if quarantine_root
+                  else BatchTable.create(spark, f"{work}/quarantine", schemas.QUARANTINE))
     # Validated once and kept for both appends; a lost cached block is
     # recomputed from the archive.
     validated = I.validate_range(spark, bus, start, end).persist()

@@ -29,11 +29,19 @@ def _name(job: str) -> str:
     return f"{job}_{uuid.uuid4().hex[:8]}"
 
 
-def ingest_messages_to_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's bus messages into a new staging table and quarantine; return staging."""
+def ingest_messages_to_staging(spark: SparkSession, folder: str, staging_root: str | None = None,
+                               quarantine_root: str | None = None) -> DataFrame:
+    """Stream the folder's bus messages into staging and quarantine; return what staging holds.
+
+    With ``staging_root`` / ``quarantine_root`` the tables must already exist
+    (the ingest never creates them). Without them, a dry run provisions two
+    new empty tables under the checkpoint root first.
+    """
     work = fresh_work_dir(spark, "ingest")
-    staging = BatchTable.create(spark, f"{work}/staging", schemas.STAGING)
-    quarantine = BatchTable.create(spark, f"{work}/quarantine", schemas.QUARANTINE)
+    staging = (BatchTable(spark, staging_root) if staging_root
+               else BatchTable.create(spark, f"{work}/staging", schemas.STAGING))
+    quarantine = (BatchTable(spark, quarantine_root) if quarantine_root
+                  else BatchTable.create(spark, f"{work}/quarantine", schemas.QUARANTINE))
     messages = read_event_stream(spark, "parquet", path=table_path(folder, "bus_messages"))
     q = SI.ingest_stream(spark, messages, staging, quarantine, f"{work}/checkpoint", available_now=True,
                          query_name=_name("ingest"))

@@ -233,3 +233,14 @@ def test_amount_and_dwell_quantiles_within_rank_tolerance(spark):
         assert r.n_cases == len(vals)
         for q, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             assert _rank_ok(vals, got, q)
+
+
+def test_registered_ingest_never_creates_given_tables(spark):
+    from docketflow.plans import bus_reports, streams
+    missing = f"{_scratch()}/absent"
+    with pytest.raises(FileNotFoundError):
+        streams.ingest_messages_to_staging(spark, table_folder("sf0.001"), staging_root=missing,
+                                           quarantine_root=f"{missing}-q")
+    with pytest.raises(FileNotFoundError):
+        bus_reports.backfill_staging_from_archive(spark, table_folder("sf0.001"), staging_root=missing,
+                                                  quarantine_root=f"{missing}-q")
