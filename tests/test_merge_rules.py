@@ -100,3 +100,30 @@ def test_history_union_and_order(spark):
                                         F.struct(F.lit(t(1)).alias("ts"), F.lit("A").alias("v"))).alias("x"))
     union = H.with_union(extra, "estado", "x", "u").first().u
     assert [(e.estado, e.timestamp) for e in union] == states(("A", None), ("A", 1), ("B", 2), ("C", 3))
+
+
+def test_merge_with_one_case_holding_a_third_of_staging(spark):
+    """Made-up rows: case 'hot' holds a third of all staged rows, most of them redelivered."""
+    import random
+    rng = random.Random(7)
+    master_rows = [(f"c{i:03d}", "Verbal", "Juzgado 1", amounts((1000, 0)), states(("Demanda", 0)))
+                   for i in range(60)] + [("hot", "Ordinario", "Juzgado 2", None, states(("Demanda", 0)))]
+    staged = []
+    for k in range(600):
+        ref = "hot" if k % 3 == 0 else f"c{rng.randrange(70):03d}"
+        day = rng.randrange(1, 40)
+        staged.append((ref, amounts((1000 - day, day)) if k % 2 else [], states((rng.choice("ABC"), day)), k))
+    got = {r.ref: r for r in M.merge_cases(master_df(spark, master_rows), staging_df(spark, staged)).collect()}
+
+    def key(e):
+        return (e[1] is not None, e[1] or t(0), e[0] is not None, e[0] or "")
+
+    for ref, _, _, cuantia, estado in master_rows:
+        rows = [s for s in staged if s[0] == ref]
+        if not rows:
+            continue
+        want_e = sorted(set(estado or []) | {e for s in rows for e in s[2]}, key=key)
+        want_c = sorted(set(cuantia or []) | {c for s in rows for c in s[1]}, key=key)
+        assert [(e.estado, e.timestamp) for e in got[ref].estado] == want_e, ref
+        assert [(c.importe, c.timestamp) for c in got[ref].cuantia] == want_c, ref
+    assert len(got) == len(master_rows)
