@@ -26,7 +26,7 @@ def predict_case_duration(spark: SparkSession, folder: str, report_root: str | N
     report_path = f"{report_root or fresh_work_dir(spark, 'duration-model')}/cross_validation"
     D.cross_validate(master, rules).write.mode("errorifexists").parquet(report_path)
     overall = spark.read.parquet(report_path).where("fold = 'all'").first()
-    if overall is not None:
+    if overall is not None and overall.mae_model is not None and overall.mae_baseline:
         LOG.info("duration model: MAE %.2f days against %.2f for the baseline (ratio %.3f, %d closed cases); "
                  "report at %s", overall.mae_model, overall.mae_baseline, overall.ratio, overall.n, report_path)
     return D.predict_open_cases(master, rules)
