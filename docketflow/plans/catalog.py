@@ -33,6 +33,7 @@ def all_queries() -> dict:
         "reachable_states": workflow_reports.reachable_states,
         "court_monthly_intake": workflow_reports.court_monthly_intake,
         "court_monthly_closures": workflow_reports.court_monthly_closures,
+        "court_clearance_rate": workflow_reports.court_clearance_rate,
         "daily_backlog": workflow_reports.daily_backlog,
         "stalled_cases": workflow_reports.stalled_cases,
         "open_case_ages": workflow_reports.open_case_ages,

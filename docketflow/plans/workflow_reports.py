@@ -74,6 +74,25 @@ def court_monthly_closures(spark: SparkSession, folder: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_closed")))
 
 
+def court_clearance_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per court and month: cases opened, cases closed and the clearance rate (closed / opened).
+
+    A rate above 1 means the court closed more cases than it received that
+    month. Months with openings or closings appear; the rate is null when
+    nothing was opened.
+    """
+    opened = court_monthly_intake(spark, folder)
+    closed = court_monthly_closures(spark, folder).select(
+        F.col("juzgado").alias("c_juzgado"), F.col("month").alias("c_month"), "n_closed")
+    cond = opened["juzgado"].eqNullSafe(closed["c_juzgado"]) & (opened["month"] == closed["c_month"])
+    both = opened.join(closed, cond, "full_outer")
+    out = both.select(F.when(F.col("month").isNotNull(), F.col("juzgado")).otherwise(F.col("c_juzgado")).alias("juzgado"),
+                      F.coalesce("month", "c_month").alias("month"),
+                      F.coalesce("n_opened", F.lit(0)).cast("long").alias("n_opened"),
+                      F.coalesce("n_closed", F.lit(0)).cast("long").alias("n_closed"))
+    return out.withColumn("clearance_rate", F.when(F.col("n_opened") > 0, F.col("n_closed") / F.col("n_opened")))
+
+
 def daily_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Open cases per day with the cases opened and closed that day.
 
