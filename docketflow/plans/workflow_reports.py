@@ -86,7 +86,8 @@ def court_clearance_rate(spark: SparkSession, folder: str) -> DataFrame:
         F.col("juzgado").alias("c_juzgado"), F.col("month").alias("c_month"), "n_closed")
     cond = opened["juzgado"].eqNullSafe(closed["c_juzgado"]) & (opened["month"] == closed["c_month"])
     both = opened.join(closed, cond, "full_outer")
-    out = both.select(F.when(F.col("month").isNotNull(), F.col("juzgado")).otherwise(F.col("c_juzgado")).alias("juzgado"),
+    court = F.when(F.col("month").isNotNull(), F.col("juzgado")).otherwise(F.col("c_juzgado"))
+    out = both.select(court.alias("juzgado"),
                       F.coalesce("month", "c_month").alias("month"),
                       F.coalesce("n_opened", F.lit(0)).cast("long").alias("n_opened"),
                       F.coalesce("n_closed", F.lit(0)).cast("long").alias("n_closed"))
