@@ -43,7 +43,8 @@ def step_outliers(master: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
                                                    QUANTILE_ACCURACY).alias("mad"))
     cond = s["procedimiento"].eqNullSafe(mad["procedimiento"]) & s["estado"].eqNullSafe(mad["estado"])
     s = s.join(mad, cond).select(s["*"], mad["mad"])
-    z = (F.col("days") - F.col("med")) / (F.lit(MAD_SCALE) * F.col("mad"))
+    # A zero deviation (all durations equal) gives no score rather than an error.
+    z = F.try_divide(F.col("days") - F.col("med"), F.lit(MAD_SCALE) * F.col("mad"))
     s = s.withColumn("z", F.when(F.col("mad") > 0, z))
     out = s.where(F.abs(F.col("z")) > F.lit(z_limit))
     return out.select(

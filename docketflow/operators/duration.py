@@ -104,4 +104,4 @@ def cross_validate(master: DataFrame, rules: DataFrame, folds: int = 5, cut_afte
     overall = p.agg(F.count(F.lit(1)).alias("n"), F.avg("err").alias("mae_model"),
                     F.avg("base_err").alias("mae_baseline")).select(F.lit("all").alias("fold"), "*")
     out = per_fold.unionByName(overall)
-    return out.withColumn("ratio", F.col("mae_model") / F.col("mae_baseline"))
+    return out.withColumn("ratio", F.try_divide(F.col("mae_model"), F.col("mae_baseline")))
