@@ -142,6 +142,18 @@ class BatchTable:
         df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
         return fs.create_marker(self.spark, self._marker(batch_id), attempt)
 
+    def compact_into(self, new_root: str, files: int | None = None) -> "BatchTable":
+        """Copy every committed row into a new table as one batch of fewer, larger files.
+
+        Frequent micro-batches leave many small folders and commit markers;
+        readers switch to the compacted table once this returns. The source
+        table is left as it is.
+        """
+        target = BatchTable.create(self.spark, new_root, self.schema())
+        rows = self.read()
+        target.append(rows.repartition(files) if files else rows, "compacted")
+        return target
+
     def read(self) -> DataFrame:
         schema = self.schema()
         paths = self.committed_batches()

@@ -244,3 +244,16 @@ def test_registered_ingest_never_creates_given_tables(spark):
     with pytest.raises(FileNotFoundError):
         bus_reports.backfill_staging_from_archive(spark, table_folder("sf0.001"), staging_root=missing,
                                                   quarantine_root=f"{missing}-q")
+
+
+def test_compaction_keeps_every_row(spark):
+    table = BatchTable.create(spark, f"{_scratch()}/t", schemas.STAGING)
+    rows = spark.read.schema(schemas.STAGING).parquet(f"{table_folder('odd')}/staged_updates.parquet")
+    part = F.pmod(F.xxhash64("ref", "ingestion_timestamp"), F.lit(5))
+    for k in range(5):
+        table.append(rows.where(part == k), f"b{k}")
+    compacted = table.compact_into(f"{_scratch()}/c", files=2)
+    assert len(compacted.committed_batches()) == 1
+    want = Counter(tuple(str(x) for x in r) for r in rows.collect())
+    assert Counter(tuple(str(x) for x in r) for r in compacted.read().collect()) == want
+    assert table.read().count() == rows.count()
