@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.functions import history as H
@@ -31,9 +31,11 @@ def _null_field(col: str, value: str) -> Column:
 
 def master_quality_of(master: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows of master that break the schema's expectations, with sorted problem codes."""
-    m = W.with_profile(master, rules)
-    # Rows sharing a ref: a count per ref, over master's own keys.
-    m = m.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("ref")))
+    # Refs on several rows: counting per ref shuffles only the keys, and the
+    # (few) duplicated refs are then joined back, instead of shuffling whole
+    # rows with their histories through a window.
+    dup = repeated_refs(master).select("ref", F.lit(2).alias("__n"))
+    m = W.with_profile(master, rules).join(dup, "ref", "left").na.fill(1, ["__n"])
     m = (m.withColumn("__se", F.sort_array(H.keyed("estado", "estado")))
           .withColumn("__sc", F.sort_array(H.keyed("cuantia", "importe"))))
     repeated = (_false_if_null(F.size(H.drop_repeats("__se")) < F.size("__se"))
@@ -56,8 +58,19 @@ def master_quality_of(master: DataFrame, rules: DataFrame) -> DataFrame:
     return m.select("ref", problems.alias("problems")).where(F.size("problems") > 0)
 
 
+def repeated_refs(master: DataFrame) -> DataFrame:
+    """Refs held by two or more master rows (``ref, n_rows``); only keys are shuffled."""
+    return (master.groupBy("ref").agg(F.count(F.lit(1)).alias("n_rows"))
+                  .where(F.col("n_rows") > 1))
+
+
 def duplicate_refs_of(master: DataFrame) -> DataFrame:
-    """Refs on two or more master rows, their distinct versions and courts."""
+    """Refs on two or more master rows, their distinct versions and courts.
+
+    Whole rows are compared only for the refs found repeated, so the heavy
+    comparison touches a small subset of master.
+    """
+    master = master.join(repeated_refs(master).select("ref"), "ref", "left_semi")
     whole = F.struct(*[F.col(c) for c in master.columns])
     return (master.groupBy("ref")
                   .agg(F.count(F.lit(1)).alias("n_rows"),
