@@ -55,3 +55,30 @@ def test_falling_amounts_pass_the_amount_audit(spark, drops, start):
         rows.append((f"a{i}", "Verbal", "Juzgado 1", amounts(*hist), []))
     verdicts = {r.verdict for r in amount_audit_of(master_df(spark, rows)).collect()}
     assert verdicts <= {"ok"}
+
+
+@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(
+    st.text(min_size=1, max_size=12),
+    st.lists(st.tuples(st.floats(allow_nan=False, allow_infinity=False, width=64),
+                       st.datetimes(min_value=__import__("datetime").datetime(1971, 1, 1),
+                                    max_value=__import__("datetime").datetime(2200, 1, 1))), max_size=3),
+    st.lists(st.tuples(st.text(max_size=12),
+                       st.datetimes(min_value=__import__("datetime").datetime(1971, 1, 1),
+                                    max_value=__import__("datetime").datetime(2200, 1, 1))), max_size=3)),
+    min_size=30, max_size=60))
+def test_publish_then_parse_returns_the_rows(spark, rows):
+    """Random text (any Unicode, quotes, escapes), amounts and microsecond times survive a round trip."""
+    from pyspark.sql import functions as F
+    from docketflow import schemas
+    from docketflow.functions import encode
+    from docketflow.functions import payload as P
+    data = [(ref, c, e, None) for ref, c, e in rows]
+    df = spark.createDataFrame(data, schemas.STAGING)
+    msgs = df.select("ref", "cuantia", "estado", encode.case_event_json().cast("binary").alias("payload"))
+    out = P.validate_messages(spark, msgs.withColumnRenamed("ref", "r0").withColumnRenamed("cuantia", "c0")
+                              .withColumnRenamed("estado", "e0"))
+    bad = out.where(F.col("reject_reason").isNotNull() | (F.col("ref") != F.col("r0"))
+                    | ~F.col("cuantia").eqNullSafe(F.col("c0")) | ~F.col("estado").eqNullSafe(F.col("e0")))
+    problems = bad.collect()
+    assert not problems, problems[:3]
