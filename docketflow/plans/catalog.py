@@ -34,6 +34,7 @@ def all_queries() -> dict:
         "court_monthly_intake": workflow_reports.court_monthly_intake,
         "court_monthly_closures": workflow_reports.court_monthly_closures,
         "court_clearance_rate": workflow_reports.court_clearance_rate,
+        "court_backlog_by_month_end": workflow_reports.court_backlog_by_month_end,
         "daily_backlog": workflow_reports.daily_backlog,
         "stalled_cases": workflow_reports.stalled_cases,
         "open_case_ages": workflow_reports.open_case_ages,

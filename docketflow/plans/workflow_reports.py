@@ -234,6 +234,30 @@ def state_counts_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
                           F.col("n").cast("long").alias("n_cases")))
 
 
+def court_backlog_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Open cases per court at the end of every calendar month.
+
+    A case is open at a month end when it opened (first timestamped state)
+    before the next month began and had not closed (first final state) by
+    then. Each case adds +1 at its opening month and -1 at its closing
+    month; a running sum per court over the months gives the backlog. Months
+    run over all state timestamps; only months with open cases appear.
+    """
+    m = _lifecycle(spark, folder).where(F.col("opened_at").isNotNull())
+    b = m.agg(F.min(_month_index(TU.utc_date("opened_at"))).alias("lo"),
+              F.max(_month_index(TU.utc_date(W.last_change_time()))).alias("hi")).first()
+    if b["lo"] is None:
+        return spark.createDataFrame([], "juzgado string, month date, n_open bigint")
+    spans = m.select("juzgado", _month_index(TU.utc_date("opened_at")).alias("m1"),
+                     F.coalesce(_month_index(TU.utc_date("closed_at")) - 1, F.lit(b["hi"])).alias("m2"),
+                     F.lit(None).cast("string").alias("v"))
+    spans = spans.where(F.col("m2") >= F.col("m1"))
+    levels = _levels_by_month(spans, ["juzgado"], F.lit(1), b["hi"])
+    return (levels.where(F.col("n") > 0)
+                  .select("juzgado", _month_of_index(F.col("m")).alias("month"),
+                          F.col("n").cast("long").alias("n_open")))
+
+
 def claim_exposure_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
     """Total claimed amount outstanding per procedure at the end of every calendar month.
 
