@@ -88,12 +88,13 @@ def amount_text(c: Column) -> Column:
 def conflicting_entries_of(master: DataFrame, staging: DataFrame) -> DataFrame:
     """Instants at which a case's pooled history holds two or more different values.
 
-    A null value counts as a value in ``n_values``; ``values_text`` lists the
-    non-null values as text, sorted.
-
-    Entries of master and staging (orphans included) are pooled per ref and
-    de-duplicated with a distinct on the whole entry, so a hot ref spreads
-    over many tasks before the per-instant grouping.
+    Entries of master and staging (orphans included) are pooled and grouped
+    once by (ref, history, timestamp): ``collect_set`` removes repeated
+    values map-side, so the single shuffle carries each value about once
+    per task, and groups are as small as the values recorded at one instant
+    (a hot case spreads over its many timestamps). A null value counts as a
+    value in ``n_values``; ``values_text`` lists the non-null values as
+    text, sorted.
     """
     def long(df, col, value, kind):
         return df.select("ref", F.lit(kind).alias("history"), F.explode(col).alias("e")).select(
@@ -104,13 +105,15 @@ def conflicting_entries_of(master: DataFrame, staging: DataFrame) -> DataFrame:
     pooled = (long(master, "estado", "estado", "estado").unionByName(long(master, "cuantia", "importe", "cuantia"))
               .unionByName(long(staging, "estado", "estado", "estado"))
               .unionByName(long(staging, "cuantia", "importe", "cuantia"))
-              .where(F.col("timestamp").isNotNull())
-              .distinct())
-    text = F.when(F.col("history") == "estado", F.col("s")).otherwise(amount_text(F.col("d")))
+              .where(F.col("timestamp").isNotNull()))
+    is_null = F.when(F.col("history") == "estado", F.col("s").isNull()).otherwise(F.col("d").isNull())
     g = (pooled.groupBy("ref", "history", "timestamp")
-               .agg(F.count(F.lit(1)).alias("n_values"),
-                    F.sort_array(F.collect_list(text)).alias("values_text")))
-    return g.where(F.col("n_values") >= 2).select("ref", "history", "timestamp", "n_values", "values_text")
+               .agg(F.collect_set("s").alias("ss"), F.collect_set("d").alias("ds"),
+                    F.max(is_null.cast("int")).alias("has_null")))
+    n_values = (F.size("ss") + F.size("ds") + F.col("has_null")).cast("long")
+    texts = F.sort_array(F.concat(F.col("ss"), F.transform("ds", amount_text)))
+    return (g.select("ref", "history", "timestamp", n_values.alias("n_values"), texts.alias("values_text"))
+             .where(F.col("n_values") >= 2))
 
 
 def master_quality_report(spark: SparkSession, folder: str) -> DataFrame:
