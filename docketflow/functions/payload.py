@@ -42,15 +42,21 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
-def _vget(v: Column, path: str, typ: str = "variant") -> Column:
+def variant_field(v: Column, path: str, typ: str = "variant") -> Column:
+    """The value at ``path`` of a variant as ``typ``; null when absent or not convertible."""
     return F.try_variant_get(v, path, typ)
 
 
-def _present(v: Column, path: str) -> Column:
-    x = _vget(v, path)
+def is_present(v: Column, path: str) -> Column:
+    """True when ``path`` exists and is not JSON null."""
+    x = variant_field(v, path)
     return x.isNotNull() & ~F.is_variant_null(x)
 
 
+_vget = variant_field
+_present = is_present
+
+
 def _is_object(v: Column) -> Column:
     """True for a JSON object: only an object converts to a struct (here one with no fields)."""
     return _vget(v, "$", "struct<>").isNotNull()

@@ -26,13 +26,8 @@ from docketflow.schemas import MASTER_COLUMNS
 _DUP_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def _vget(v, path, typ="variant"):
-    return F.try_variant_get(v, path, typ)
-
-
-def _present(v: Column, path: str) -> Column:
-    x = _vget(v, path)
-    return x.isNotNull() & ~F.is_variant_null(x)
+_vget = P.variant_field
+_present = P.is_present
 
 
 def _is_container(v: Column) -> Column:
