@@ -64,7 +64,7 @@ def profiles_for_join(rules: DataFrame) -> DataFrame:
     their size) is small; beyond that bound the planner chooses the join.
     """
     prof = flow_profiles(rules)
-    if rules.count() <= MAX_BROADCAST_RULES:
+    if rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES:
         prof = F.broadcast(prof)
     return prof
 
