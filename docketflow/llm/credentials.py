@@ -95,25 +95,26 @@ class SecretTagger:
     def all_steps(self) -> np.ndarray:
         return self.steps + np.array([[0, 0, _NEVER], [0, 0, 0], [0, 0, 0]])  # nothing is inside without a begin
 
-    def train(self, x: np.ndarray, tags: np.ndarray, rounds: int = 150, rate: float = 0.3, decay: float = 1e-4) -> None:
+    def train(self, x: np.ndarray, tags: np.ndarray, rounds: int = 60, rate: float = 0.3, decay: float = 1e-4) -> None:
         """Gradient ascent on the likelihood of windows: ``x`` (windows, tokens, features), ``tags`` (windows, tokens)."""
         n, size, _ = x.shape
         flat, squares = x.reshape(n * size, -1), [np.full_like(w, 1e-8) for w in [*self.weights, self.steps]]
         truth = np.eye(3)[tags]
         for _ in range(rounds):
-            e, steps = self.emissions(flat).reshape(n, size, 3), self.all_steps()
-            ahead, back = np.zeros_like(e), np.zeros_like(e)
-            ahead[:, 0] = e[:, 0] + [0, 0, _NEVER]
-            for t in range(1, size):
-                ahead[:, t] = e[:, t] + np.logaddexp.reduce(ahead[:, t - 1, :, None] + steps, axis=1)
+            e, steps = self.emissions(flat).reshape(n, size, 3), np.exp(self.all_steps())
+            e = np.exp(e - e.max(2, keepdims=True))
+            ahead, back, scale = np.empty_like(e), np.ones_like(e), np.empty((n, size, 1))
+            for t in range(size):  # forward and backward sums, scaled to 1 at every token
+                ahead[:, t] = e[:, t] * (ahead[:, t - 1] @ steps if t else [1, 1, 0])
+                scale[:, t] = ahead[:, t].sum(1, keepdims=True)
+                ahead[:, t] /= scale[:, t]
             for t in range(size - 2, -1, -1):
-                back[:, t] = np.logaddexp.reduce(steps + (e[:, t + 1] + back[:, t + 1])[:, None], axis=2)
-            whole = np.logaddexp.reduce(ahead[:, -1], axis=1)
-            wrong = truth - np.exp(ahead + back - whole[:, None, None])
-            pairs = np.exp(ahead[:, :-1, :, None] + steps + (e + back)[:, 1:, None] - whole[:, None, None, None])
+                back[:, t] = (e[:, t + 1] * back[:, t + 1] / scale[:, t + 1]) @ steps.T
+            wrong = truth - ahead * back
+            pairs = steps * np.einsum("nti,ntj->ij", ahead[:, :-1], (e * back / scale)[:, 1:])
             slopes = [np.stack([np.bincount(flat[:, k], wrong[..., tag].ravel(), len(w)) for tag in range(3)], 1)
                       for k, w in enumerate(self.weights)]
-            slopes.append(np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:]) - pairs.sum((0, 1)))
+            slopes.append(np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:]) - pairs)
             for w, g, s in zip([*self.weights, self.steps], slopes, squares):
                 g = g - decay * n * w
                 s += g * g
@@ -131,35 +132,40 @@ class SecretTagger:
         lead = e[:, 0] - np.maximum(e[:, 1], e[:, 2])
         begin_next = np.append(np.maximum(0, e[1:, 2] - e[1:, 1]), 0)[:len(e)]
         open_ = lead <= 3 * (allowed.max() - allowed.min()) + begin_next
-        begins, ends = [], []
-        cut = np.flatnonzero(np.diff(text)) + 1  # texts end stretches
+        edge = np.flatnonzero(np.diff(text)) + 1  # texts end stretches
         start, stop = runs(open_)
-        for a, b in zip(start.tolist(), stop.tolist()):
-            inner = cut[np.searchsorted(cut, a, "right"):np.searchsorted(cut, b)].tolist()
-            for low, high in zip([a, *inner], [*inner, b]):
-                entry = steps[0] if low and text[low - 1] == text[low] else np.array([0, 0, _NEVER])
-                leave = steps[:, 0] if high < len(text) and text[high] == text[low] else np.zeros(3)
-                tags = _viterbi(e[low:high].tolist(), steps.tolist(), entry.tolist(), leave.tolist())
-                for k, tag in enumerate(tags):
-                    if tag == 1:
-                        begins.append(low + k)
-                        ends.append(low + k)
-                    elif tag == 2:
-                        ends[-1] = low + k
-        return np.array(begins, np.int64), np.array(ends, np.int64)
-
-
-def _viterbi(e: list, steps: list, entry: list, leave: list) -> list[int]:
-    best, came = [entry[j] + e[0][j] for j in range(3)], []
-    for now in e[1:]:
-        into = [max(range(3), key=lambda i: best[i] + steps[i][j]) for j in range(3)]
-        came.append(into)
-        best = [best[into[j]] + steps[into[j]][j] + now[j] for j in range(3)]
-    tag = max(range(3), key=lambda j: best[j] + leave[j])
-    tags = [tag]
-    for into in reversed(came):
-        tags.append(tag := into[tag])
-    return tags[::-1]
+        inner = edge[(edge > 0) & open_[edge - 1] & open_[edge]]
+        start, stop = np.sort(np.concatenate([start, inner])), np.sort(np.concatenate([stop, inner]))
+        if not len(start):
+            return start, stop
+        follows = (start > 0) & (text[start - 1] == text[start])
+        entry = np.where(follows[:, None], steps[0], [0, 0, _NEVER])
+        goes_on = (stop < len(text)) & (text[np.minimum(stop, len(text) - 1)] == text[stop - 1])
+        tags = best_tags(e, steps, start, stop, entry, np.where(goes_on[:, None], steps[:, 0], 0.0))
+        begins = np.flatnonzero(tags == 1)
+        outside = np.append(np.flatnonzero(tags != 2), len(tags))  # where a secret can no longer go on
+        return begins, outside[np.searchsorted(outside, begins, "right")] - 1
+
+
+def best_tags(e: np.ndarray, steps: np.ndarray, start: np.ndarray, stop: np.ndarray, entry: np.ndarray, leave: np.ndarray) -> np.ndarray:
+    """The best tag of each token in the stretches ``start[i]:stop[i]``, decoded side by side; 0 elsewhere."""
+    order = np.argsort(start - stop, kind="stable")  # longest first, so those still running come first
+    start, size, entry, leave = start[order], (stop - start)[order], entry[order], leave[order]
+    came, tags = np.zeros((len(e), 3), np.int8), np.zeros(len(e), np.int8)
+    best = entry + e[start]
+    running = [int(np.searchsorted(-size, -t)) for t in range(int(size[0]) + 1)]  # stretches longer than t
+    for t in range(1, int(size[0])):
+        n = running[t]
+        into = best[:n, :, None] + steps
+        came[start[:n] + t] = into.argmax(1)
+        best[:n] = into.max(1) + e[start[:n] + t]
+    tag = (best + leave).argmax(1)
+    tags[start + size - 1] = tag
+    for t in range(int(size[0]) - 1, 0, -1):
+        n = running[t]
+        tag[:n] = came[start[:n] + t, tag[:n]]
+        tags[start[:n] + t - 1] = tag[:n]
+    return tags
 
 
 def _places(raw: bytes) -> np.ndarray:

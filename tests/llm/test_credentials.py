@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from docketflow.llm.credentials import KINDS, SecretTagger, _viterbi, find_secrets, learn_tagger, tag_texts
+from docketflow.llm.credentials import KINDS, SecretTagger, find_secrets, learn_tagger, tag_texts
 from tests.llm.helpers import documents, odd_texts, prose
 
 RULES = {
@@ -43,6 +43,14 @@ def test_tagger_finds_secrets_the_patterns_miss():
     assert not any(tag_texts(clean, tagger))
 
 
+def viterbi(e, steps):
+    """The best path over the tags 0, 1 and 2, which cannot start with 2."""
+    best = {0: (e[0][0], [0]), 1: (e[0][1], [1]), 2: (-1e4 + e[0][2], [2])}
+    for now in e[1:]:
+        best = {j: max((best[i][0] + steps[i][j] + now[j], best[i][1] + [j]) for i in best) for j in best}
+    return max(best.values())[1]
+
+
 def test_decoding_by_stretches_is_exact():
     rng = np.random.default_rng(9)
     tagger = SecretTagger()
@@ -56,7 +64,7 @@ def test_decoding_by_stretches_is_exact():
     for i in range(40):
         own = np.flatnonzero(text == i)
         if len(own):
-            tags = _viterbi(tagger.emissions(x[own]).tolist(), tagger.all_steps().tolist(), [0, 0, -1e4], [0, 0, 0])
+            tags = viterbi(tagger.emissions(x[own]), tagger.all_steps())
             for k, tag in enumerate(tags):
                 if tag == 1:
                     want.append((own[k], own[k]))
