@@ -18,7 +18,7 @@ from docketflow.llm.common import portions
 from docketflow.llm.words import hashes, join_texts, runs
 
 KINDS = ("assign", "access", "hex", "tagged")
-SAMPLE = 4_000
+SAMPLE = 2_000
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
