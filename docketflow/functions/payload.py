@@ -22,24 +22,38 @@ skipped. Parsing uses Spark's variant type, so JSON types survive (``0`` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REASONS = ["bad_encoding", "malformed_json", "not_object", "missing_ref", "bad_ref",
            "bad_entry", "bad_amount", "bad_timestamp"]
 
-# ISO-8601 date and time: date, 'T' or space, hh:mm:ss, optional fraction,
+# ISO-8601 date and time in full: date, 'T' or space, hh:mm:ss, optional fraction,
 # optional zone ('Z' or +hh:mm). Text without a zone is read as UTC.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ISO_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_DATETIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+ISO_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+# Its shorter forms: the basic format, no seconds, a zone without colon or minutes.
+ISO_SHORT = [(r"\A([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})", "$1-$2-$3T$4:$5"),
+             (r"\A(.{16})([0-9]{2})", "$1:$2"), (r"\A(.{16})(?!:)", "$1:00"),
+             (r"(:[0-9.]+[+-][0-9]{2})([0-9]{2})\z", "$1:$2"), (r"(:[0-9.]+[+-][0-9]{2})\z", "$1:00")]
+# A number, a text that reads as one (as JSON text or with spaces around), or a boolean.
+AMOUNT = r"(?i)\A\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?(nan|inf|infinity)|true|false)\s*\z"
 
 _DUP_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def iso_timestamp(text: Column) -> Column:
     """ISO-8601 text to a timestamp (offset applied, zone-less read as UTC); null if not ISO."""
-    zoned = F.when(text.rlike(ISO_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+    def typed(full: Column) -> Column:
+        zoned = F.when(full.rlike(ISO_ZONE), full).otherwise(F.concat(full, F.lit("Z")))
+        return F.when(full.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+
+    full = text
+    for short, long in ISO_SHORT:
+        full = F.regexp_replace(full, short, long)
+    return F.when(text.rlike(ISO_DATETIME), typed(text)).otherwise(typed(full))
 
 
 def variant_field(v: Column, path: str, typ: str = "variant") -> Column:
@@ -47,6 +61,11 @@ def variant_field(v: Column, path: str, typ: str = "variant") -> Column:
     return F.try_variant_get(v, path, typ)
 
 
+def amount(v: Column, path: str) -> Column:
+    """The number at ``path`` as a double: a JSON number, numeric text or boolean; else null."""
+    return F.when(variant_field(v, path, "string").rlike(AMOUNT), variant_field(v, path, "double"))
+
+
 def is_present(v: Column, path: str) -> Column:
     """True when ``path`` exists and is not JSON null."""
     x = variant_field(v, path)
@@ -66,14 +85,12 @@ def parse_json_strict(text: Column) -> Column:
     """The one JSON value of ``text`` as a variant, or null unless it is exactly one value.
 
     ``try_parse_json`` stops after the first value and ignores what follows,
-    so the text is parsed in two wrappings, ``[text,0]`` and ``{"k":text}``:
-    trailing text breaks at least one of them.
+    so the text is parsed as the first item of an array that a random marker
+    ends: only if the marker is the second item was the text one whole value.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    exact = (in_object.isNotNull() & (_vget(in_array, "$[1]", "string") == F.lit("0"))
-             & _vget(in_array, "$[2]").isNull())
-    return F.when(exact, _vget(in_object, "$.k"))
+    marker = uuid.uuid4().hex
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]')))
+    return F.when((_vget(items, "$[1]", "string") == marker) & _vget(items, "$[2]").isNull(), _vget(items, "$[0]"))
 
 
 def _falsy(ref: Column) -> Column:
@@ -110,7 +127,7 @@ def extract_fields(parsed: DataFrame) -> DataFrame:
         return F.transform(arr, lambda x: F.struct(
             _is_object(x).alias("obj"),
             _both(x, value).alias("both"),
-            _vget(x, f"$.{value}", typ).alias("val"),
+            (amount(x, f"$.{value}") if typ == "double" else _vget(x, f"$.{value}", typ)).alias("val"),
             conform_timestamp(x).alias("ts")))
 
     return (parsed.withColumn("__ref", _vget(v, "$.Ref"))
@@ -167,8 +184,21 @@ def normalize_states() -> Column:
                        lambda y: F.struct(y["val"].alias("estado"), y["ts"].alias("timestamp")))
 
 
+def ref_text() -> Column:
+    """``Ref`` as text; a number with fraction or exponent keeps the digits of the message.
+
+    Parsing turns 1.50 into 1.5 and 1e3 into 1000.0, so such a number is looked up in the payload.
+    """
+    ref = F.col("__ref")
+    kind = F.schema_of_variant(ref)
+    written = F.regexp_extract_all("__text", F.lit(r'"Ref"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(written, lambda x: x.try_cast("double") == _vget(ref, "$", "double"))
+    text = _vget(F.col("__v"), "$.Ref", "string")
+    return F.when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+
+
 def _clean_fields() -> list[Column]:
-    return [_vget(F.col("__v"), "$.Ref", "string").alias("ref"),
+    return [ref_text().alias("ref"),
             normalize_amounts().alias("cuantia"), normalize_states().alias("estado")]
 
 

@@ -49,14 +49,14 @@ def _typed_list(v: Column, key: str, value: str, vtype: str) -> tuple[Column, Co
         bad = ~F.schema_of_variant(x).startswith("OBJECT")
         bad = bad | _bad_time(x, "$.timestamp")
         if vtype == "double":
-            bad = bad | (_present(x, f"$.{value}") & _vget(x, f"$.{value}", "double").isNull())
+            bad = bad | (_present(x, f"$.{value}") & P.amount(x, f"$.{value}").isNull())
         else:
             bad = bad | (_present(x, f"$.{value}") & _is_container(_vget(x, f"$.{value}")))
         return bad
 
     bad = not_list | F.coalesce(F.exists(items, bad_item), F.lit(False))
     typed = F.transform(items, lambda x: F.struct(
-        _vget(x, f"$.{value}", vtype).alias(value),
+        (P.amount(x, f"$.{value}") if vtype == "double" else _vget(x, f"$.{value}", vtype)).alias(value),
         P.iso_timestamp(_vget(x, "$.timestamp", "string")).alias("timestamp")))
     return typed, bad
 
@@ -97,7 +97,9 @@ def line_statuses(spark: SparkSession, lines: DataFrame, master: DataFrame) -> D
     readable = typed.where(F.col("status").isNull() | (F.col("status") == "bad_value"))
     repeated = (readable.groupBy("ref").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                         .select("ref"))
-    taken = repeated.unionByName(master.select("ref")).distinct().withColumn("__dup", F.lit(True))
+    # Few lines meet a large master: only the refs they name are taken from it.
+    known = master.select("ref").join(readable.select("ref").distinct(), "ref", "left_semi")
+    taken = repeated.unionByName(known).distinct().withColumn("__dup", F.lit(True))
     out = typed.join(taken, "ref", "left")
     final = F.coalesce(F.col("status"), F.when(F.col("__dup"), F.lit("duplicate_ref")), F.lit("loaded"))
     return out.select("line_no", "ref", final.alias("status"), *[c for c in MASTER_COLUMNS if c != "ref"])

@@ -49,9 +49,8 @@ def backfill_staging_from_archive(spark: SparkSession, folder: str, start=None,
     """Re-run the ingest in batch over messages published in ``[start, end)``.
 
     Accepted rows are appended to the staging table and rejects to the
-    quarantine through the same batch-keyed writer the stream uses, so a
-    re-run of the same range replaces its own batch instead of duplicating
-    it. Given tables must exist (they are never created here). Defaults: the
+    quarantine through the same batch-keyed writer the stream uses. A re-run
+    of the same range, say after a parser fix, replaces what the last one wrote. Given tables must exist (they are never created here). Defaults: the
     whole publish period, and, for a dry run, new tables under the
     checkpoint root. Returns the rows this backfill staged.
     """
@@ -69,20 +68,15 @@ def backfill_staging_from_archive(spark: SparkSession, folder: str, start=None,
     # recomputed from the archive.
     validated = I.validate_range(spark, bus, start, end).persist()
     try:
-        batch_id = f"backfill-{_stamp(start)}-{_stamp(end)}"
-        staging.append(I.to_staging_rows(validated, F.col("publish_time")), batch_id)
-        quarantine.append(I.to_quarantine_rows(validated), batch_id)
+        micros = spark.range(1).select(*[F.unix_micros(F.lit(t).cast("timestamp")) for t in (start, end)]).first()
+        batch_id = f"backfill-{micros[0]}-{micros[1]}"
+        staging.replace(I.to_staging_rows(validated, F.col("publish_time")), batch_id)
+        quarantine.replace(I.to_quarantine_rows(validated), batch_id)
     finally:
         validated.unpersist()
     return spark.read.schema(schemas.STAGING).parquet(staging.batch_path(batch_id))
 
 
-def _stamp(t) -> str:
-    if isinstance(t, dt.datetime):
-        return t.strftime("%Y%m%dT%H%M%S%f")
-    return "".join(ch for ch in str(t) if ch.isalnum())
-
-
 def publish_case_events(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Encode every staged update as a UTF-8 JSON message, one per line, and read them back."""
     st = common.staging(spark, folder)

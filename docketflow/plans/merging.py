@@ -21,8 +21,7 @@ from docketflow.sources.store import VersionedTable
 def publish_master(spark: SparkSession, new_master: DataFrame, store_root: str) -> DataFrame:
     """Write ``new_master`` as the next version of the store and read it back."""
     store = VersionedTable(spark, store_root)
-    path = store.publish(M.conform_master(new_master))
-    return spark.read.schema(schemas.MASTER).parquet(path)
+    return store.read_version(store.publish(M.conform_master(new_master)), schemas.MASTER)
 
 
 def merge_staging_into_master(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:

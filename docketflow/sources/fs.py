@@ -6,6 +6,8 @@ They work for any URI scheme the cluster's Hadoop configuration knows
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -52,14 +54,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def create_marker(spark: SparkSession, path: str, text: str) -> bool:
     """Atomically create ``path`` holding ``text``; False if it already existed.
 
-    Creating a file that must not exist is the commit point of the table
-    stores: of two attempts racing to commit, exactly one succeeds.
+    The text is written to a hidden file first and then renamed without
+    overwriting, so a marker is complete when it appears, and of two attempts
+    racing to commit exactly one succeeds.
     """
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         return False
+    parent = hpath.getParent()
+    fs.mkdirs(parent)
+    draft = f"{parent}/.{hpath.getName()}-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     try:
-        write_text(spark, path, text)
+        files.rename(hadoop.Path(draft), hpath, options)
         return True
     except Exception:
         if fs.exists(hpath):

@@ -9,7 +9,8 @@ never named by a marker.
 
 * ``VersionedTable``: each new state of a table (such as master after a
   merge) is a numbered version. Readers take the newest committed version.
-  A retried write of a version that is already committed is skipped.
+  Writers that derive a version from the latest do so through ``update``,
+  which starts over if another writer commits in between.
 * ``BatchTable``: an append-only table (staging, quarantine) made of one
   committed folder per write batch, keyed by a caller-chosen id, so a
   replayed micro-batch or a re-run backfill adds nothing twice. Its commit
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,39 +48,58 @@ class VersionedTable:
                 out.append(int(name[2:-len(_COMMITTED)]))
         return sorted(out)
 
-    def path(self, version: int) -> str:
-        """Folder holding committed ``version``."""
-        return f"{self.root}/{fs.read_text(self.spark, self._marker(version)).strip()}"
+    def folders(self, version: int) -> list[str]:
+        """Names of the folders that together hold committed ``version``."""
+        return fs.read_text(self.spark, self._marker(version)).split()
 
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def latest_before(self, version: int) -> int | None:
-        older = [v for v in self.versions() if v < version]
-        return older[-1] if older else None
+    def _write(self, df: DataFrame) -> str:
+        attempt = f"data-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
+        return attempt
 
-    def latest_path(self) -> str | None:
-        v = self.latest_version()
-        return None if v is None else self.path(v)
+    def publish(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as the complete content of a new version; returns its number.
 
-    def publish(self, df: DataFrame, version: int | None = None) -> str:
-        """Write ``df`` as a complete new version and return the committed folder."""
-        if version is None:
+        A given ``version`` that is already committed is left as it is. Without
+        one, the next free number is taken, whoever else is publishing.
+        """
+        if version is not None:
+            if not fs.exists(self.spark, self._marker(version)):
+                fs.create_marker(self.spark, self._marker(version), self._write(df))
+            return version
+        attempt = self._write(df)
+        while True:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        if fs.exists(self.spark, self._marker(version)):
-            return self.path(version)
-        attempt = f"v={version:012d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
-        fs.create_marker(self.spark, self._marker(version), attempt)
-        return self.path(version)
+            if fs.create_marker(self.spark, self._marker(version), attempt):
+                return version
+
+    def update(self, build: Callable[[DataFrame], DataFrame], schema=None, append: bool = False) -> tuple[int, int]:
+        """Derive the next version from the latest: ``build`` gets its rows and returns the new ones.
+
+        With ``append`` the new rows join the latest version's, whose files are
+        kept. If another writer commits first, the work is done again on what
+        it committed, so no update is lost. Returns the version built on and
+        the new one.
+        """
+        while True:
+            base = self.latest_version()
+            if base is None:
+                raise FileNotFoundError(f"no committed version under {self.root}")
+            attempt = self._write(build(self.read_version(base, schema)))
+            kept = self.folders(base) if append else []
+            if fs.create_marker(self.spark, self._marker(base + 1), "\n".join([*kept, attempt])):
+                return base, base + 1
 
     def read_version(self, version: int, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(version))
+        return reader.parquet(*[f"{self.root}/{name}" for name in self.folders(version)])
 
     def read(self, schema=None) -> DataFrame:
         v = self.latest_version()
@@ -97,7 +118,7 @@ class BatchTable:
         """Create an empty table with a fixed schema (an administrative step)."""
         table = BatchTable(spark, root)
         if not table.exists():
-            fs.mkdirs(spark, table.root)
+            fs.mkdirs(spark, table.log_path)
             fs.create_marker(spark, f"{table.root}/{_TABLE_MARKER}", schema.json())
         return table
 
@@ -116,13 +137,21 @@ class BatchTable:
     def _marker(self, batch_id: str) -> str:
         return f"{self.log_path}/batch-{batch_id}"
 
+    def _markers(self) -> dict[str, str]:
+        """The newest commit marker of each batch id; a replaced batch has one for each revision."""
+        names = [n for n in fs.list_names(self.spark, self.log_path) if n.startswith("batch-")]
+        return {n.partition("~")[0]: n for n in sorted(names)}
+
+    def _folder(self, marker: str) -> str:
+        return f"{self.root}/{fs.read_text(self.spark, f'{self.log_path}/{marker}').strip()}"
+
     def batch_path(self, batch_id: str) -> str:
         """Folder holding committed batch ``batch_id``."""
-        return f"{self.root}/{fs.read_text(self.spark, self._marker(batch_id)).strip()}"
+        return self._folder(self._markers()[f"batch-{batch_id}"])
 
     def committed_batches(self) -> list[str]:
-        return [f"{self.root}/{fs.read_text(self.spark, f'{self.log_path}/{n}').strip()}"
-                for n in fs.list_names(self.spark, self.log_path) if n.startswith("batch-")]
+        """Folders of all committed batches, each once."""
+        return list(dict.fromkeys(map(self._folder, self._markers().values())))
 
     def read_folders(self, folders: list[str]) -> DataFrame:
         """Rows of the given committed batch folders (names relative to ``root``)."""
@@ -137,21 +166,40 @@ class BatchTable:
             raise FileNotFoundError(f"{self.root} is not an existing table; create it first")
         if fs.exists(self.spark, self._marker(batch_id)):
             return False
-        schema = self.schema()
+        return fs.create_marker(self.spark, self._marker(batch_id), self._write(df, batch_id))
+
+    def replace(self, df: DataFrame, batch_id: str) -> None:
+        """Commit ``df`` as batch ``batch_id``, in place of what that batch held so far.
+
+        The earlier rows stay on disk, but readers no longer see them.
+        """
+        if self.append(df, batch_id):
+            return
+        attempt = self._write(df, batch_id)
+        while True:
+            revision = int(self._markers()[f"batch-{batch_id}"].partition("~")[2] or 0) + 1
+            if fs.create_marker(self.spark, f"{self._marker(batch_id)}~{revision:06d}", attempt):
+                return
+
+    def _write(self, df: DataFrame, batch_id: str) -> str:
         attempt = f"data/batch-{batch_id}-{uuid.uuid4().hex}"
-        df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
-        return fs.create_marker(self.spark, self._marker(batch_id), attempt)
+        df.select(*[f.name for f in self.schema().fields]).write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
+        return attempt
 
     def compact_into(self, new_root: str, files: int | None = None) -> "BatchTable":
         """Copy every committed row into a new table as one batch of fewer, larger files.
 
         Frequent micro-batches leave many small folders and commit markers;
-        readers switch to the compacted table once this returns. The source
+        readers and writers switch to the compacted table once this returns. It
+        knows the ids of all batches, so replaying one adds nothing. The source
         table is left as it is.
         """
         target = BatchTable.create(self.spark, new_root, self.schema())
-        rows = self.read()
+        markers, rows = self._markers(), self.read()
         target.append(rows.repartition(files) if files else rows, "compacted")
+        folder = fs.read_text(self.spark, target._marker("compacted"))
+        for marker in markers:
+            fs.create_marker(self.spark, f"{target.log_path}/{marker}", folder)
         return target
 
     def read(self) -> DataFrame:

@@ -82,7 +82,8 @@ def read_event_stream(spark: SparkSession, source_format: str = "parquet",
     df = reader.load(path) if path else reader.load()
     if source_format == "kafka":
         return df.select(
-            F.col("offset").alias("message_id"),
+            # Offsets repeat across partitions; the high bits tell them apart.
+            F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset")).alias("message_id"),
             F.col("timestamp").alias("publish_time"),
             F.lit(1).alias("delivery_attempt"),
             F.col("value").alias("payload"))

@@ -58,12 +58,12 @@ def trigger_summary(master: DataFrame, staged: DataFrame, held: DataFrame, trigg
 class MergeBatch:
     """``foreachBatch`` body: fold new staged rows (and held orphans) into master.
 
-    Master and the held orphans are both versioned by micro-batch id (version
-    ``epoch_id + 1``; version 0 is the master the stream starts from). Staged
-    rows whose ref is not in master yet are kept in the orphan table and
-    offered again on every later trigger, so they land once their case is
-    loaded. A replayed batch id is skipped; by set union, merging the same
-    rows twice would change nothing anyway.
+    Master may have other writers (loads, repairs, a second merge): each merge
+    builds on the latest version and starts over if another one is committed
+    first. Staged rows whose ref is not in master yet are kept in the orphan
+    table and offered again on every later trigger. Master is published before
+    the orphans it took in are let go, so after a crash the replayed batch
+    merges the same rows again, which by set union changes nothing.
     """
 
     def __init__(self, master_root: str, orphan_root: str, log_root: str | None = None):
@@ -74,30 +74,40 @@ class MergeBatch:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self.merge(batch.sparkSession, batch, epoch_id)
 
-    def merge(self, spark: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        """Fold the staged rows ``batch`` into master as version ``epoch_id + 1``."""
+    def merge(self, spark: SparkSession, batch: DataFrame | None, epoch_id: int | None = None) -> None:
+        """Fold the staged rows ``batch``, if any, and all held orphans into master."""
         masters = VersionedTable(spark, self.master_root)
         orphans = VersionedTable(spark, self.orphan_root)
-        version = epoch_id + 1
-        if version in masters.versions() and version in orphans.versions():
+        held = orphans.read(schemas.STAGING) if orphans.latest_version() is not None else None
+        parts = [x for x in (batch, held) if x is not None]
+        if not parts:
             return
-        master = masters.read_version(masters.latest_before(version), schemas.MASTER)
-        staged = batch.select(*schemas.STAGING_COLUMNS)
-        held = orphans.latest_before(version)
-        if held is not None:
-            staged = staged.unionByName(orphans.read_version(held, schemas.STAGING))
+        staged = parts[0].select(*schemas.STAGING_COLUMNS)
+        for x in parts[1:]:
+            staged = staged.unionByName(x)
         staged = staged.persist()
         try:
-            orphans.publish(M.unmatched_staged(staged, master), version=version)
-            masters.publish(M.conform_master(M.merge_cases(master, staged)), version=version)
-            if self.log_root is not None:
+            if self.log_root is not None and epoch_id is not None:
+                # Logged before the merge shows: a replayed trigger finds its row already there.
+                master = masters.read(schemas.MASTER)
                 log = BatchTable.create(spark, self.log_root, MERGE_LOG)
-                log.append(trigger_summary(master, staged, orphans.read_version(version, schemas.STAGING),
-                                           epoch_id), f"trigger-{epoch_id:012d}")
+                log.append(trigger_summary(master, staged, M.unmatched_staged(staged, master), epoch_id),
+                           f"trigger-{epoch_id:012d}")
+            base, _ = masters.update(lambda master: M.conform_master(M.merge_cases(master, staged)), schemas.MASTER)
+            orphans.publish(M.unmatched_staged(staged, masters.read_version(base, schemas.MASTER)))
         finally:
             staged.unpersist()
 
 
+def merge_held(spark: SparkSession, master_root: str, orphan_root: str) -> None:
+    """Merge the held orphans now, without waiting for new staged rows: run it after loading cases.
+
+    The stream's trigger does the same, but only runs when rows arrive. Do not
+    run both at the same moment, as either replaces the orphan table.
+    """
+    MergeBatch(master_root, orphan_root).merge(spark, None)
+
+
 def scheduled_merge(spark: SparkSession, staged_stream: DataFrame, master_root: str, orphan_root: str,
                     checkpoint: str, interval: str = MERGE_INTERVAL, available_now: bool = False,
                     query_name: str = "scheduled_merge", log_root: str | None = None) -> StreamingQuery:

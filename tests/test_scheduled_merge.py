@@ -40,7 +40,7 @@ def test_orphans_land_after_their_case_is_loaded(spark):
     run_once()
     assert masters.read(schemas.MASTER).where(F.col("ref") == held_ref).count() == 0
     # The case is loaded into the current master; its held updates land on the next trigger.
-    master.where(F.col("ref") == held_ref).write.mode("append").parquet(masters.latest_path())
+    masters.update(lambda _: master.where(F.col("ref") == held_ref), schemas.MASTER, append=True)
     staging.where(F.pmod(F.xxhash64("ref", "ingestion_timestamp"), F.lit(2)) == 1).write.parquet(f"{landing}/c")
     run_once()
     assert _canon(masters.read(schemas.MASTER)) == _canon(M.merge_cases(master, staging))
