@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from docketflow.functions import history as H
 from docketflow.functions import timeutil as TU
 from docketflow.operators import workflow as W
+from docketflow.session import written_once
 
 Z_LIMIT = 3.5
 QUANTILE_ACCURACY = 10_000
@@ -36,11 +37,12 @@ def step_outliers(master: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
     s = s.select("ref", "procedimiento", F.col("s.pos").alias("pos"), F.col("s.v").alias("estado"),
                  TU.days_between(F.col("s.next_ts"), F.col("s.ts")).alias("days"))
     keys = ["procedimiento", "estado"]
-    med = s.groupBy(*keys).agg(F.percentile_approx("days", 0.5, QUANTILE_ACCURACY).alias("med"))
+    # A row for each procedure and state: written, so that its size is known and the steps stay where they are.
+    med = written_once(s.groupBy(*keys).agg(F.percentile_approx("days", 0.5, QUANTILE_ACCURACY).alias("med")), "step-medians")
     cond = s["procedimiento"].eqNullSafe(med["procedimiento"]) & s["estado"].eqNullSafe(med["estado"])
     s = s.join(med, cond).select(s["*"], med["med"])
-    mad = s.groupBy(*keys).agg(F.percentile_approx(F.abs(F.col("days") - F.col("med")), 0.5,
-                                                   QUANTILE_ACCURACY).alias("mad"))
+    mad = written_once(s.groupBy(*keys).agg(F.percentile_approx(F.abs(F.col("days") - F.col("med")), 0.5,
+                                                                QUANTILE_ACCURACY).alias("mad")), "step-deviations")
     cond = s["procedimiento"].eqNullSafe(mad["procedimiento"]) & s["estado"].eqNullSafe(mad["estado"])
     s = s.join(mad, cond).select(s["*"], mad["mad"])
     # A zero deviation (all durations equal) gives no score rather than an error.

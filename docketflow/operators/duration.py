@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from docketflow.functions import timeutil as TU
 from docketflow.operators import workflow as W
+from docketflow.session import written_once
 
 QUANTILE_ACCURACY = 10_000
 
@@ -52,7 +53,8 @@ def fit(points: DataFrame, keys: list[str] | None = None) -> tuple[DataFrame, Da
     med = F.percentile_approx("remaining_days", 0.5, QUANTILE_ACCURACY)
     by_state = points.groupBy(*keys, "flow", "state").agg(med.alias("rem_state"))
     by_flow = points.groupBy(*keys, "flow").agg(med.alias("rem_flow"))
-    return by_state, by_flow
+    # A few rows each: with their sizes known, cases are not shuffled on flow and state to meet them.
+    return written_once(by_state, "duration-model"), written_once(by_flow, "duration-model")
 
 
 def predict_at(cases: DataFrame, cut_ts: Column, cut_state: Column, by_state: DataFrame,
@@ -91,8 +93,8 @@ def cross_validate(master: DataFrame, rules: DataFrame, folds: int = 5, cut_afte
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
     train = t.withColumn("test_fold", F.explode(others))
     by_state, by_flow = fit(training_points(train, ["test_fold"]), ["test_fold"])
-    base = train.groupBy(F.col("test_fold").alias("b_fold"), F.col("procedimiento").alias("b_proc")).agg(
-        F.percentile_approx("label", 0.5, QUANTILE_ACCURACY).alias("base"))
+    base = written_once(train.groupBy(F.col("test_fold").alias("b_fold"), F.col("procedimiento").alias("b_proc")).agg(
+        F.percentile_approx("label", 0.5, QUANTILE_ACCURACY).alias("base")), "duration-baseline")
     test = t.withColumn("test_fold", F.col("fold"))
     cut = F.element_at(F.col("steps"), cut_after)
     p = predict_at(test, cut["ts"], cut["v"], by_state, by_flow, ["test_fold"])

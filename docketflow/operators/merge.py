@@ -145,3 +145,33 @@ def unmatched_staged(staging: DataFrame, master: DataFrame) -> DataFrame:
 
 def conform_master(df: DataFrame) -> DataFrame:
     return df.select(*MASTER_COLUMNS)
+
+
+def change_feed(master: DataFrame, staging: DataFrame) -> DataFrame:
+    """Every history entry the merge adds to a master row, with its position in the merged history."""
+    out = _merged(master.join(collect_staged(staging), on="ref", how="inner"))
+
+    def added(history: str, merged: str, value: str):
+        after = F.col(merged)
+        new = F.array_except(after, F.coalesce(history, F.array().cast(out.schema[merged].dataType)))
+        return F.transform(new, lambda x: F.struct(
+            F.lit(history).alias("history"),
+            (x[value] if value == "estado" else F.lit(None).cast("string")).alias("estado"),
+            (x[value] if value == "importe" else F.lit(None).cast("double")).alias("importe"),
+            x["timestamp"].alias("timestamp"), F.array_position(after, x).cast("int").alias("pos"),
+            (F.array_position(after, x) == F.size(after)).alias("is_current")))
+
+    entries = F.concat(added("estado", "__m_estado", "estado"), added("cuantia", "__m_cuantia", "importe"))
+    return out.select("ref", F.explode(entries).alias("e")).select("ref", "e.*")
+
+
+def consolidate(master: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Master with one row for each of the ``repeated`` refs: all history entries, the greatest non-null attributes."""
+    rows = master.join(repeated.select("ref"), "ref", "left_semi")
+    whole = lambda h, v: F.array_distinct(F.flatten(F.collect_list(H.keyed(h, v))))
+    joined = rows.groupBy("ref").agg(F.max("procedimiento").alias("procedimiento"), F.max("juzgado").alias("juzgado"),
+                                     F.sort_array(whole("cuantia", "importe")).alias("c"), F.sort_array(whole("estado", "estado")).alias("e"),
+                                     F.max("fecha_creacion").alias("fecha_creacion"))
+    joined = joined.select("ref", "procedimiento", "juzgado", H.unkeyed("c", "importe").alias("cuantia"),
+                           H.unkeyed("e", "estado").alias("estado"), "fecha_creacion")
+    return conform_master(master.join(repeated.select("ref"), "ref", "left_anti")).unionByName(joined)

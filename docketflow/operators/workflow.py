@@ -14,10 +14,12 @@ inside the row with array functions, so no per-entry shuffle is needed.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.functions import history as H
+from docketflow.session import written_once
 
 VERBAL = "Verbal"
 ORDINARIO = "Ordinario"
@@ -41,9 +43,12 @@ def flow_profiles(rules: DataFrame) -> DataFrame:
     every flow. One grouping collects each flow's rules (exact copies
     collapse); the rest is computed inside the row.
     """
-    edges = (rules.groupBy("flow")
-                  .agg(F.array_sort(F.collect_set(F.struct(
-                      "from_state", "to_state", F.col("p").cast("double").alias("p")))).alias("edges")))
+    # Both flows get a profile, an empty one if the table has no rule of theirs.
+    both = rules.sparkSession.createDataFrame([(VERBAL,), (ORDINARIO,)], "flow string")
+    rules = rules.select("flow", "from_state", "to_state", "p").unionByName(both, allowMissingColumns=True)
+    edge = F.struct("from_state", "to_state", F.col("p").cast("double").alias("p"))
+    edges = rules.groupBy("flow").agg(
+        F.array_sort(F.collect_set(F.when(F.col("to_state").isNotNull(), edge))).alias("edges"))
     named = F.concat(F.transform("edges", lambda e: e["from_state"]), F.transform("edges", lambda e: e["to_state"]))
     states = F.array_sort(F.array_distinct(F.array_compact(named)))
     # Null-safe: the start edge's null from_state must not turn the test null.
@@ -170,16 +175,14 @@ def branch_rates(master: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rows = H.with_positions(master.select(flow_of().alias("flow"), "estado"), "estado", "steps")
     entries = rows.select("flow", F.explode_outer("steps").alias("s")).where(F.col("s").isNotNull())
-    pairs = (entries.where(F.col("s.pos") > 1)
-                    .groupBy("flow", F.col("s.prev").alias("from_state"), F.col("s.v").alias("to_state"))
-                    .agg(F.count(F.lit(1)).alias("n_pair")))
-    firsts = (entries.where(F.col("s.pos") == 1)
-                     .groupBy("flow", F.col("s.v").alias("to_state"))
-                     .agg(F.count(F.lit(1)).alias("n_first")))
-    per_state = (entries.groupBy("flow", F.col("s.v").alias("from_state"))
-                        .agg(F.count(F.lit(1)).alias("d_state")))
-    started = (entries.where(F.col("s.pos") == 1).groupBy("flow")
-                      .agg(F.count(F.lit(1)).alias("d_start")))
+    # One pass over master; what follows works on a row for each kind of transition.
+    kinds = written_once(entries.groupBy("flow", F.col("s.prev").alias("prev"), F.col("s.v").alias("v"),
+                                         (F.col("s.pos") == 1).alias("first")).agg(F.count(F.lit(1)).alias("n")), "branch-rates")
+    pairs = (kinds.where(~F.col("first")).groupBy("flow", F.col("prev").alias("from_state"), F.col("v").alias("to_state"))
+                  .agg(F.sum("n").alias("n_pair")))
+    firsts = kinds.where("first").groupBy("flow", F.col("v").alias("to_state")).agg(F.sum("n").alias("n_first"))
+    per_state = kinds.groupBy("flow", F.col("v").alias("from_state")).agg(F.sum("n").alias("d_state"))
+    started = kinds.where("first").groupBy("flow").agg(F.sum("n").alias("d_start"))
     r = rules.select("flow", "from_state", "to_state", "p")
     out = (r.join(pairs, ["flow", "from_state", "to_state"], "left")
             .join(firsts, ["flow", "to_state"], "left")
@@ -192,28 +195,40 @@ def branch_rates(master: DataFrame, rules: DataFrame) -> DataFrame:
                       F.when(d > 0, n / d).alias("observed"), F.col("p").cast("double").alias("p"))
 
 
+def expected_steps(edges: list[tuple]) -> dict[str | None, float]:
+    """Expected further steps from each state of ``edges`` (from_state, to_state, p); None is the start.
+
+    ``E(x) = sum over rules leaving x of p * (1 + E(to_state))``; a state with
+    no leaving rule has E = 0 and missing probability mass ends the case. The
+    equations are solved together, so rules may contain cycles; from states
+    that may enter a cycle no case can leave, the number is infinite.
+    """
+    states = list(dict.fromkeys([None, *[x for a, b, _ in edges for x in (a, b)]]))
+    at = {x: i for i, x in enumerate(states)}
+    step = np.zeros((len(states), len(states)))
+    for a, b, p in edges:
+        step[at[a], at[b]] += p or 0.0
+    reach = (step > 0) | np.eye(len(states), dtype=bool)
+    for k in range(len(states)):
+        reach |= reach[:, [k]] & reach[[k]]
+    ends = (reach & (step.sum(1) < 1 - P_EPSILON)).any(1)
+    finite = ~(reach & ~ends).any(1)
+    out = np.full(len(states), np.inf)
+    own = step[np.ix_(finite, finite)]
+    out[finite] = np.linalg.solve(np.eye(len(own)) - own, own.sum(1))
+    return dict(zip(states, out.tolist()))
+
+
 def with_expected_steps(profiles: DataFrame) -> DataFrame:
     """Add to each flow profile ``expected`` (state -> E) and ``expected_start``.
 
-    ``E(x) = sum over rules leaving x of p * (1 + E(to_state))``; a state with
-    no leaving rule has E = 0 and missing probability mass ends the case.
-    Computed inside the profile row by value iteration: after k rounds E is
-    exact for every state whose longest onward path has at most k steps, so
-    ``size(edges) + 1`` rounds are exact for any workflow without cycles.
+    The rules of a flow are solved on the Spark driver; there may be
+    ``MAX_BROADCAST_RULES`` flows at most.
     """
-    def step(m):
-        return F.map_from_entries(F.transform(F.col("states"), lambda s: F.struct(
-            s.alias("key"),
-            F.aggregate(F.filter(F.col("edges"), lambda e: e["from_state"] == s), F.lit(0.0),
-                        lambda acc, e: acc + e["p"] * (1 + F.coalesce(F.element_at(m, e["to_state"]), F.lit(0.0))))
-            .alias("value"))))
-
-    empty = F.map_from_entries(F.transform(F.col("states"), lambda s: F.struct(
-        s.alias("key"), F.lit(0.0).alias("value"))))
-    rounds = F.sequence(F.lit(0), F.size("edges"))
-    expected = F.aggregate(rounds, empty, lambda m, _i: step(m))
-    out = profiles.withColumn("expected", expected)
-    start = F.aggregate(F.filter(F.col("edges"), lambda e: e["from_state"].isNull()), F.lit(0.0),
-                        lambda acc, e: acc + e["p"] * (1 + F.coalesce(F.element_at(F.col("expected"), e["to_state"]),
-                                                                      F.lit(0.0))))
-    return out.withColumn("expected_start", start)
+    rows = profiles.select("flow", "edges").limit(MAX_BROADCAST_RULES + 1).collect()
+    if len(rows) > MAX_BROADCAST_RULES:
+        raise ValueError(f"more than {MAX_BROADCAST_RULES} flows")
+    solved = [(r["flow"], expected_steps([tuple(e) for e in r["edges"]])) for r in rows]
+    solved = [(flow, {k: v for k, v in e.items() if k is not None}, e[None]) for flow, e in solved]
+    table = profiles.sparkSession.createDataFrame(solved, "flow string, expected map<string,double>, expected_start double")
+    return F.broadcast(profiles.join(F.broadcast(table), "flow"))

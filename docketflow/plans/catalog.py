@@ -7,7 +7,7 @@ as ``<name>.parquet``, and returns a DataFrame.
 from __future__ import annotations
 
 from docketflow.plans import (bus_reports, dashboard, loading, merging, prediction, quality, snapshot,
-                              staging_reports, streams, workflow_reports)
+                              staging_reports, streams, upkeep, workflow_reports)
 
 
 def all_queries() -> dict:
@@ -79,6 +79,13 @@ def all_queries() -> dict:
         "backfill_staging_from_archive": bus_reports.backfill_staging_from_archive,
         "publish_case_events": bus_reports.publish_case_events,
         "load_new_cases": loading.load_new_cases,
+        "load_cases_and_merge": loading.load_cases_and_merge,
+        # upkeep of master
+        "case_history_lookup": upkeep.case_history_lookup,
+        "consolidate_duplicate_cases": upkeep.consolidate_duplicate_cases,
+        "master_change_feed": upkeep.master_change_feed,
+        "reconcile_messages_with_staging": upkeep.reconcile_messages_with_staging,
+        "refresh_master_from_messages": upkeep.refresh_master_from_messages,
         # streaming
         "ingest_messages_to_staging": streams.ingest_messages_to_staging,
         "scheduled_merge_stream": streams.scheduled_merge_stream,

@@ -7,6 +7,8 @@ one partial row per group and task, not one row per case.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -177,11 +179,10 @@ def refresh_dashboard(spark: SparkSession, master: DataFrame, rules: DataFrame,
         path = f"{out_root}/{name}"
         tables[name].write.mode("errorifexists").parquet(path)
         written.append((name, path))
-    counts = [spark.read.parquet(p).select(F.lit(n).alias("table"), F.lit(p).alias("path")) for n, p in written]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.groupBy("table", "path").agg(F.count(F.lit(1)).alias("n_rows"))
+    # A global count has a row for an empty table too.
+    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(n).alias("table"), F.lit(p).alias("path"), "n_rows") for n, p in written]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:

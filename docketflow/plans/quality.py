@@ -10,8 +10,8 @@ from docketflow.operators import workflow as W
 from docketflow.plans import common
 
 # Shapes of a well-formed case id and court name, and the procedure names.
-REF_PATTERN = r"^[0-9a-f]{8}$"
-COURT_PATTERN = r"^Juzgado ([1-9]|[1-4][0-9]|50)$"
+REF_PATTERN = r"\A[0-9a-f]{8}\z"
+COURT_PATTERN = r"\AJuzgado ([1-9]|[1-4][0-9]|50)\z"
 PROCEDURES = ["Verbal", "Ordinario"]
 
 
@@ -81,8 +81,15 @@ def duplicate_refs_of(master: DataFrame) -> DataFrame:
 
 def amount_text(c: Column) -> Column:
     """An amount in plain decimal notation (``1500.0``, ``0.25``), never scientific."""
-    plain = F.regexp_replace(c.try_cast("decimal(38,10)").cast("string"), "0+$", "")
-    return F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    text = c.cast("string")
+    part = lambda k: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", k)
+    power = part(4).try_cast("int")
+    digits = F.concat(part(2), F.regexp_replace(part(3), "0+$", ""))
+    size = F.length(digits)
+    large = F.concat(F.substring(F.rpad(digits, F.greatest(size, power + 1), F.lit("0")), F.lit(1), power + 1), F.lit("."),
+                     F.when(size > power + 1, F.substring(digits, power + 2, size)).otherwise("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(part(1), F.when(power < 0, small).otherwise(large)))
 
 
 def conflicting_entries_of(master: DataFrame, staging: DataFrame) -> DataFrame:

@@ -113,4 +113,4 @@ def live_court_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Staged updates per court and ingestion day, joining the staging stream to master."""
     updates = MON.court_activity_updates(read_table_stream(spark, folder, "staged_updates"),
                                          common.master(spark, folder))
-    return _keyed(spark, updates, ["juzgado", "ingest_date"], "live_court_activity")
+    return MON.court_activity(_keyed(spark, updates, ["juzgado", "ingest_date", "ref"], "live_court_activity"))

@@ -10,6 +10,7 @@ from docketflow.functions import timeutil as TU
 from docketflow.operators import graph as G
 from docketflow.operators import workflow as W
 from docketflow.plans import common
+from docketflow.session import written_once
 
 
 def case_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +164,7 @@ def path_variants(spark: SparkSession, folder: str) -> DataFrame:
     paths = m.select("procedimiento", F.coalesce(
         F.transform(H.ordered("estado", "estado"), lambda x: x["v"]), F.array().cast("array<string>")).alias("path"))
     counted = paths.groupBy("procedimiento", "path").agg(F.count(F.lit(1)).alias("n_cases"))
-    totals = m.groupBy(F.col("procedimiento").alias("p")).agg(F.count(F.lit(1)).alias("total"))
+    totals = written_once(m.groupBy(F.col("procedimiento").alias("p")).agg(F.count(F.lit(1)).alias("total")), "path-totals")
     joined = counted.join(totals, counted["procedimiento"].eqNullSafe(totals["p"]))
     return joined.select("procedimiento", "path", "n_cases", (F.col("n_cases") / F.col("total")).alias("share"))
 
@@ -263,12 +264,12 @@ def claim_exposure_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
 
     A case's claim at a month end is the importe of its latest amount entry
     with a timestamp before the next month (ties by importe, greatest
-    last); null amounts are dropped first. Months run over the amount
+    last); null and non-finite amounts are dropped first. Months run over the amount
     timestamps. Same delta technique as the state counts, weighted by the
     amount.
     """
     m = common.master(spark, folder)
-    amounts = F.filter(H.keyed("cuantia", "importe"), lambda x: x["ts"].isNotNull() & x["v"].isNotNull())
+    amounts = F.filter(H.keyed("cuantia", "importe"), lambda x: x["ts"].isNotNull() & (F.abs(x["v"]) < float("inf")))
     timed = m.select("procedimiento", F.sort_array(amounts).alias("h"))
     b = _month_bounds(timed)
     if b["lo"] is None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every docketflow session wants: adaptive execution (runtime
 # coalescing and skew-join splitting) and UTC as the session zone.
@@ -57,6 +57,17 @@ def fresh_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/docketflow/{job}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written under the checkpoint root and read back.
+
+    The planner then knows its real size: a small table of statistics is
+    broadcast to a large one instead of shuffling the large one on a few keys.
+    """
+    path = fresh_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the session's checkpoint root.
 

@@ -44,17 +44,24 @@ def reject_rate_updates(spark: SparkSession, messages: DataFrame) -> DataFrame:
 
 
 def court_activity_updates(staged: DataFrame, master: DataFrame) -> DataFrame:
-    """Per (court, ingestion day): staged rows joined to master, their state entries and cases.
+    """Per (court, ingestion day, ref): staged rows joined to master and their state entries.
 
     A stream-static inner join: each micro-batch is joined to the master
-    rows of the same ref (a ref on several rows counts under each court).
+    rows of the same ref (a ref on several rows counts under each court). One
+    small state row a case and day replaces a growing set of refs;
+    ``court_activity`` sums them up when the view is read.
     """
     courts = master.select("ref", "juzgado")
     joined = staged.join(courts, "ref")
-    return (joined.groupBy("juzgado", TU.utc_date("ingestion_timestamp").alias("ingest_date"))
+    return (joined.groupBy("juzgado", TU.utc_date("ingestion_timestamp").alias("ingest_date"), "ref")
                   .agg(F.count(F.lit(1)).alias("n_updates"),
-                       F.sum(F.size("estado")).cast("long").alias("n_state_entries"),
-                       F.size(F.collect_set("ref")).cast("long").alias("n_cases")))
+                       F.sum(F.size("estado")).cast("long").alias("n_state_entries")))
+
+
+def court_activity(view: DataFrame) -> DataFrame:
+    """Per (court, ingestion day): staged rows, state entries and distinct cases, from the maintained view."""
+    return view.groupBy("juzgado", "ingest_date").agg(
+        F.sum("n_updates").alias("n_updates"), F.sum("n_state_entries").alias("n_state_entries"), F.count(F.lit(1)).alias("n_cases"))
 
 
 def start_keyed_view(updates: DataFrame, root: str, keys: list[str], checkpoint: str,
