@@ -15,12 +15,16 @@ from docketflow.llm.common import saved
 
 def lines_of(docs: DataFrame, doc_id: str, text: str, lead: int, min_tokens: int) -> DataFrame:
     """One row per line of ``min_tokens`` or more: document key, line number and the three template paths."""
-    masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
+    def tokens(line):
+        masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")).otherwise(line)
+        return F.array_remove(F.split(F.translate(masked, "\t\r\x0b\x0c", "    "), " "), "")
+
     step = F.ceil((F.col("n") - lead) / 3).cast("int")
     fields = [F.xxhash64(F.slice("tokens", F.lit(lead + 1) + step * k, step)) for k in range(3)]
     path = lambda k: F.xxhash64("n", F.slice("tokens", 1, lead), F.lit(k), *[f for i, f in enumerate(fields) if i != k])
-    return (docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-            .select("id", "content", "at", F.split(masked, r"\s+").alias("tokens"))
+    # Tokens are made below the generator, so that later filters don't make them again.
+    return (docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"),
+                        F.posexplode(F.transform(F.split(text, "\n"), tokens)).alias("at", "tokens"))
             .withColumn("n", F.size("tokens"))
             .where((F.col("n") >= min_tokens) & (2 * F.size(F.array_remove("tokens", "<*>")) >= F.col("n")))
             .select("id", "content", "at", F.array(*[path(k) for k in range(3)]).alias("paths")))
