@@ -152,6 +152,38 @@ def next_steps(master: DataFrame, rules: DataFrame) -> DataFrame:
                        F.col("e.to_state").alias("to_state"), F.col("e.p").alias("p")))
 
 
+def _chance(seed: int, purpose: str, *cols: str) -> Column:
+    """A number in [0, 1) that depends on the seed, the purpose and the row's columns alone."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *cols), 11) * F.lit(2.0 ** -53)
+
+
+def draw_next_events(master: DataFrame, rules: DataFrame, seed: int, at: Column) -> DataFrame:
+    """At most one coherent next update of every case, as ``ref``, ``cuantia`` and ``estado``.
+
+    Each master row draws one of its next steps with the declared probabilities; what they leave open
+    draws none. Of the rows with a finite current amount 40% also get a new one, lower by a whole
+    number up to 500 but never negative. Draws depend on the seed and the row, so reruns agree.
+    """
+    row = master.columns
+    out = with_profile(master, rules).withColumn("current", H.latest("estado", "estado")["v"])
+    start = F.struct(_chance(seed, "step", *row).alias("left"), F.lit(None).cast("string").alias("to_state"))
+
+    def draw(acc: Column, e: Column) -> Column:
+        p = F.coalesce(e["p"], F.lit(0.0))
+        hit = (acc["left"] >= 0) & (acc["left"] < p)
+        return F.struct((acc["left"] - p).alias("left"), F.when(hit, e["to_state"]).otherwise(acc["to_state"]).alias("to_state"))
+
+    amount = F.col("amount")
+    most = F.least(F.lit(500), F.floor(amount))
+    lower = F.when(amount < 1, F.lit(0.0)).otherwise(amount - 1 - F.floor(F.col("cut") * most))
+    changes = (_chance(seed, "amount", *row) < 0.4) & ~F.isnan(amount) & (F.abs(amount) < float("inf"))
+    return (out.withColumn("to_state", F.aggregate(leaving(F.col("current")), start, draw)["to_state"]).where(F.col("to_state").isNotNull())
+               .withColumn("amount", H.latest("cuantia", "importe")["v"]).withColumn("cut", _chance(seed, "cut", *row))
+               .select("ref", F.when(changes, F.array(F.struct(lower.alias("importe"), at.alias("timestamp"))))
+                       .otherwise(F.array().cast("array<struct<importe:double,timestamp:timestamp>>")).alias("cuantia"),
+                       F.array(F.struct(F.col("to_state").alias("estado"), at.alias("timestamp"))).alias("estado")))
+
+
 def transition_audit(master: DataFrame, rules: DataFrame) -> DataFrame:
     """Verdict for every state entry: ``unknown_state``, ``repeat``, ``ok`` or ``illegal``."""
     out = H.with_positions(with_profile(master, rules), "estado", "steps")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from docketflow import schemas
 from docketflow.functions import timeutil as TU
 from docketflow.operators import ingest as I
+from docketflow.operators import workflow as W
 from docketflow.plans import common
-from docketflow.session import fresh_work_dir
+from docketflow.session import fresh_work_dir, written_once
 from docketflow.sources.store import BatchTable
 
 
@@ -83,3 +84,15 @@ def publish_case_events(spark: SparkSession, folder: str, out_path: str | None =
     path = out_path or f"{fresh_work_dir(spark, 'publish')}/messages"
     I.publish_events(st).write.mode("errorifexists").text(path)
     return spark.read.text(path)
+
+
+def simulate_next_events(spark: SparkSession, folder: str, seed: int = 0, at=None, out_path: str | None = None) -> DataFrame:
+    """The next coherent update of every case that can advance, to load-test the bus with realistic messages.
+
+    ``at`` is the time of all events, by default now. The events are also written as JSON messages, one
+    per line, under ``out_path``.
+    """
+    at = F.lit(at if at is not None else dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    events = written_once(W.draw_next_events(common.master(spark, folder), common.rules(spark, folder), int(seed), at), "next-events")
+    I.publish_events(events).write.mode("errorifexists").text(out_path or f"{fresh_work_dir(spark, 'publish')}/messages")
+    return events

@@ -78,11 +78,13 @@ def all_queries() -> dict:
         "redelivered_messages": bus_reports.redelivered_messages,
         "backfill_staging_from_archive": bus_reports.backfill_staging_from_archive,
         "publish_case_events": bus_reports.publish_case_events,
+        "simulate_next_events": bus_reports.simulate_next_events,
         "load_new_cases": loading.load_new_cases,
         "load_cases_and_merge": loading.load_cases_and_merge,
         # upkeep of master
         "case_history_lookup": upkeep.case_history_lookup,
         "consolidate_duplicate_cases": upkeep.consolidate_duplicate_cases,
+        "standardize_case_texts": upkeep.standardize_case_texts,
         "master_change_feed": upkeep.master_change_feed,
         "reconcile_messages_with_staging": upkeep.reconcile_messages_with_staging,
         "refresh_master_from_messages": upkeep.refresh_master_from_messages,

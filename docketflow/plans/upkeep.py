@@ -10,6 +10,7 @@ from docketflow.functions import history as H
 from docketflow.functions import payload as P
 from docketflow.operators import ingest as I
 from docketflow.operators import merge as M
+from docketflow.operators import standardize as S
 from docketflow.operators import workflow as W
 from docketflow.plans import common
 from docketflow.plans.dashboard import refresh_dashboard
@@ -56,6 +57,17 @@ def consolidate_duplicate_cases(spark: SparkSession, folder: str, report_path: s
     return publish_master(spark, M.consolidate(master, repeated), f"{work}/master")
 
 
+def standardize_case_texts(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+    """Master with misspelt procedures, courts and states repaired; published as a new master.
+
+    Texts that match no standard name are counted per column under ``report_path``.
+    """
+    rules, work = common.rules(spark, folder), fresh_work_dir(spark, "standardized")
+    repaired = publish_master(spark, S.standardize(common.master(spark, folder), rules), f"{work}/master")
+    S.unmatched_texts(repaired, rules).write.parquet(report_path or f"{work}/unmatched")
+    return repaired
+
+
 def master_change_feed(spark: SparkSession, folder: str, log_root: str | None = None, merge_id: str = "next") -> DataFrame:
     """Every entry the next merge adds to master, appended once to a change log under ``merge_id``."""
     root = log_root or f"{fresh_work_dir(spark, 'changes')}/log"

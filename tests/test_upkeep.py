@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from docketflow import schemas
 from docketflow.operators import merge as M
+from docketflow.operators import standardize as S
 from docketflow.operators import workflow as W
 from docketflow.plans import loading, quality, upkeep, workflow_reports
 from tests.conftest import table_folder
@@ -85,3 +87,45 @@ def test_amount_texts(spark):
     values = [0.30000000000000004, 0.3, 1e-12, 1e30, 1500.0, -1.25e-7, 12345678.9, 1e7]
     got = [r.x for r in spark.createDataFrame([(v,) for v in values], "v double").coalesce(1).select(quality.amount_text(F.col("v")).alias("x")).collect()]
     assert got == ["0.30000000000000004", "0.3", "0.000000000001", "1" + "0" * 30 + ".0", "1500.0", "-0.000000125", "12345678.9", "10000000.0"]
+
+
+def test_misspelt_texts_are_repaired(spark):
+    rows = [("a", "ORDINARIO ", "juzgado  07", amounts((5, 1), (5, 1)), states((" contestacion", 2), ("Demanda", 1), (None, None), ("SENTENCIA\u00a0 Definitiva", 3))),
+            ("b", "verbál", "JUZGADO 50", None, None), ("c", "Monitorio", "Juzgado 51", [], states(("Contestacio\u0301n", 1), ("Suspendido", 2), ("Suspendido", 3))),
+            ("d", None, None, None, []), ("e", "Verbal", "Juzgado 00", None, states(("Oposicion  a  Recurso", None)))]
+    master = master_df(spark, rows)
+    once = S.standardize(master, rules_df(spark))
+    got = {r.ref: (r.procedimiento, r.juzgado, r.estado and [tuple(x) for x in r.estado]) for r in once.collect()}
+    assert got == {
+        "a": ("Ordinario", "Juzgado 7", states(("Contestación", 2), ("Demanda", 1), (None, None), ("Sentencia definitiva", 3))),
+        "b": ("Verbal", "Juzgado 50", None),
+        "c": ("Monitorio", "Juzgado 51", states(("Contestación", 1), ("Suspendido", 2), ("Suspendido", 3))),
+        "d": (None, None, []), "e": ("Verbal", "Juzgado 00", states(("Oposición a recurso", None)))}
+    assert S.standardize(once, rules_df(spark)).exceptAll(once).count() == 0
+    assert once.select("ref", "cuantia", "fecha_creacion").exceptAll(master.select("ref", "cuantia", "fecha_creacion")).count() == 0
+    assert {tuple(r) for r in S.unmatched_texts(once, rules_df(spark)).collect()} == {
+        ("procedimiento", "Monitorio", 1), ("juzgado", "Juzgado 51", 1), ("juzgado", "Juzgado 00", 1), ("estado", "Suspendido", 2)}
+
+
+def test_drawn_events_follow_the_declared_shares(spark):
+    n = 20_000
+    one = lambda x, kind: F.array(F.struct(x.alias(kind), F.lit(t(1)).alias("timestamp")))
+    ids = spark.range(n)
+    master = ids.select(F.concat(F.lit("r"), "id").alias("ref"), F.lit("Verbal").alias("procedimiento"), F.lit("Juzgado 1").alias("juzgado"),
+                        one(F.when(F.col("id") % 4 == 0, 0.5).when(F.col("id") % 4 == 1, 3.25).when(F.col("id") % 4 == 2, 9000.0), "importe").alias("cuantia"),
+                        one(F.when(F.col("id") % 2 == 0, "Contestación").otherwise("Sentencia"), "estado").alias("estado"),
+                        F.lit(None).cast("timestamp").alias("fecha_creacion"))
+    draw = lambda seed: W.draw_next_events(master, rules_df(spark), seed, F.lit(t(9)))
+    events = draw(1).collect()
+    near = lambda count, of, p: abs(count / of - p) <= 5 * (p * (1 - p) / of) ** 0.5
+    steps = Counter(e.estado[0].estado for e in events)
+    assert set(steps) == {"Vista", "Sentencia", "Recurso"} and steps["Vista"] + steps["Sentencia"] == n // 2
+    assert near(steps["Vista"], n // 2, 0.4) and near(steps["Recurso"], n // 2, 0.2)
+    kind = lambda e: int(e.ref[1:]) % 4
+    valued = [e for e in events if kind(e) < 3]
+    assert near(sum(len(e.cuantia) for e in valued), len(valued), 0.4) and not any(e.cuantia for e in events if kind(e) == 3)
+    drawn = [{e.cuantia[0].importe for e in valued if e.cuantia and kind(e) == k} for k in range(3)]
+    assert drawn[0] == {0.0} and drawn[1] == {0.25, 1.25, 2.25}
+    assert all(8500 <= x <= 8999 and x == int(x) for x in drawn[2]) and len(drawn[2]) > 300
+    assert {e.estado[0].timestamp for e in events} == {t(9)}
+    assert draw(1).exceptAll(draw(1)).count() == 0 and draw(1).exceptAll(draw(2)).count() > 0
