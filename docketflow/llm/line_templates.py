@@ -1,7 +1,8 @@
 """Recurring lines: a fixed-depth template tree over token count and leading tokens.
 
-A line's path is its token count, its leading tokens and then its remaining tokens in three fields.
-Tokens with digits are variables anywhere; besides them one field may vary freely, so a line has three
+Lines are parsed sentence by sentence, so a passage is also found where it stands inside other text.
+A sentence's path is its token count, its leading tokens and then its remaining tokens in three fields.
+Tokens with digits are variables anywhere; besides them one field may vary freely, so a sentence has three
 paths, each with another field left open. A path that enough different texts share is a template.
 """
 
@@ -12,19 +13,26 @@ from pyspark.sql import functions as F
 
 from docketflow.llm.common import saved
 
+_STARTS = r"(?<=\n|[.!?] )"  # after a line's end, and after a sentence's end within a line
+
+
+def sentences(text):
+    """The sentences of every line, each with the space or line end behind it."""
+    return F.split(text, _STARTS)
+
 
 def lines_of(docs: DataFrame, doc_id: str, text: str, lead: int, min_tokens: int) -> DataFrame:
-    """One row per line of ``min_tokens`` or more: document key, line number and the three template paths."""
+    """One row per sentence of ``min_tokens`` or more: document key, sentence number and the three template paths."""
     def tokens(line):
         masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")).otherwise(line)
-        return F.array_remove(F.split(F.translate(masked, "\t\r\x0b\x0c", "    "), " "), "")
+        return F.array_remove(F.split(F.translate(masked, "\t\n\r\x0b\x0c", "     "), " "), "")
 
     step = F.ceil((F.col("n") - lead) / 3).cast("int")
     fields = [F.xxhash64(F.slice("tokens", F.lit(lead + 1) + step * k, step)) for k in range(3)]
     path = lambda k: F.xxhash64("n", F.slice("tokens", 1, lead), F.lit(k), *[f for i, f in enumerate(fields) if i != k])
     # Tokens are made below the generator, so that later filters don't make them again.
     return (docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"),
-                        F.posexplode(F.transform(F.split(text, "\n"), tokens)).alias("at", "tokens"))
+                        F.posexplode(F.transform(sentences(text), tokens)).alias("at", "tokens"))
             .withColumn("n", F.size("tokens"))
             .where((F.col("n") >= min_tokens) & (2 * F.size(F.array_remove("tokens", "<*>")) >= F.col("n")))
             .select("id", "content", "at", F.array(*[path(k) for k in range(3)]).alias("paths")))
@@ -32,21 +40,26 @@ def lines_of(docs: DataFrame, doc_id: str, text: str, lead: int, min_tokens: int
 
 def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6, lead: int = 3,
                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row its id, ``n_lines``, ``n_dropped`` and the ``text`` without lines of recurring templates.
+    """Per row its id, ``n_sentences``, ``n_dropped`` and the ``text`` without sentences of recurring templates.
 
-    A template recurs if ``min_texts`` different texts hold a line of it; exact copies of a document
-    count once. Lines of fewer than ``min_tokens`` tokens, or mostly of variables, fit too much and stay. A null text
-    stays null with 0 lines; repeated rows are treated alike; an empty table gives an empty result.
+    A template recurs if ``min_texts`` different texts hold a sentence of it; exact copies of a document
+    count once. Sentences of fewer than ``min_tokens`` tokens, or mostly of variables, fit too much and stay.
+    A line that also holds other sentences keeps its end. A null text stays null with 0 sentences; repeated
+    rows are treated alike; an empty table gives an empty result.
     """
     lines = saved(lines_of(docs, doc_id, text, lead, min_tokens), "template-lines")
     recurring = saved(lines.select("content", F.explode("paths").alias("path")).distinct()
                       .groupBy("path").count().where(F.col("count") >= min_texts).select("path"), "templates")
     dropped = (lines.select("id", "content", "at", F.explode("paths").alias("path")).join(recurring, "path", "left_semi")
                .groupBy(F.col("id").alias("i"), F.col("content").alias("c")).agg(F.collect_set("at").alias("gone")))
-    split = F.split(F.col("body"), "\n")
-    kept = F.array_join(F.filter(split, lambda _, at: ~F.array_contains("gone", at)), "\n")
+
+    def without(part, at):
+        inside = (at > 0) & ~F.get("parts", at - 1).endswith("\n")
+        return F.when(~F.array_contains("gone", at), part).when(inside & part.endswith("\n"), "\n").otherwise("")
+
     return (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body"), F.xxhash64(text).alias("content"))
             .join(dropped.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("i")) & (F.col("content") == F.col("c")), "left")
-            .select(F.col("id").alias(doc_id), F.coalesce(F.array_size(split), F.lit(0)).alias("n_lines"),
+            .withColumn("parts", sentences("body"))
+            .select(F.col("id").alias(doc_id), F.coalesce(F.array_size("parts"), F.lit(0)).alias("n_sentences"),
                     F.coalesce(F.array_size("gone"), F.lit(0)).alias("n_dropped"),
-                    F.when(F.col("gone").isNull(), F.col("body")).otherwise(kept).alias(text)))
+                    F.when(F.col("gone").isNull(), F.col("body")).otherwise(F.array_join(F.transform("parts", without), "")).alias(text)))
