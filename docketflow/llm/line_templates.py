@@ -22,20 +22,21 @@ def sentences(text):
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str, lead: int, min_tokens: int) -> DataFrame:
-    """One row per sentence of ``min_tokens`` or more: document key, sentence number and the three template paths."""
+    """One row per sentence of ``min_tokens`` or more: document key, sentence number, ``node`` (count and leading tokens) and the three template paths below it."""
     def tokens(line):
         masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")).otherwise(line)
         return F.array_remove(F.split(F.translate(masked, "\t\n\r\x0b\x0c", "     "), " "), "")
 
     step = F.ceil((F.col("n") - lead) / 3).cast("int")
     fields = [F.xxhash64(F.slice("tokens", F.lit(lead + 1) + step * k, step)) for k in range(3)]
-    path = lambda k: F.xxhash64("n", F.slice("tokens", 1, lead), F.lit(k), *[f for i, f in enumerate(fields) if i != k])
+    path = lambda k: F.xxhash64("node", F.lit(k), *[f for i, f in enumerate(fields) if i != k])
     # Tokens are made below the generator, so that later filters don't make them again.
     return (docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"),
                         F.posexplode(F.transform(sentences(text), tokens)).alias("at", "tokens"))
             .withColumn("n", F.size("tokens"))
             .where((F.col("n") >= min_tokens) & (2 * F.size(F.array_remove("tokens", "<*>")) >= F.col("n")))
-            .select("id", "content", "at", F.array(*[path(k) for k in range(3)]).alias("paths")))
+            .withColumn("node", F.xxhash64("n", F.slice("tokens", 1, lead)))
+            .select("id", "content", "at", "node", F.array(*[path(k) for k in range(3)]).alias("paths")))
 
 
 def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6, lead: int = 3,
@@ -47,9 +48,13 @@ def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6
     A line that also holds other sentences keeps its end. A null text stays null with 0 sentences; repeated
     rows are treated alike; an empty table gives an empty result.
     """
+    def shared(keys: DataFrame, key: str) -> DataFrame:
+        return saved(keys.distinct().groupBy(key).count().where(F.col("count") >= min_texts).select(key), "templates")
+
     lines = saved(lines_of(docs, doc_id, text, lead, min_tokens), "template-lines")
-    recurring = saved(lines.select("content", F.explode("paths").alias("path")).distinct()
-                      .groupBy("path").count().where(F.col("count") >= min_texts).select("path"), "templates")
+    # Few nodes are shared by enough texts; only below those can a path be.
+    lines = saved(lines.join(shared(lines.select("content", "node"), "node"), "node", "left_semi"), "template-lines")
+    recurring = shared(lines.select("content", F.explode("paths").alias("path")), "path")
     dropped = (lines.select("id", "content", "at", F.explode("paths").alias("path")).join(recurring, "path", "left_semi")
                .groupBy(F.col("id").alias("i"), F.col("content").alias("c")).agg(F.collect_set("at").alias("gone")))
 
