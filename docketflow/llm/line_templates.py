@@ -4,11 +4,12 @@ Lines are parsed sentence by sentence, so a passage is also found where it stand
 A sentence's path is its token count, its leading tokens and then its remaining tokens in three fields.
 Tokens with digits are variables anywhere; besides them one field may vary freely, so a sentence has three
 paths, each with another field left open. A path that enough different texts share is a template.
+A long passage needs no variation to be told from chance: it recurs once two different texts hold it word for word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.llm.common import saved
@@ -22,29 +23,61 @@ def sentences(text):
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str, lead: int, min_tokens: int) -> DataFrame:
-    """One row per sentence of ``min_tokens`` or more: document key, sentence number, ``node`` (count and leading tokens) and the three template paths below it."""
-    def tokens(line):
-        masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")).otherwise(line)
-        return F.array_remove(F.split(F.translate(masked, "\t\n\r\x0b\x0c", "     "), " "), "")
-
-    step = F.ceil((F.col("n") - lead) / 3).cast("int")
-    fields = [F.xxhash64(F.slice("tokens", F.lit(lead + 1) + step * k, step)) for k in range(3)]
-    path = lambda k: F.xxhash64("node", F.lit(k), *[f for i, f in enumerate(fields) if i != k])
+    """One row per sentence with words: document key, sentence number ``at``, ``k`` (the same without blank ones), ``n`` tokens and ``exact``, their hash.
+
+    Sentences of ``min_tokens`` or more, not mostly variables, also have a ``node`` (count and leading tokens) and the three template ``paths`` below it.
+    """
+    words = lambda line: F.array_remove(F.split(F.translate(line, "\t\n\r\x0b\x0c", "     "), " "), "")
+
+    def parsed(line, at):
+        part = lambda tokens, exact: F.struct(at.alias("at"), tokens.alias("tokens"), exact.alias("exact"))
+        masked = F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
+        return F.when(line.rlike("[0-9]"), part(words(masked), F.xxhash64(words(line)))).otherwise(part(words(line), F.lit(None).cast("long")))
+
+    step = F.greatest(F.ceil((F.col("n") - lead) / 3).cast("int"), F.lit(0))
+    fields = F.array(*[F.xxhash64(F.slice("tokens", F.lit(lead + 1) + step * k, step)) for k in range(3)])
+    path = lambda k: F.xxhash64("node", F.lit(k), *[F.col("fields")[i] for i in range(3) if i != k])
+    fixed = (F.col("n") >= min_tokens) & (2 * F.size(F.array_remove("tokens", "<*>")) >= F.col("n"))
     # Tokens are made below the generator, so that later filters don't make them again.
     return (docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"),
-                        F.posexplode(F.transform(sentences(text), tokens)).alias("at", "tokens"))
-            .withColumn("n", F.size("tokens"))
-            .where((F.col("n") >= min_tokens) & (2 * F.size(F.array_remove("tokens", "<*>")) >= F.col("n")))
-            .withColumn("node", F.xxhash64("n", F.slice("tokens", 1, lead)))
-            .select("id", "content", "at", "node", F.array(*[path(k) for k in range(3)]).alias("paths")))
+                        F.posexplode(F.filter(F.transform(sentences(text), parsed), lambda s: F.size(s["tokens"]) > 0)).alias("k", "s"))
+            .select("id", "content", "k", "s.*").withColumn("n", F.size("tokens"))
+            .select("id", "content", "at", "k", "n", "exact", fixed.alias("fixed"), F.xxhash64("n", F.slice("tokens", 1, lead)).alias("node"), fields.alias("fields"))
+            .select("id", "content", "at", "k", "n", F.coalesce("exact", F.xxhash64("node", "fields")).alias("exact"),
+                    F.when(F.col("fixed"), F.col("node")).alias("node"), F.when(F.col("fixed"), F.array(*[path(k) for k in range(3)])).alias("paths")))
+
 
+def repeated_passages(lines: DataFrame, min_words: int) -> DataFrame:
+    """``id``, ``content`` and ``ats``: the sentences of passages that two different texts hold word for word.
 
-def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6, lead: int = 3,
+    A passage is a run of consecutive sentences of ``min_words`` or more in total. The shortest such runs
+    from each sentence on, and up to each sentence, together cover every longer one.
+    """
+    def shared(rows: DataFrame, key: str) -> DataFrame:
+        held = rows.groupBy(key).agg(F.min("content").alias("one"), F.max("content").alias("other"))
+        return saved(held.where("one <> other").select(key), "passages")
+
+    alike = (lines.select("id", "content", "at", "k", "n", "exact").join(shared(lines, "exact"), "exact", "left_semi")
+             .groupBy("id", "content").agg(F.collect_set(F.struct("k", "at", "n", "exact")).alias("s"))
+             .select("id", "content", F.inline("s")))
+    run = Window.partitionBy("id", "content", "run")
+    ahead, behind = run.orderBy("start").rangeBetween(0, min_words - 1), run.orderBy("end").rangeBetween(1 - min_words, 0)
+    part = lambda over: F.struct(F.sum("n").over(over).alias("words"), F.collect_list(F.struct("at", "exact")).over(over).alias("s"))
+    runs = saved(alike.withColumn("run", F.col("k") - F.row_number().over(Window.partitionBy("id", "content").orderBy("k")))
+                 .withColumn("end", F.sum("n").over(run.orderBy("k"))).withColumn("start", F.col("end") - F.col("n"))
+                 .select("id", "content", part(ahead).alias("ahead"), part(behind).alias("behind"))
+                 .select("id", "content", F.inline(F.array("ahead", "behind"))).where(F.col("words") >= min_words)
+                 .select("id", "content", F.col("s.at").alias("ats"), F.xxhash64("s.exact").alias("passage")), "passages")
+    return runs.join(shared(runs, "passage"), "passage", "left_semi").select("id", "content", "ats")
+
+
+def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6, lead: int = 3, min_words: int = 50,
                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row its id, ``n_sentences``, ``n_dropped`` and the ``text`` without sentences of recurring templates.
 
     A template recurs if ``min_texts`` different texts hold a sentence of it; exact copies of a document
-    count once. Sentences of fewer than ``min_tokens`` tokens, or mostly of variables, fit too much and stay.
+    count once. Sentences of fewer than ``min_tokens`` tokens, or mostly of variables, fit too much and stay,
+    unless they stand in a passage of ``min_words`` words or more that another text repeats word for word.
     A line that also holds other sentences keeps its end. A null text stays null with 0 sentences; repeated
     rows are treated alike; an empty table gives an empty result.
     """
@@ -52,11 +85,14 @@ def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6
         return saved(keys.distinct().groupBy(key).count().where(F.col("count") >= min_texts).select(key), "templates")
 
     lines = saved(lines_of(docs, doc_id, text, lead, min_tokens), "template-lines")
+    passages = repeated_passages(lines, min_words)
     # Few nodes are shared by enough texts; only below those can a path be.
+    lines = lines.where("node is not null").select("id", "content", "at", "node", "paths")
     lines = saved(lines.join(shared(lines.select("content", "node"), "node"), "node", "left_semi"), "template-lines")
     recurring = shared(lines.select("content", F.explode("paths").alias("path")), "path")
     dropped = (lines.select("id", "content", "at", F.explode("paths").alias("path")).join(recurring, "path", "left_semi")
-               .groupBy(F.col("id").alias("i"), F.col("content").alias("c")).agg(F.collect_set("at").alias("gone")))
+               .select("id", "content", F.array("at").alias("ats")).union(passages)
+               .groupBy(F.col("id").alias("i"), F.col("content").alias("c")).agg(F.array_distinct(F.flatten(F.collect_set("ats"))).alias("gone")))
 
     def without(part, at):
         inside = (at > 0) & ~F.get("parts", at - 1).endswith("\n")

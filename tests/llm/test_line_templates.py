@@ -34,6 +34,15 @@ def test_passages_inside_lines_are_dropped(spark):
     assert got == {i: f"Own {i}. \nNext {i}." for i in range(3)}
 
 
+def test_long_passages_that_two_texts_hold_are_dropped(spark):
+    long = "\n".join(["six words or more stand here today", *prose(300, 30).split("\n"), "short end 7", "", *prose(301, 14).split("\n")])
+    short = prose(302, 40)
+    texts = [f"{prose(i, 30)}\n{long}\n{prose(70 + i, 20)}\n{short}" for i in range(2)]
+    texts += [texts[0], prose(303, 20)]  # a copy of the first text
+    got = {r.doc_id: r.text for r in drop_template_lines(documents(spark, texts)).collect()}
+    assert got == {i: "\n".join(x for x in t.split("\n") if not x or x not in long.split("\n")) for i, t in enumerate(texts)}
+
+
 def test_odd_rows(spark):
     texts = odd_texts()
     docs = documents(spark, texts)
