@@ -13,11 +13,16 @@ from docketflow.llm import benchmark_overlap, sharding, simhash, site_quality, s
 from docketflow.llm.common import read, saved
 
 
+def _matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined by id and content hash to ``keys(doc_id, content)``."""
+    keys = keys.select(F.col("doc_id").alias("key_id"), F.col("content").alias("key_content")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("key_id")) & (F.xxhash64(docs["text"]) == F.col("key_content"))
+    return docs.join(keys.hint("shuffle_hash") if how == "left_anti" else keys, same, how)
+
+
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` but for the rows whose id and content hash are in ``gone(doc_id, content)``."""
-    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("content").alias("gone_content")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("gone_id")) & (F.xxhash64(docs["text"]) == F.col("gone_content"))
-    return docs.join(gone.hint("shuffle_hash"), same, "left_anti")
+    return _matched(docs, gone, "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,10 +32,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct()
-    return docs.join(others.hint("shuffle_hash"), docs["doc_id"] == F.col("other_id"), "left_anti")
+    """One document of each near-duplicate group: that with the smallest id, null being the largest.
+
+    Id and content together tell documents apart; where both repeat, one row stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), doc_id="key")
+    found = groups.groupBy("key", (F.col("key") == F.col("component_id")).alias("first")).count()
+    found = found.select("key.doc_id", "key.content", "first", "count")
+    others = saved(found.where("not first or count > 1"), "near-duplicates")
+    repeated = saved(others.where("first"), "near-duplicates")
+    return _without(docs, others).union(_matched(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

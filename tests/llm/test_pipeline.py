@@ -36,6 +36,14 @@ def test_stages_take_effect(spark):
     assert {r.doc_id for r in final.collect()} <= set.intersection(*kept.values())
 
 
+def test_repeated_and_null_ids_lose_no_text_of_their_own(spark):
+    a, b, c, d, e, f = [prose(i, 150) for i in range(6)]
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (2, d), (5, d), (5, e), (None, f), (6, f)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()), key=str)
+    assert kept == sorted([(1, a), (None, b), (None, c), (2, d), (5, e), (6, f)], key=str)
+
+
 def test_queries_take_tables_with_nulls_and_repeats(spark):
     folder = table_folder("odd")
     n = queries.read(spark, folder, "documents").count()
