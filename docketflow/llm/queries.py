@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm import (benchmark_overlap, credentials, line_templates, sharding, simhash, site_quality,
-                            source_mixing, token_counts, toxicity, vector_search)
+from docketflow.llm import (benchmark_overlap, collocations, credentials, line_templates, sharding, simhash, site_quality,
+                            source_mixing, token_counts, toxicity, vector_search, warc, whitening)
 from docketflow.llm.common import read
+from docketflow.session import fresh_work_dir
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None, cache_root: str | None = None,
@@ -97,3 +98,23 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
     placed = sharding.assign_shards(read(spark, folder, "documents"), shards)
     return placed.select("doc_id", "size", F.col("crc").alias("text_crc32"), F.lit("bytes").alias("law"),
                          F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two and three words of every language."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the first four principal components, with equal variance there."""
+    white = whitening.whiten(read(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as the archives give it back: payload size and digest, and the page that holds an equal payload."""
+    path = fresh_work_dir(spark, "archives")
+    warc.write_archives(read(spark, folder, "pages"), path)
+    records, _ = warc.read_archives(spark, path, payloads=False)
+    return records.select(F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").try_cast("long").alias("refers_to"))
