@@ -101,8 +101,8 @@ def _parsed(data: bytes, at: int) -> tuple[dict, int]:
     if body < 4 or _START.search(data, at + 1, body):
         raise ValueError("no end of header")
     fields = _fields(data[at:body - 4])
-    if not fields.get("content-length", "").isdecimal():
-        raise ValueError("no length")
+    if not {"warc-type", "warc-record-id"} <= fields.keys() or not fields.get("content-length", "").isdecimal():
+        raise ValueError("incomplete header")
     stop = body + int(fields["content-length"])
     if data[stop:stop + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")

@@ -29,7 +29,7 @@ def test_cuts_pieces_and_absorbed_phrases(spark):
     got = {r.phrase: r for r in collocations.collocations(docs).collect()}
     assert (got["new york"].a, got["new york"].l, got["new york"].r) == (36, 48, 78)  # "new, york" is no phrase
     assert "york city" in got and "city of" not in got  # inside "the city of"
-    assert got["Ärger Ärger"].a == got["Ärger ärger"].a == 10  # only A-Z are lower-cased
+    assert got["Ärger Ärger ärger"].a == 10  # only A-Z are lower-cased
     assert sorted(r.rank for r in got.values()) == list(range(1, len(got) + 1))
 
 

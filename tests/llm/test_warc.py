@@ -68,7 +68,8 @@ def test_salvage_loses_only_damaged_records():
         found = {r["record_id"]: r for r in rows if "problem" not in r}
         assert set(found) >= {str(i) for i in range(12) if i not in hurt}
         for i, r in found.items():
-            assert data[r["start"]:r["stop"]] == parts[int(i)] or int(i) in hurt
+            at = next((k for k, part in enumerate(parts) if data[r["start"]:r["stop"]] == part), None)
+            assert i == str(at) or at in hurt  # a header has no checksum, so damage to an id can't be told
         spans = [(r["start"], r["stop"]) for r in rows]
         assert spans[0][0] == 0 and spans[-1][1] == len(data) and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
 
