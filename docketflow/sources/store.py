@@ -56,8 +56,12 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
+    def _attempt(self) -> str:
+        """The name of a folder that no writer has used."""
+        return f"data-{uuid.uuid4().hex}"
+
     def _write(self, df: DataFrame) -> str:
-        attempt = f"data-{uuid.uuid4().hex}"
+        attempt = self._attempt()
         df.write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
         return attempt
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docketflow import schemas
 from docketflow.operators import merge as M
+from docketflow.sources.buckets import BucketedTable
 from docketflow.sources.store import BatchTable, VersionedTable
 
 MERGE_INTERVAL = "3 hours"
@@ -58,45 +59,50 @@ def trigger_summary(master: DataFrame, staged: DataFrame, held: DataFrame, trigg
 class MergeBatch:
     """``foreachBatch`` body: fold new staged rows (and held orphans) into master.
 
-    Master may have other writers (loads, repairs, a second merge): each merge
-    builds on the latest version and starts over if another one is committed
-    first. Staged rows whose ref is not in master yet are kept in the orphan
-    table and offered again on every later trigger. Master is published before
-    the orphans it took in are let go, so after a crash the replayed batch
-    merges the same rows again, which by set union changes nothing.
+    Master is split into ``buckets`` by ref. A trigger reads and rewrites only those that its staged rows fall
+    into, and those of cases loaded since the last merge; all other folders stay as they are. Master may have
+    other writers (loads, repairs, a second merge): each merge builds on the latest version and starts over if
+    another one is committed first. Staged rows whose ref is not in master yet are kept in the orphan table,
+    split alike, and offered again whenever their bucket is merged, so they land once their case is loaded.
+    Master is published before the orphans it took in are let go, so after a crash the replayed batch merges
+    the same rows again, which by set union changes nothing.
     """
 
-    def __init__(self, master_root: str, orphan_root: str, log_root: str | None = None):
+    def __init__(self, master_root: str, orphan_root: str, log_root: str | None = None, buckets: int = 16):
         self.master_root = master_root
         self.orphan_root = orphan_root
         self.log_root = log_root
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self.merge(batch.sparkSession, batch, epoch_id)
 
     def merge(self, spark: SparkSession, batch: DataFrame | None, epoch_id: int | None = None) -> None:
-        """Fold the staged rows ``batch``, if any, and all held orphans into master."""
-        masters = VersionedTable(spark, self.master_root)
-        orphans = VersionedTable(spark, self.orphan_root)
-        held = orphans.read(schemas.STAGING) if orphans.latest_version() is not None else None
-        parts = [x for x in (batch, held) if x is not None]
-        if not parts:
-            return
-        staged = parts[0].select(*schemas.STAGING_COLUMNS)
-        for x in parts[1:]:
-            staged = staged.unionByName(x)
-        staged = staged.persist()
-        try:
+        """Fold the staged rows ``batch``, if any, into master, with the held orphans of the same buckets."""
+        masters = BucketedTable(spark, self.master_root, "ref", self.buckets)
+        orphans = BucketedTable(spark, self.orphan_root, "ref", self.buckets)
+        new = batch.select(*schemas.STAGING_COLUMNS).persist() if batch is not None else spark.createDataFrame([], schemas.STAGING)
+
+        def staged(buckets: set[int]) -> DataFrame:
+            return new.unionByName(orphans.rows_in(buckets, schemas.STAGING))
+
+        def merged(master: DataFrame, buckets: set[int]) -> DataFrame:
             if self.log_root is not None and epoch_id is not None:
                 # Logged before the merge shows: a replayed trigger finds its row already there.
-                master = masters.read(schemas.MASTER)
+                others = orphans.rows_in(set(range(self.buckets)) - buckets, schemas.STAGING)
+                held = M.unmatched_staged(staged(buckets), master).unionByName(others)
                 log = BatchTable.create(spark, self.log_root, MERGE_LOG)
-                log.append(trigger_summary(master, staged, M.unmatched_staged(staged, master), epoch_id),
-                           f"trigger-{epoch_id:012d}")
-            base, _ = masters.update(lambda master: M.conform_master(M.merge_cases(master, staged)), schemas.MASTER)
-            orphans.publish(M.unmatched_staged(staged, masters.read_version(base, schemas.MASTER)))
+                log.append(trigger_summary(master, staged(buckets), held, epoch_id), f"trigger-{epoch_id:012d}")
+            return M.conform_master(M.merge_cases(master, staged(buckets)))
+
+        try:
+            touched = masters.buckets_of(new) if batch is not None else set()
+            version, touched = masters.update_buckets(touched, merged, schemas.MASTER)
+            known = masters.rows_in(touched, schemas.MASTER, version)
+            orphans.update_buckets(touched, lambda held, _: M.unmatched_staged(held.unionByName(new), known), schemas.STAGING)
         finally:
-            staged.unpersist()
+            if batch is not None:
+                new.unpersist()
 
 
 def merge_held(spark: SparkSession, master_root: str, orphan_root: str) -> None:
