@@ -23,6 +23,7 @@ skipped. Parsing uses Spark's variant type, so JSON types survive (``0`` and
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,10 @@ REASONS = ["bad_encoding", "malformed_json", "not_object", "missing_ref", "bad_r
 # optional zone ('Z' or +hh:mm). Text without a zone is read as UTC.
 ISO_DATETIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 ISO_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
-# Its shorter forms: the basic format, no seconds, a zone without colon or minutes.
+# Its other forms: the basic format, no seconds, a decimal comma, a zone without colon or minutes.
 ISO_SHORT = [(r"\A([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})", "$1-$2-$3T$4:$5"),
              (r"\A(.{16})([0-9]{2})", "$1:$2"), (r"\A(.{16})(?!:)", "$1:00"),
-             (r"(:[0-9.]+[+-][0-9]{2})([0-9]{2})\z", "$1:$2"), (r"(:[0-9.]+[+-][0-9]{2})\z", "$1:00")]
+             (r"(:[0-9]{2}),([0-9])", "$1.$2"), (r"(:[0-9.]+[+-][0-9]{2})([0-9]{2})\z", "$1:$2"), (r"(:[0-9.]+[+-][0-9]{2})\z", "$1:00")]
 # A number, a text that reads as one (as JSON text or with spaces around), or a boolean.
 AMOUNT = r"(?i)\A\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?(nan|inf|infinity)|true|false)\s*\z"
 
@@ -187,14 +188,16 @@ def normalize_states() -> Column:
 def ref_text() -> Column:
     """``Ref`` as text; a number with fraction or exponent keeps the digits of the message.
 
-    Parsing turns 1.50 into 1.5 and 1e3 into 1000.0, so such a number is looked up in the payload.
+    The variant turns 1.50 into 1.5 and 1e3 into 1000.0, so such a number is looked up in the text: strings are
+    taken out, but for the key, and nested lists and objects from the inside, until only top-level keys are left.
     """
-    ref = F.col("__ref")
-    kind = F.schema_of_variant(ref)
-    written = F.regexp_extract_all("__text", F.lit(r'"Ref"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
-    same = F.filter(written, lambda x: x.try_cast("double") == _vget(ref, "$", "double"))
+    kind = F.schema_of_variant(F.col("__ref"))
     text = _vget(F.col("__v"), "$.Ref", "string")
-    return F.when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+    bare = F.regexp_replace(F.regexp_replace("__text", r'("Ref"(?=\s*:))|"[^"\\]*+(?:\\.[^"\\]*+)*+"', "$1"), r"\A\s*\{", "")
+    inner = F.length(bare) - F.length(F.translate(bare, "{[", ""))
+    top = F.aggregate(F.sequence(F.lit(0), inner), bare, lambda left, _: F.regexp_replace(left, r"[\[{][^\[\]{}]*+[\]}]", ""))
+    written = F.regexp_extract_all(top, F.lit(r'"Ref"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    return F.when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.coalesce(F.try_element_at(written, F.lit(-1)), text)).otherwise(text)
 
 
 def _clean_fields() -> list[Column]:
@@ -203,12 +206,13 @@ def _clean_fields() -> list[Column]:
 
 
 def validate_messages(spark: SparkSession, df: DataFrame, payload: str = "payload",
-                      cleaned: bool = True) -> DataFrame:
+                      cleaned: bool = True, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``reject_reason`` (null when accepted) and the cleaned ``ref``, ``cuantia``, ``estado``.
 
     The cleaned fields are meaningful only for accepted rows; with
-    ``cleaned=False`` only the verdict is computed. Works the same on batch
-    and streaming DataFrames.
+    ``cleaned=False`` only the verdict is computed. ``parse`` may read the payload
+    in another way than ``parse_payloads``. Works the same on batch and
+    streaming DataFrames.
 
     The results come out of a one-row ``inline`` generator: the optimizer
     does not push a later filter on ``reject_reason`` below it, so the
@@ -220,7 +224,7 @@ def validate_messages(spark: SparkSession, df: DataFrame, payload: str = "payloa
     # repeated key keeps its last value instead of failing the parse.
     spark.conf.set(_DUP_KEYS, "true")
     try:
-        parsed = extract_fields(parse_payloads(df, payload))
+        parsed = extract_fields(parse(df) if parse else parse_payloads(df, payload))
         result = F.struct(_reason().alias("reject_reason"), *(_clean_fields() if cleaned else []))
         out = parsed.select(*df.columns, F.inline(F.array(result)))
     finally:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from docketflow.functions import payload as P
 from docketflow.schemas import MASTER_COLUMNS
+from docketflow.session import written_once
 
 _DUP_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
@@ -80,12 +81,13 @@ def type_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
         status = (F.when(v.isNull() | ~is_object, F.lit("malformed_json"))
                    .when(ref_text.isNull() | (ref_text == ""), F.lit("missing_ref"))
                    .when(bad_c | bad_e | bad_attr, F.lit("bad_value")))
-        out = df.select(
-            "line_no", F.when(is_object, ref_text).alias("ref"), status.alias("status"),
+        # Out of a one-row generator, below which no later filter moves: each line is parsed once.
+        out = df.select("line_no", F.inline(F.array(F.struct(
+            F.when(is_object, ref_text).alias("ref"), status.alias("status"),
             _vget(v, "$.Procedimiento", "string").alias("procedimiento"),
             _vget(v, "$.Juzgado", "string").alias("juzgado"),
             cuantia.alias("cuantia"), estado.alias("estado"),
-            P.iso_timestamp(_vget(v, "$.FechaCreacion", "string")).alias("fecha_creacion"))
+            P.iso_timestamp(_vget(v, "$.FechaCreacion", "string")).alias("fecha_creacion")))))
     finally:
         spark.conf.set(_DUP_KEYS, previous)
     return out
@@ -93,7 +95,7 @@ def type_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 def line_statuses(spark: SparkSession, lines: DataFrame, master: DataFrame) -> DataFrame:
     """Every line with its ref, final status and (for loaded lines) typed master columns."""
-    typed = type_lines(spark, lines)
+    typed = written_once(type_lines(spark, lines), "typed-lines")  # read three times below
     readable = typed.where(F.col("status").isNull() | (F.col("status") == "bad_value"))
     repeated = (readable.groupBy("ref").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                         .select("ref"))

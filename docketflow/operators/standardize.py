@@ -1,7 +1,7 @@
 """Repairing misspelt procedures, courts and states.
 
-Two texts match if they differ only in letter case, accents, white space at the ends and repeated white
-space. Comparisons use a collation that ignores case and accents, composed or decomposed.
+Two texts match if they differ only in letter case, accents (composed or decomposed), white space at the ends
+and repeated white space.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from docketflow.operators import workflow as W
 PROCEDURES = (W.VERBAL, W.ORDINARIO)
 COURT = "Juzgado"
 COURT_NUMBER = "[1-9]|[1-4][0-9]|50"
-_LOOSE = "UNICODE_CI_AI"
+_ACCENTED, _BARE = "àáâãäåèéêëìíîïòóôõöùúûüñçýÿ", "aaaaaaeeeeiiiiooooouuuuncyy"
 
 
 def _matches(a: Column, b: Column) -> Column:
-    return F.collate(a, _LOOSE) == F.collate(b, _LOOSE)
+    bare = lambda text: F.translate(F.lower(F.regexp_replace(text, r"[\x{300}-\x{36f}]", "")), _ACCENTED, _BARE)
+    return bare(a) == bare(b)
 
 
 def _tidy(text: Column) -> Column:

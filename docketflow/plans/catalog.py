@@ -6,7 +6,7 @@ as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
-from docketflow.plans import (bus_reports, dashboard, loading, merging, prediction, quality, snapshot,
+from docketflow.plans import (bus_reports, dashboard, investigations, loading, merging, prediction, quality, snapshot,
                               staging_reports, streams, upkeep, workflow_reports)
 
 
@@ -59,6 +59,7 @@ def all_queries() -> dict:
         "court_state_matrix": dashboard.court_state_matrix,
         "amount_quantiles_by_procedure": dashboard.amount_quantiles_by_procedure,
         "dashboard_refresh": dashboard.dashboard_refresh,
+        "dashboard_changes": dashboard.dashboard_changes,
         # data quality
         "master_quality_report": quality.master_quality_report,
         "duplicate_master_refs": quality.duplicate_master_refs,
@@ -88,6 +89,15 @@ def all_queries() -> dict:
         "master_change_feed": upkeep.master_change_feed,
         "reconcile_messages_with_staging": upkeep.reconcile_messages_with_staging,
         "refresh_master_from_messages": upkeep.refresh_master_from_messages,
+        # investigations
+        "suggest_refs_for_orphans": investigations.suggest_refs_for_orphans,
+        "align_cases_to_workflow": investigations.align_cases_to_workflow,
+        "entry_provenance": investigations.entry_provenance,
+        "case_versions": investigations.case_versions,
+        "step_survival": investigations.step_survival,
+        "branch_rate_changes": investigations.branch_rate_changes,
+        "message_key_catalogue": investigations.message_key_catalogue,
+        "recover_rejected_messages": investigations.recover_rejected_messages,
         # streaming
         "ingest_messages_to_staging": streams.ingest_messages_to_staging,
         "scheduled_merge_stream": streams.scheduled_merge_stream,
@@ -97,6 +107,7 @@ def all_queries() -> dict:
         "streaming_step_counts": streams.streaming_step_counts,
         "reject_rate_by_hour_stream": streams.reject_rate_by_hour_stream,
         "live_court_activity": streams.live_court_activity,
+        "bus_outages": streams.bus_outages,
         # prediction and anomalies
         "predict_case_duration": prediction.predict_case_duration,
         "duration_model_cv": prediction.duration_model_cv,

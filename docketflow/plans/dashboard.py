@@ -12,11 +12,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docketflow import schemas
 from docketflow.functions import history as H
 from docketflow.functions import timeutil as TU
+from docketflow.operators import merge as M
 from docketflow.operators import workflow as W
+from docketflow.operators.figures import follow_master
 from docketflow.plans import common
-
+from docketflow.session import fresh_work_dir
+from docketflow.sources.buckets import BucketedTable
+from docketflow.sources.store import VersionedTable
 
 
 def cases_by_procedure_of(master: DataFrame) -> DataFrame:
@@ -188,7 +193,25 @@ def refresh_dashboard(spark: SparkSession, master: DataFrame, rules: DataFrame,
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge staging into master, publish the new master, then rebuild every dashboard table from it."""
     from docketflow.plans.merging import merge_staging_into_master
-    from docketflow.session import fresh_work_dir
     work = fresh_work_dir(spark, "dashboard")
     master = merge_staging_into_master(spark, folder, store_root=f"{work}/master")
     return refresh_dashboard(spark, master, common.rules(spark, folder), f"{work}/tables")
+
+
+def dashboard_changes(spark: SparkSession, folder: str, master_root: str | None = None, figures_root: str | None = None) -> DataFrame:
+    """Merge staging into master and bring the stored dashboard figures along, reading only the cases that changed.
+
+    Returns each figure that the merge changed, before and after, but for numbers of cases. With ``master_root`` the merge builds on the
+    latest master there, and with ``figures_root`` the figures stored there follow it. By default both are made
+    from the folder's master first.
+    """
+    work = fresh_work_dir(spark, "dashboard")
+    masters = BucketedTable(spark, master_root or f"{work}/master", "ref")
+    figures = VersionedTable(spark, figures_root or f"{work}/figures")
+    rules, staged = common.rules(spark, folder), common.staging(spark, folder)
+    if masters.latest_version() is None:
+        masters.publish(common.master(spark, folder))
+    if figures.latest_version() is None:
+        follow_master(spark, figures, masters, rules)
+    masters.update_buckets(masters.buckets_of(staged), lambda master, _: M.conform_master(M.merge_cases(master, staged)), schemas.MASTER)
+    return follow_master(spark, figures, masters, rules).where("measure <> 'n_cases'")

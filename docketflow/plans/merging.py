@@ -7,6 +7,8 @@ DataFrame has a short lineage and reflects exactly what was published.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +20,32 @@ from docketflow.session import fresh_work_dir
 from docketflow.sources.store import VersionedTable
 
 
-def publish_master(spark: SparkSession, new_master: DataFrame, store_root: str) -> DataFrame:
-    """Write ``new_master`` as the next version of the store and read it back."""
-    store = VersionedTable(spark, store_root)
-    return store.read_version(store.publish(M.conform_master(new_master)), schemas.MASTER)
+def revise_master(spark: SparkSession, folder: str, change: Callable[[DataFrame], DataFrame], job: str,
+                  store_root: str | None = None) -> DataFrame:
+    """Publish ``change(master)`` as the next master and read it back.
+
+    With ``store_root`` the change applies to the latest version there, so it keeps what loads, merges and repairs
+    have committed; if another one is committed meanwhile, it is applied again to that. An empty store, or the
+    new one that is made without ``store_root``, starts from the folder's master.
+    """
+    store = VersionedTable(spark, store_root or fresh_work_dir(spark, job))
+    conformed = lambda master: M.conform_master(change(master))
+    if store.latest_version() is None:
+        version = store.publish(conformed(common.master(spark, folder)))
+    else:
+        _, version = store.update(conformed, schemas.MASTER)
+    return store.read_version(version, schemas.MASTER)
 
 
 def merge_staging_into_master(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Fold all staged updates into master and publish the new master."""
-    new = M.merge_cases(common.master(spark, folder), common.staging(spark, folder))
-    return publish_master(spark, new, store_root or fresh_work_dir(spark, "master"))
+    staged = common.staging(spark, folder)
+    return revise_master(spark, folder, lambda master: M.merge_cases(master, staged), "master", store_root)
 
 
 def normalize_master_histories(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Sort and de-duplicate every case's histories and publish the result."""
-    new = M.normalize_histories(common.master(spark, folder))
-    return publish_master(spark, new, store_root or fresh_work_dir(spark, "normalized-master"))
+    return revise_master(spark, folder, M.normalize_histories, "normalized-master", store_root)
 
 
 def replay_master_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

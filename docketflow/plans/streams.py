@@ -8,6 +8,7 @@ jobs run with a processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,8 +85,8 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("publish_date").cast("date").alias("publish_date"))
 
 
-def _keyed(spark, updates, keys, job):
-    work = fresh_work_dir(spark, job)
+def _keyed(spark, updates, keys, job, work=None):
+    work = work or fresh_work_dir(spark, job)
     q = MON.start_keyed_view(updates, f"{work}/view", keys, f"{work}/checkpoint", _name(job), available_now=True)
     run_to_completion(q)
     return VersionedTable(spark, f"{work}/view").read()
@@ -114,3 +115,14 @@ def live_court_activity(spark: SparkSession, folder: str) -> DataFrame:
     updates = MON.court_activity_updates(read_table_stream(spark, folder, "staged_updates"),
                                          common.master(spark, folder))
     return MON.court_activity(_keyed(spark, updates, ["juzgado", "ingest_date", "ref"], "live_court_activity"))
+
+
+def bus_outages(spark: SparkSession, folder: str, gap: dt.timedelta = dt.timedelta(hours=3), job: str | None = None) -> DataFrame:
+    """Bursts of bus traffic and the silences of more than ``gap`` between them, kept from the message stream.
+
+    Late rows may lengthen a burst or join two. With ``job``, a folder of the view and its checkpoint, a later
+    run goes on where the last one stopped.
+    """
+    micros = gap // dt.timedelta(microseconds=1)
+    updates = MON.traffic_updates(read_table_stream(spark, folder, "bus_messages"), micros)
+    return MON.bursts(_keyed(spark, updates, ["stretch"], "bus_outages", job), micros)

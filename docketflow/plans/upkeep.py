@@ -14,7 +14,7 @@ from docketflow.operators import standardize as S
 from docketflow.operators import workflow as W
 from docketflow.plans import common
 from docketflow.plans.dashboard import refresh_dashboard
-from docketflow.plans.merging import publish_master
+from docketflow.plans.merging import revise_master
 from docketflow.plans.quality import repeated_refs
 from docketflow.session import fresh_work_dir
 from docketflow.sources.store import BatchTable
@@ -43,28 +43,35 @@ def case_history_lookup(spark: SparkSession, folder: str, ref: str = "b29f54d6")
                         next_estado.alias("pending_estado"), next_cuantia.alias("pending_cuantia"))
 
 
-def consolidate_duplicate_cases(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
-    """Master with one row a ref, losing no history entry; published as a new master.
+def consolidate_duplicate_cases(spark: SparkSession, folder: str, report_path: str | None = None,
+                                store_root: str | None = None) -> DataFrame:
+    """Master with one row a ref, losing no history entry; published as the next master.
 
     Refs whose rows disagree on procedure, court or creation time are listed with all values under ``report_path``.
     """
-    master = common.master(spark, folder)
-    repeated = repeated_refs(master)
-    work = fresh_work_dir(spark, "consolidated")
     values = {c: F.sort_array(F.collect_set(c)).alias(c) for c in ("procedimiento", "juzgado", "fecha_creacion")}
+    judged = []
+
+    def change(master: DataFrame) -> DataFrame:
+        judged[:] = [master, repeated_refs(master)]
+        return M.consolidate(*judged)
+
+    new = revise_master(spark, folder, change, "consolidated", store_root)
+    master, repeated = judged
     (master.join(repeated.select("ref"), "ref", "left_semi").groupBy("ref").agg(*values.values())
-     .where(" or ".join(f"size({c}) > 1" for c in values)).write.parquet(report_path or f"{work}/disagreements"))
-    return publish_master(spark, M.consolidate(master, repeated), f"{work}/master")
+     .where(" or ".join(f"size({c}) > 1" for c in values)).write.parquet(report_path or fresh_work_dir(spark, "disagreements")))
+    return new
 
 
-def standardize_case_texts(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
-    """Master with misspelt procedures, courts and states repaired; published as a new master.
+def standardize_case_texts(spark: SparkSession, folder: str, report_path: str | None = None,
+                           store_root: str | None = None) -> DataFrame:
+    """Master with misspelt procedures, courts and states repaired; published as the next master.
 
     Texts that match no standard name are counted per column under ``report_path``.
     """
-    rules, work = common.rules(spark, folder), fresh_work_dir(spark, "standardized")
-    repaired = publish_master(spark, S.standardize(common.master(spark, folder), rules), f"{work}/master")
-    S.unmatched_texts(repaired, rules).write.parquet(report_path or f"{work}/unmatched")
+    rules = common.rules(spark, folder)
+    repaired = revise_master(spark, folder, lambda master: S.standardize(master, rules), "standardized", store_root)
+    S.unmatched_texts(repaired, rules).write.parquet(report_path or fresh_work_dir(spark, "unmatched"))
     return repaired
 
 
@@ -89,21 +96,26 @@ def reconcile_messages_with_staging(spark: SparkSession, folder: str) -> DataFra
             .agg(F.min("side").alias("found_in"), F.max("side").alias("other")).where("found_in = other").drop("other"))
 
 
-def refresh_master_from_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole flow once: clean all messages, add them to staging, merge, and rebuild the dashboards.
+def refresh_master_from_messages(spark: SparkSession, folder: str, staging_root: str | None = None, quarantine_root: str | None = None,
+                                 store_root: str | None = None, batch_id: str = "messages") -> DataFrame:
+    """The whole flow once: clean all messages, append them to staging, merge, and rebuild the dashboards.
 
-    Returns the new master. Staging, quarantine and dashboard tables are written beside it.
+    The messages join the existing tables ``staging_root`` and ``quarantine_root`` as batch ``batch_id``, once however
+    often the flow runs, and the merge builds on the latest master of ``store_root``. Without these, new tables are
+    made beside a new master, staging from the folder's. Returns the new master.
     """
     work = fresh_work_dir(spark, "refresh")
-    staging = BatchTable.create(spark, f"{work}/staging", schemas.STAGING)
-    quarantine = BatchTable.create(spark, f"{work}/quarantine", schemas.QUARANTINE)
-    staging.append(common.staging(spark, folder), "staged-before")
+    staging = BatchTable(spark, staging_root) if staging_root else BatchTable.create(spark, f"{work}/staging", schemas.STAGING)
+    quarantine = BatchTable(spark, quarantine_root) if quarantine_root else BatchTable.create(spark, f"{work}/quarantine", schemas.QUARANTINE)
+    if not staging_root:
+        staging.append(common.staging(spark, folder), "staged-before")
     validated = P.validate_messages(spark, common.bus(spark, folder)).persist()
     try:
-        staging.append(I.to_staging_rows(validated), "messages")
-        quarantine.append(I.to_quarantine_rows(validated), "messages")
+        staging.append(I.to_staging_rows(validated), batch_id)
+        quarantine.append(I.to_quarantine_rows(validated), batch_id)
     finally:
         validated.unpersist()
-    master = publish_master(spark, M.merge_cases(common.master(spark, folder), staging.read()), f"{work}/master")
+    staged = staging.read()
+    master = revise_master(spark, folder, lambda master: M.merge_cases(master, staged), "refreshed", store_root)
     refresh_dashboard(spark, master, common.rules(spark, folder), f"{work}/dashboard")
     return master

@@ -99,6 +99,16 @@ class VersionedTable:
             if fs.create_marker(self.spark, self._marker(base + 1), "\n".join([*kept, attempt])):
                 return base, base + 1
 
+    def difference(self, old: int, new: int, schema) -> tuple[DataFrame, DataFrame]:
+        """Rows of the folders that only version ``old`` has, and of those that only ``new`` has.
+
+        Rows in both are the unchanged ones of rewritten folders; folders that both versions share are not read.
+        """
+        one, other = self.folders(old), self.folders(new)
+        only = lambda names, without: [f"{self.root}/{n}" for n in names if n not in without]
+        read = lambda paths: self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return read(only(one, set(other))), read(only(other, set(one)))
+
     def read_version(self, version: int, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

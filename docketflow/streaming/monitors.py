@@ -8,7 +8,7 @@ number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,6 +64,29 @@ def court_activity(view: DataFrame) -> DataFrame:
         F.sum("n_updates").alias("n_updates"), F.sum("n_state_entries").alias("n_state_entries"), F.count(F.lit(1)).alias("n_cases"))
 
 
+def traffic_updates(messages: DataFrame, gap_micros: int) -> DataFrame:
+    """Per stretch of ``gap_micros``: first and last publish time and row count, as a streaming aggregate.
+
+    Rows of one stretch are never more than the gap apart, so bursts can be told from these few rows alone.
+    """
+    return (messages.groupBy(F.floor(F.unix_micros("publish_time") / F.lit(gap_micros)).alias("stretch"))
+                    .agg(F.min("publish_time").alias("first"), F.max("publish_time").alias("last"), F.count(F.lit(1)).alias("n_rows")))
+
+
+def bursts(view: DataFrame, gap_micros: int) -> DataFrame:
+    """Bursts of traffic from the maintained stretches, with the silence before each.
+
+    One task orders the stretches: a row for every ``gap`` with traffic, however many messages it had.
+    """
+    order = Window.orderBy("stretch")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    rows = view.withColumn("silence", silence).withColumn("begins", F.coalesce(F.col("silence") > gap_micros, F.lit(True)))
+    rows = rows.withColumn("burst", F.count_if("begins").over(order))
+    return rows.groupBy("burst").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n_rows").alias("n_rows"),
+        (F.max(F.when(F.col("begins"), F.col("silence"))) / 1e6).alias("silence_before_s")).drop("burst")
+
+
 def start_keyed_view(updates: DataFrame, root: str, keys: list[str], checkpoint: str,
                      query_name: str, available_now: bool = False,
                      processing_time: str | None = None) -> StreamingQuery:

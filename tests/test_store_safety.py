@@ -71,7 +71,7 @@ def test_replaced_and_compacted_batches(spark):
 @pytest.mark.parametrize("text,want", [
     ("2024-01-01T10:00Z", dt.datetime(2024, 1, 1, 10)), ("20240101T100000Z", dt.datetime(2024, 1, 1, 10)),
     ("20240101T1000", dt.datetime(2024, 1, 1, 10)), ("2024-01-01T10:00:00+0130", dt.datetime(2024, 1, 1, 8, 30)),
-    ("2024-01-01T10:00:00.5-01", dt.datetime(2024, 1, 1, 11, 0, 0, 500000)), ("2024-01-01T10:00:00Z\n", None),
+    ("2024-01-01T10:00:00,5Z", dt.datetime(2024, 1, 1, 10, 0, 0, 500000)), ("2024-01-01T10:00:00.5-01", dt.datetime(2024, 1, 1, 11, 0, 0, 500000)), ("2024-01-01T10:00:00Z\n", None),
     ("2024-01-01", None), ("10:00:00", None), ("2024-13-01T10:00:00Z", None)])
 def test_iso_timestamps(spark, text, want):
     assert spark.range(1).select(P.iso_timestamp(F.lit(text)).alias("t")).first().t == want
@@ -82,7 +82,7 @@ def test_amounts_and_numeric_refs(spark):
         return f'{{"Ref":{ref},"Cuantia":[{{"importe":{amount},"timestamp":"2024-01-01T00:00:00Z"}}]}}'
 
     amounts = {"1.5": 1.5, '"12.5"': 12.5, '" 7 "': 7.0, "true": 1.0, '"1e2"': 100.0, '"12.5d"': None, '"0x1p3"': None, '"n/d"': None}
-    refs = {"1.50": "1.50", "1e3": "1e3", "12": "12", "-0.5": "-0.5", '"a"': "a"}
+    refs = {"1.50": "1.50", "1e3": "1e3", "12": "12", "-0.5": "-0.5", '"a"': "a", '1.50,"x":{"Ref":1.5,"y":[{"Ref":1.5}]},"z":"{\\\"Ref\\\":1.5"': "1.50"}
     rows = [(message(amount=a),) for a in amounts] + [(message(ref=r),) for r in refs] + [(message() + " x",), (message() + ',"x"',)]
     got = P.validate_messages(spark, spark.createDataFrame(rows, "payload string").coalesce(1)).collect()
     assert [r.cuantia[0].importe if r.reject_reason is None else None for r in got[:len(amounts)]] == list(amounts.values())

@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketflow import schemas
+from docketflow.functions import payload as P
+from docketflow.operators import loader as L
 from docketflow.operators import merge as M
 from docketflow.operators import standardize as S
 from docketflow.operators import workflow as W
-from docketflow.plans import loading, quality, upkeep, workflow_reports
+from docketflow.plans import common, loading, merging, quality, upkeep, workflow_reports
+from docketflow.sources.store import BatchTable, VersionedTable
 from tests.conftest import table_folder
 from tests.helpers import amounts, master_df, rules_df, staging_df, states, t
 
@@ -60,15 +63,49 @@ def test_feed_and_stored_entries_are_the_merged_history(spark):
     assert M.change_feed(M.merge_cases(master, staging), staging).count() == 0
 
 
-def test_reconciliation_and_refresh(spark):
+def canon(df):
+    return sorted(tuple(str(x) for x in r) for r in df.select(*schemas.MASTER_COLUMNS).collect())
+
+
+def test_reconciliation(spark):
     odd = table_folder("odd")
-    sides = {r.found_in for r in upkeep.reconcile_messages_with_staging(spark, odd).collect()}
-    assert sides <= {"bus", "staging"} and sides
-    master = spark.read.schema(schemas.MASTER).parquet(f"{odd}/case_master.parquet")
-    new = upkeep.refresh_master_from_messages(spark, odd)
-    assert new.count() == master.count()
-    loaded = loading.load_new_cases(spark, odd).where("status = 'loaded'").count()
-    assert loading.load_cases_and_merge(spark, odd).count() == master.count() + loaded
+    accepted, _ = P.split_rejects(P.validate_messages(spark, common.bus(spark, odd)))
+    entries = lambda rows: {(r.ref, history, str(e[value]), e.timestamp) for r in rows.collect() for history, value in (("estado", "estado"), ("cuantia", "importe"))
+                            for e in r[history] if e[value] is not None and e.timestamp is not None}
+    bus, staged = entries(accepted), entries(common.staging(spark, odd))
+    got = {(r.ref, r.history, str(r.estado if r.history == "estado" else r.importe), r.timestamp, r.found_in) for r in upkeep.reconcile_messages_with_staging(spark, odd).collect()}
+    assert got == {(*e, "bus") for e in bus - staged} | {(*e, "staging") for e in staged - bus} and got
+
+
+def test_refresh_and_load_with_merge(spark):
+    odd = table_folder("odd")
+    master, staging = common.master(spark, odd), common.staging(spark, odd)
+    accepted, _ = P.split_rejects(P.validate_messages(spark, common.bus(spark, odd)))
+    every = staging.unionByName(accepted.select("ref", "cuantia", "estado").withColumn("ingestion_timestamp", F.lit(t(0))))
+    assert canon(upkeep.refresh_master_from_messages(spark, odd)) == canon(M.merge_cases(master, every))
+    lines = L.loaded_rows(L.line_statuses(spark, spark.read.parquet(f"{odd}/case_load_rows.parquet"), master))
+    assert canon(loading.load_cases_and_merge(spark, odd)) == canon(M.merge_cases(master.unionByName(lines), staging))
+
+
+def test_writers_share_one_master(spark, folder):
+    """Merges, repairs and the full refresh keep cases that a load committed in between."""
+    work = tempfile.mkdtemp(prefix="docketflow-shared-")
+    store, root = VersionedTable(spark, f"{work}/master"), f"{work}/master"
+    merging.merge_staging_into_master(spark, folder, root)
+    line = lambda i: spark.createDataFrame([(i, "f", f'{{"Ref":"new{i}","Procedimiento":"verbal"}}')], schemas.CASE_LOAD_ROWS)
+    spark.createDataFrame([(1, t(1), 1, b'{"Ref":"new0","Estado":[{"estado":"Vista","timestamp":"2024-01-01T00:00:00Z"}]}')],
+                          schemas.BUS_MESSAGE).write.mode("ignore").parquet(f"{folder}/bus_messages.parquet")
+    tables = [BatchTable.create(spark, f"{work}/{name}", schema).root for name, schema in (("staging", schemas.STAGING), ("quarantine", schemas.QUARANTINE))]
+    writers = [lambda: upkeep.refresh_master_from_messages(spark, folder, *tables, root), lambda: upkeep.standardize_case_texts(spark, folder, store_root=root),
+               lambda: upkeep.consolidate_duplicate_cases(spark, folder, store_root=root), lambda: merging.normalize_master_histories(spark, folder, root),
+               lambda: merging.merge_staging_into_master(spark, folder, root)]
+    for i, write in enumerate(writers):
+        assert loading.load_cases(spark, line(i), root, f"{work}/{i}").first().status == "loaded"
+        refs = {r.ref for r in write().collect()}
+        assert refs == {"a", "b", "c", *[f"new{k}" for k in range(i + 1)]}
+    got = {r.ref: r for r in store.read(schemas.MASTER).collect()}
+    assert [e.estado for e in got["new0"].estado] == ["Vista"] and len(got) == 8 and got["new0"].procedimiento == "Verbal"
+    assert BatchTable(spark, tables[0]).read().count() == 1
 
 
 def test_flow_without_rules_and_line_ends(spark, folder):
@@ -91,20 +128,20 @@ def test_amount_texts(spark):
 
 def test_misspelt_texts_are_repaired(spark):
     rows = [("a", "ORDINARIO ", "juzgado  07", amounts((5, 1), (5, 1)), states((" contestacion", 2), ("Demanda", 1), (None, None), ("SENTENCIA\u00a0 Definitiva", 3))),
-            ("b", "verbál", "JUZGADO 50", None, None), ("c", "Monitorio", "Juzgado 51", [], states(("Contestacio\u0301n", 1), ("Suspendido", 2), ("Suspendido", 3))),
+            ("b", "verbál", "JUZGADO 50", None, None), ("f", "\uff36erbal", "Juz\u200bgado 5", None, None), ("c", "Monitorio", "Juzgado 51", [], states(("Contestacio\u0301n", 1), ("Suspendido", 2), ("Suspendido", 3))),
             ("d", None, None, None, []), ("e", "Verbal", "Juzgado 00", None, states(("Oposicion  a  Recurso", None)))]
     master = master_df(spark, rows)
     once = S.standardize(master, rules_df(spark))
     got = {r.ref: (r.procedimiento, r.juzgado, r.estado and [tuple(x) for x in r.estado]) for r in once.collect()}
     assert got == {
         "a": ("Ordinario", "Juzgado 7", states(("Contestación", 2), ("Demanda", 1), (None, None), ("Sentencia definitiva", 3))),
-        "b": ("Verbal", "Juzgado 50", None),
+        "b": ("Verbal", "Juzgado 50", None), "f": ("\uff36erbal", "Juz\u200bgado 5", None),  # other letters, not other accents
         "c": ("Monitorio", "Juzgado 51", states(("Contestación", 1), ("Suspendido", 2), ("Suspendido", 3))),
         "d": (None, None, []), "e": ("Verbal", "Juzgado 00", states(("Oposición a recurso", None)))}
     assert S.standardize(once, rules_df(spark)).exceptAll(once).count() == 0
     assert once.select("ref", "cuantia", "fecha_creacion").exceptAll(master.select("ref", "cuantia", "fecha_creacion")).count() == 0
     assert {tuple(r) for r in S.unmatched_texts(once, rules_df(spark)).collect()} == {
-        ("procedimiento", "Monitorio", 1), ("juzgado", "Juzgado 51", 1), ("juzgado", "Juzgado 00", 1), ("estado", "Suspendido", 2)}
+        ("procedimiento", "\uff36erbal", 1), ("juzgado", "Juz\u200bgado 5", 1), ("procedimiento", "Monitorio", 1), ("juzgado", "Juzgado 51", 1), ("juzgado", "Juzgado 00", 1), ("estado", "Suspendido", 2)}
 
 
 def test_drawn_events_follow_the_declared_shares(spark):
