@@ -9,46 +9,56 @@ A long passage needs no variation to be told from chance: it recurs once two dif
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.llm.common import saved
 
-_STARTS = r"(?<=\n|[.!?] )"  # after a line's end, and after a sentence's end within a line
+_MARKS = ("\n", ". ", "! ", "? ")  # a sentence starts behind a line's end, and behind a sentence's end within a line
+_CUT = "\x01"
 
 
 def sentences(text):
     """The sentences of every line, each with the space or line end behind it."""
-    return F.split(text, _STARTS)
+    marked = F.col(text)
+    for mark in _MARKS:
+        marked = F.replace(marked, F.lit(mark), F.lit(mark + _CUT))
+    # Plain replacing is several times faster than an expression that looks behind, which serves texts that hold the cut itself.
+    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, r"(?<=\n|[.!?] )")).otherwise(F.split(marked, _CUT))
 
 
-def lines_of(docs: DataFrame, doc_id: str, text: str, lead: int, min_tokens: int) -> DataFrame:
-    """One row per sentence with words: document key, sentence number ``at``, ``k`` (the same without blank ones), ``n`` tokens and ``exact``, their hash.
+def lines_of(docs: DataFrame, text: str, lead: int, min_tokens: int) -> DataFrame:
+    """One row per sentence with words: its text's hash ``content``, sentence number ``at``, ``k`` (the same without blank ones), ``n`` tokens and ``exact``, their hash.
 
     Sentences of ``min_tokens`` or more, not mostly variables, also have a ``node`` (count and leading tokens) and the three template ``paths`` below it.
     """
-    words = lambda line: F.array_remove(F.split(F.translate(line, "\t\n\r\x0b\x0c", "     "), " "), "")
-
-    def parsed(line, at):
-        part = lambda tokens, exact: F.struct(at.alias("at"), tokens.alias("tokens"), exact.alias("exact"))
-        masked = F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
-        return F.when(line.rlike("[0-9]"), part(words(masked), F.xxhash64(words(line)))).otherwise(part(words(line), F.lit(None).cast("long")))
+    numbered = F.transform(sentences(text), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+    line, rare = F.col("line"), "\t\r\x0b\x0c"  # white space besides blanks and line ends
+    spaced = reduce(or_, [F.contains(text, F.lit(c)) for c in rare])
+    lines = F.filter(numbered, lambda s: s["line"].rlike("[^ \t-\r]"))
+    # What belongs to the text is made below the generator, once a text and not once a sentence. An outer one, as the
+    # optimizer has the input of others made twice, to leave out empty ones first.
+    rows = docs.select(F.xxhash64(text).alias("content"), spaced.alias("spaced"), lines.alias("lines"))
+    rows = rows.select("content", "spaced", F.posexplode_outer("lines").alias("k", "s")).where("k is not null").select("content", "spaced", "k", "s.*")
+    blank = lambda x: F.when(F.col("spaced"), F.translate(x, f"\n{rare}", " " * 5)).otherwise(F.replace(x, F.lit("\n"), F.lit(" ")))
+    words = lambda x: F.array_remove(F.split(blank(x), " "), "")
+    masked = F.regexp_replace("line", r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
+    rows = rows.withColumn("words", words(line)).withColumn("tokens", F.when(line.rlike("[0-9]"), words(masked)).otherwise(F.col("words")))
 
     step = F.greatest(F.ceil((F.col("n") - lead) / 3).cast("int"), F.lit(0))
     fields = F.array(*[F.xxhash64(F.slice("tokens", F.lit(lead + 1) + step * k, step)) for k in range(3)])
     path = lambda k: F.xxhash64("node", F.lit(k), *[F.col("fields")[i] for i in range(3) if i != k])
     fixed = (F.col("n") >= min_tokens) & (2 * F.size(F.array_remove("tokens", "<*>")) >= F.col("n"))
-    # Tokens are made below the generator, so that later filters don't make them again.
-    return (docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"),
-                        F.posexplode(F.filter(F.transform(sentences(text), parsed), lambda s: F.size(s["tokens"]) > 0)).alias("k", "s"))
-            .select("id", "content", "k", "s.*").withColumn("n", F.size("tokens"))
-            .select("id", "content", "at", "k", "n", "exact", fixed.alias("fixed"), F.xxhash64("n", F.slice("tokens", 1, lead)).alias("node"), fields.alias("fields"))
-            .select("id", "content", "at", "k", "n", F.coalesce("exact", F.xxhash64("node", "fields")).alias("exact"),
-                    F.when(F.col("fixed"), F.col("node")).alias("node"), F.when(F.col("fixed"), F.array(*[path(k) for k in range(3)])).alias("paths")))
+    return (rows.withColumn("n", F.size("tokens"))
+            .select("content", "at", "k", "n", F.xxhash64("words").alias("exact"), F.when(fixed, F.xxhash64("n", F.slice("tokens", 1, lead))).alias("node"), fields.alias("fields"))
+            .select("content", "at", "k", "n", "exact", "node", F.when(F.col("node").isNotNull(), F.array(*[path(k) for k in range(3)])).alias("paths")))
 
 
 def repeated_passages(lines: DataFrame, min_words: int) -> DataFrame:
-    """``id``, ``content`` and ``ats``: the sentences of passages that two different texts hold word for word.
+    """``content`` and ``ats``: the sentences of passages that two different texts hold word for word.
 
     A passage is a run of consecutive sentences of ``min_words`` or more in total. The shortest such runs
     from each sentence on, and up to each sentence, together cover every longer one.
@@ -57,18 +67,19 @@ def repeated_passages(lines: DataFrame, min_words: int) -> DataFrame:
         held = rows.groupBy(key).agg(F.min("content").alias("one"), F.max("content").alias("other"))
         return saved(held.where("one <> other").select(key), "passages")
 
-    alike = (lines.select("id", "content", "at", "k", "n", "exact").join(shared(lines, "exact"), "exact", "left_semi")
-             .groupBy("id", "content").agg(F.collect_set(F.struct("k", "at", "n", "exact")).alias("s"))
-             .select("id", "content", F.inline("s")))
-    run = Window.partitionBy("id", "content", "run")
+    alike = (lines.select("content", "at", "k", "n", "exact").join(shared(lines, "exact"), "exact", "left_semi")
+             .groupBy("content").agg(F.collect_set(F.struct("k", "at", "n", "exact")).alias("s"))
+             .where(F.aggregate("s", F.lit(0), lambda words, x: words + x["n"]) >= min_words).select("content", F.inline("s")))
+    run = Window.partitionBy("content", "run")
     ahead, behind = run.orderBy("start").rangeBetween(0, min_words - 1), run.orderBy("end").rangeBetween(1 - min_words, 0)
     part = lambda over: F.struct(F.sum("n").over(over).alias("words"), F.collect_list(F.struct("at", "exact")).over(over).alias("s"))
-    runs = saved(alike.withColumn("run", F.col("k") - F.row_number().over(Window.partitionBy("id", "content").orderBy("k")))
-                 .withColumn("end", F.sum("n").over(run.orderBy("k"))).withColumn("start", F.col("end") - F.col("n"))
-                 .select("id", "content", part(ahead).alias("ahead"), part(behind).alias("behind"))
-                 .select("id", "content", F.inline(F.array("ahead", "behind"))).where(F.col("words") >= min_words)
-                 .select("id", "content", F.col("s.at").alias("ats"), F.xxhash64("s.exact").alias("passage")), "passages")
-    return runs.join(shared(runs, "passage"), "passage", "left_semi").select("id", "content", "ats")
+    long = (alike.withColumn("run", F.col("k") - F.row_number().over(Window.partitionBy("content").orderBy("k")))
+            .withColumn("all", F.sum("n").over(run)).where(F.col("all") >= min_words))
+    runs = saved(long.withColumn("end", F.sum("n").over(run.orderBy("k"))).withColumn("start", F.col("end") - F.col("n"))
+                 .select("content", part(ahead).alias("ahead"), part(behind).alias("behind"))
+                 .select("content", F.inline(F.array("ahead", "behind"))).where(F.col("words") >= min_words)
+                 .select("content", F.col("s.at").alias("ats"), F.xxhash64("s.exact").alias("passage")), "passages")
+    return runs.join(shared(runs, "passage"), "passage", "left_semi").select("content", "ats")
 
 
 def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6, lead: int = 3, min_words: int = 50,
@@ -84,22 +95,24 @@ def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6
     def shared(keys: DataFrame, key: str) -> DataFrame:
         return saved(keys.distinct().groupBy(key).count().where(F.col("count") >= min_texts).select(key), "templates")
 
-    lines = saved(lines_of(docs, doc_id, text, lead, min_tokens), "template-lines")
+    # Equal texts lose the same sentences, so a text's hash stands for all its copies until the last join.
+    lines = saved(lines_of(docs, text, lead, min_tokens), "template-lines")
     passages = repeated_passages(lines, min_words)
     # Few nodes are shared by enough texts; only below those can a path be.
-    lines = lines.where("node is not null").select("id", "content", "at", "node", "paths")
-    lines = saved(lines.join(shared(lines.select("content", "node"), "node"), "node", "left_semi"), "template-lines")
+    lines = lines.where("node is not null")
+    nodes = shared(lines.select("content", "node"), "node")
+    lines = saved(lines.select("content", "at", "node", "paths").join(nodes, "node", "left_semi").select("content", "at", "paths"), "template-lines")
     recurring = shared(lines.select("content", F.explode("paths").alias("path")), "path")
-    dropped = (lines.select("id", "content", "at", F.explode("paths").alias("path")).join(recurring, "path", "left_semi")
-               .select("id", "content", F.array("at").alias("ats")).union(passages)
-               .groupBy(F.col("id").alias("i"), F.col("content").alias("c")).agg(F.array_distinct(F.flatten(F.collect_set("ats"))).alias("gone")))
+    dropped = (lines.select("content", "at", F.explode("paths").alias("path")).join(recurring, "path", "left_semi")
+               .select("content", F.array("at").alias("ats")).union(passages)
+               .groupBy(F.col("content").alias("c")).agg(F.array_distinct(F.flatten(F.collect_set("ats"))).alias("gone")))
 
     def without(part, at):
         inside = (at > 0) & ~F.get("parts", at - 1).endswith("\n")
         return F.when(~F.array_contains("gone", at), part).when(inside & part.endswith("\n"), "\n").otherwise("")
 
     return (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body"), F.xxhash64(text).alias("content"))
-            .join(dropped.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("i")) & (F.col("content") == F.col("c")), "left")
+            .join(dropped.hint("shuffle_hash"), F.col("content") == F.col("c"), "left")
             .withColumn("parts", sentences("body"))
             .select(F.col("id").alias(doc_id), F.coalesce(F.array_size("parts"), F.lit(0)).alias("n_sentences"),
                     F.coalesce(F.array_size("gone"), F.lit(0)).alias("n_dropped"),
