@@ -49,7 +49,7 @@ class BucketedTable(VersionedTable):
 
     def _read(self, names: list[str], schema) -> DataFrame:
         if not names:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # the optimizer drops it from unions
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}" for name in names])
 
     def _write_split(self, df: DataFrame) -> list[str]:
@@ -69,7 +69,7 @@ class BucketedTable(VersionedTable):
             base = self.latest_version()
             split, whole = self.layout(base) if base is not None else ({}, [])
             unsplit = self._read(whole, schema)
-            buckets = touched | (self.buckets_of(unsplit) if whole else set())
+            buckets = touched | (self.buckets_of(unsplit) if whole and len(touched) < self.buckets else set())
             if base is not None and not buckets:
                 return base, buckets
             old = [name for name, b in split.items() if b in buckets]

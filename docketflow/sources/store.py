@@ -106,7 +106,7 @@ class VersionedTable:
         """
         one, other = self.folders(old), self.folders(new)
         only = lambda names, without: [f"{self.root}/{n}" for n in names if n not in without]
-        read = lambda paths: self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        read = lambda paths: self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema).limit(0)
         return read(only(one, set(other))), read(only(other, set(one)))
 
     def read_version(self, version: int, schema=None) -> DataFrame:

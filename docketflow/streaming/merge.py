@@ -81,7 +81,7 @@ class MergeBatch:
         """Fold the staged rows ``batch``, if any, into master, with the held orphans of the same buckets."""
         masters = BucketedTable(spark, self.master_root, "ref", self.buckets)
         orphans = BucketedTable(spark, self.orphan_root, "ref", self.buckets)
-        new = batch.select(*schemas.STAGING_COLUMNS).persist() if batch is not None else spark.createDataFrame([], schemas.STAGING)
+        new = batch.select(*schemas.STAGING_COLUMNS).persist() if batch is not None else spark.createDataFrame([], schemas.STAGING).limit(0)
 
         def staged(buckets: set[int]) -> DataFrame:
             return new.unionByName(orphans.rows_in(buckets, schemas.STAGING))
