@@ -33,7 +33,7 @@ def sentences(text):
 def lines_of(docs: DataFrame, text: str, lead: int, min_tokens: int) -> DataFrame:
     """One row per sentence with words: its text's hash ``content``, sentence number ``at``, ``k`` (the same without blank ones), ``n`` tokens and ``exact``, their hash.
 
-    Sentences of ``min_tokens`` or more, not mostly variables, also have a ``node`` (count and leading tokens) and the three template ``paths`` below it.
+    Sentences of ``min_tokens`` or more, not mostly variables, also have a ``node`` (count and leading tokens). ``fields`` are hashes of three parts of the other tokens.
     """
     numbered = F.transform(sentences(text), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
     line, rare = F.col("line"), "\t\r\x0b\x0c"  # white space besides blanks and line ends
@@ -49,12 +49,10 @@ def lines_of(docs: DataFrame, text: str, lead: int, min_tokens: int) -> DataFram
     rows = rows.withColumn("words", words(line)).withColumn("tokens", F.when(line.rlike("[0-9]"), words(masked)).otherwise(F.col("words")))
 
     step = F.greatest(F.ceil((F.col("n") - lead) / 3).cast("int"), F.lit(0))
-    fields = F.array(*[F.xxhash64(F.slice("tokens", F.lit(lead + 1) + step * k, step)) for k in range(3)])
-    path = lambda k: F.xxhash64("node", F.lit(k), *[F.col("fields")[i] for i in range(3) if i != k])
+    fields = F.array(*[F.hash(F.slice("tokens", F.lit(lead + 1) + step * k, step)) for k in range(3)])
     fixed = (F.col("n") >= min_tokens) & (2 * F.size(F.array_remove("tokens", "<*>")) >= F.col("n"))
     return (rows.withColumn("n", F.size("tokens"))
-            .select("content", "at", "k", "n", F.xxhash64("words").alias("exact"), F.when(fixed, F.xxhash64("n", F.slice("tokens", 1, lead))).alias("node"), fields.alias("fields"))
-            .select("content", "at", "k", "n", "exact", "node", F.when(F.col("node").isNotNull(), F.array(*[path(k) for k in range(3)])).alias("paths")))
+            .select("content", "at", "k", "n", F.xxhash64("words").alias("exact"), F.when(fixed, F.xxhash64("n", F.slice("tokens", 1, lead))).alias("node"), fields.alias("fields")))
 
 
 def repeated_passages(lines: DataFrame, min_words: int) -> DataFrame:
@@ -101,7 +99,8 @@ def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6
     # Few nodes are shared by enough texts; only below those can a path be.
     lines = lines.where("node is not null")
     nodes = shared(lines.select("content", "node"), "node")
-    lines = saved(lines.select("content", "at", "node", "paths").join(nodes, "node", "left_semi").select("content", "at", "paths"), "template-lines")
+    paths = F.array(*[F.xxhash64("node", F.lit(k), *[F.col("fields")[i] for i in range(3) if i != k]) for k in range(3)])
+    lines = saved(lines.select("content", "at", "node", "fields").join(nodes, "node", "left_semi").select("content", "at", paths.alias("paths")), "template-lines")
     recurring = shared(lines.select("content", F.explode("paths").alias("path")), "path")
     dropped = (lines.select("content", "at", F.explode("paths").alias("path")).join(recurring, "path", "left_semi")
                .select("content", F.array("at").alias("ats")).union(passages)
