@@ -105,6 +105,7 @@ def drop_template_lines(docs: DataFrame, min_texts: int = 3, min_tokens: int = 6
     dropped = (lines.select("content", "at", F.explode("paths").alias("path")).join(recurring, "path", "left_semi")
                .select("content", F.array("at").alias("ats")).union(passages)
                .groupBy(F.col("content").alias("c")).agg(F.array_distinct(F.flatten(F.collect_set("ats"))).alias("gone")))
+    dropped = saved(dropped, "dropped-sentences")  # joined as a plain scan, so that the many copies of one text can be split
 
     def without(part, at):
         inside = (at > 0) & ~F.get("parts", at - 1).endswith("\n")
