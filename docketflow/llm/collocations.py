@@ -1,37 +1,122 @@
 """Phrases whose words stand together more often than the words alone explain.
 
-Each word starts one window of the longest length, its followers beside it as columns and nulls behind a
+Each word leads one window of the longest length, its followers beside it as columns and nulls behind a
 piece's end. Only these windows are counted: every shorter phrase is a prefix of them, so one ROLLUP over
 the window's columns sums all lengths at once, down to the words of a language.
+
+Most windows are rare, so a first pass counts hashed pairs of neighbours, and a window ends before the
+first pair that is too rare for any phrase. A hash shared by several pairs only keeps windows longer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from importlib.resources import files
+from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketflow.llm.common import saved
+from docketflow.llm.common import portions, saved
+from docketflow.llm.words import hashes, runs
 
 STATEMENT = files("docketflow.llm").joinpath("sql/frequent_collocations.sql").read_text(encoding="utf-8")  # the same result in SQL
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_ENDS = ".,;:!?\n\x0b\x0c\r"  # a phrase does not reach over these
+FILTER_BITS = 1 << 28  # 32 MB, the most that the filter of frequent pairs takes
+_BUCKET = 1 << 15  # bits in one value of bitmap_construct_agg
+_ENDS = b".,;:!?\n\x0b\x0c\r"  # a phrase does not reach over these
+_PLAIN = bytes.maketrans(_ENDS + b"\t", b"\n" * len(_ENDS) + b" ")
+_PORTION = 1 << 23
+
+
+class Words:
+    """The words of many texts: ``code`` of each in the dictionary ``known``, its ``group`` and its ``piece``."""
+
+    def __init__(self, groups: pa.Array, texts: pa.Array):
+        parts = [t or b"" for t in texts.to_pylist()]
+        buffer = np.frombuffer(b"\n".join(parts).lower().translate(_PLAIN), np.uint8)
+        inside = (buffer != 32) & (buffer != 10)
+        first, last = runs(inside)
+        offsets = np.zeros(len(first) + 1, np.int32)
+        np.cumsum(last - first, out=offsets[1:])
+        words = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(buffer[inside])]).dictionary_encode()
+        self.known, self.code = words.dictionary, words.indices.to_numpy().astype(np.int64)
+        self.piece = np.searchsorted(np.flatnonzero(buffer == 10), first)
+        groups = groups.dictionary_encode()
+        self.groups = groups.dictionary
+        starts = np.cumsum([0, *[len(t) + 1 for t in parts[:-1]]])
+        self.group = groups.indices.to_numpy().astype(np.int64)[np.searchsorted(starts, first, "right") - 1]
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word but the last has its next one in the same piece, and a hash of 40 bits of both and their group."""
+        ends = np.frombuffer(self.known.buffers()[1], np.int32)[:len(self.known) + 1].astype(np.int64)
+        word = hashes(np.frombuffer(self.known.buffers()[2], np.uint8), ends[:-1], ends[1:])
+        group = np.array([crc32(g.encode()) for g in self.groups.to_pylist()], np.uint64)
+        x = word[self.code[:-1]] * np.uint64(0x9E3779B97F4A7C15) + word[self.code[1:]] + group[self.group[:-1]]
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return self.piece[:-1] == self.piece[1:], (x >> np.uint64(24)).astype(np.int64)
+
+
+def frequent_pairs(rows: DataFrame, min_count: int) -> np.ndarray:
+    """A bit for each pair hash of ``rows(grp, text)`` found ``min_count`` times, at its remainder by the number of bits."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in portions(batches, "text", _PORTION):
+            words = Words(part.column("grp"), part.column("text"))
+            if len(words.code) > 1:
+                joined, pair = words.pairs()
+                yield pa.record_batch([pa.array(x) for x in np.unique(pair[joined], return_counts=True)], names=["pair", "n"])
+
+    found = saved(rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") >= min_count).select("pair"), "pairs")
+    bits = _BUCKET
+    wanted = min(FILTER_BITS, 32 * found.count())
+    while bits < wanted:
+        bits *= 2
+    at = F.pmod("pair", F.lit(bits)) + 1  # buckets and positions count from 1
+    filled = found.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    out = np.zeros((bits // _BUCKET, _BUCKET // 8), np.uint8)
+    for r in filled.toLocalIterator():
+        out[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return out.ravel()
+
+
+def windows(rows: DataFrame, size: int, min_count: int) -> DataFrame:
+    """``grp``, the word ``w1``, the next ones of its piece ``w2`` .. ``w<size>`` and how often (``n``) a part of the texts holds them.
+
+    Followers are null behind the end of a piece and from the first pair on that occurs less than ``min_count`` times.
+    """
+    names = [f"w{k + 1}" for k in range(size)]
+    frequent = rows.sparkSession.sparkContext.broadcast(frequent_pairs(rows, min_count))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in portions(batches, "text", _PORTION):
+            words = Words(part.column("grp"), part.column("text"))
+            if not len(words.code):
+                continue
+            goes_on, pair = words.pairs()
+            at = pair & (8 * len(frequent.value) - 1)
+            goes_on &= (frequent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            base = len(words.known) + 1
+            columns, key, alive = [words.code], words.group * base + words.code, np.ones(len(words.code), bool)
+            for k in range(1, size):
+                alive[-k:] = False
+                alive[:-k] &= goes_on[k - 1:]
+                follower = np.full(len(alive), -1)
+                follower[:-k] = np.where(alive[:-k], words.code[k:], -1)
+                columns.append(follower)
+                key = np.unique(key, return_inverse=True)[1] * base + follower + 1  # below 2**63 for any portion
+            _, place, n = np.unique(key, return_index=True, return_counts=True)
+            taken = [words.known.take(pa.array(c[place], mask=c[place] < 0)) for c in columns]
+            yield pa.record_batch([words.groups.take(pa.array(words.group[place])), *taken, pa.array(n)], names=["grp", *names, "n"])
 
-def windows(docs: DataFrame, size: int, group: Column, text: str = "text") -> DataFrame:
-    """One row per word: its ``grp``, the word ``w1`` and the next ones of its piece ``w2`` .. ``w<size>``, null behind the end."""
-    plain = F.translate(F.col(text), _UPPER + _ENDS + "\t", _LOWER + "\n" * len(_ENDS) + " ")
-    pieces = docs.select(group.alias("grp"), F.explode(F.split(plain, "\n")).alias("piece")).where("piece <> ''")
-    words = pieces.select("grp", F.array_remove(F.split("piece", " "), "").alias("w"))
-    shifted = [F.slice("w", k + 1, F.size("w") + 1) if k else F.col("w") for k in range(size)]
-    return words.select("grp", F.inline(F.arrays_zip(*shifted)).alias(*[f"w{k + 1}" for k in range(size)]))
+    return rows.mapInArrow(count, ", ".join(f"{c} string" for c in ["grp", *names]) + ", n long")
 
 
 def phrase_counts(rows: DataFrame, size: int, min_count: int) -> DataFrame:
     """``grp``, ``phrase``, its ``words`` and count ``a`` for phrases of 1 to ``size`` words found ``min_count`` times, and each group's total with 0 words."""
     names = [f"w{k + 1}" for k in range(size)]
-    summed = rows.rollup("grp", *names).agg(F.count(F.lit(1)).alias("a"), F.grouping_id().alias("level"))
+    summed = rows.rollup("grp", *names).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
     length = sum((F.col("level") < 2 ** k).cast("int") for k in range(size))  # one bit a column that is summed over
     words = F.array_compact(F.array(*names))
     return (summed.where(F.col("level") < 2 ** size).withColumn("words", length)
@@ -47,10 +132,11 @@ def collocations(docs: DataFrame, size: int = 3, min_count: int = 10, absorbed_p
     ``score`` is floor(1,000,000 a a / (l r)) there. It is left out if a longer phrase that holds it occurs in
     ``absorbed_percent`` of its places. Equal scores go by ``a``, then by the phrase's bytes. ``n`` counts the
     group's words. Null texts have no words, rows with a null group share the group ``unnamed``, and repeated
-    rows count as often as they stand; an empty table gives an empty result. Texts of any length are cut
-    into pieces where they lie, so no task gathers a text or a language.
+    rows count as often as they stand; an empty table gives an empty result. Texts are read where they lie,
+    so no task gathers a language.
     """
-    counts = saved(phrase_counts(windows(docs, size, F.coalesce(group, F.lit(unnamed)), text), size, min_count), "phrases")
+    rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit(unnamed)).alias("grp"), F.col(text).cast("binary").alias("text"))
+    counts = saved(phrase_counts(windows(rows, size, min_count), size, min_count), "phrases")
     phrases = counts.where("words > 1")
     part = lambda start, length: F.array_join(F.slice("w", start, length), " ")
     each = phrases.withColumn("w", F.split("phrase", " "))
