@@ -4,8 +4,9 @@ Each word leads one window of the longest length, its followers beside it as col
 piece's end. Only these windows are counted: every shorter phrase is a prefix of them, so one ROLLUP over
 the window's columns sums all lengths at once, down to the words of a language.
 
-Most windows are rare, so a first pass counts hashed pairs of neighbours, and a window ends before the
-first pair that is too rare for any phrase. A hash shared by several pairs only keeps windows longer.
+Most windows are rare, so hashed phrases are counted first, length by length and only where all shorter
+parts are frequent. A window then ends where its phrase gets too rare. A hash that several phrases share
+only keeps windows longer.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from docketflow.llm.common import portions, saved
 from docketflow.llm.words import hashes, runs
 
 STATEMENT = files("docketflow.llm").joinpath("sql/frequent_collocations.sql").read_text(encoding="utf-8")  # the same result in SQL
-FILTER_BITS = 1 << 28  # 32 MB, the most that the filter of frequent pairs takes
+FILTER_BITS = 1 << 28  # 32 MB, the most that the filter of one length takes
 _BUCKET = 1 << 15  # bits in one value of bitmap_construct_agg
+_PARTS = 16  # a group is ranked in parts first, so that the task that ranks it sees so many times the wanted rows at most
 _ENDS = b".,;:!?\n\x0b\x0c\r"  # a phrase does not reach over these
 _PLAIN = bytes.maketrans(_ENDS + b"\t", b"\n" * len(_ENDS) + b" ")
 
@@ -47,32 +49,46 @@ class Words:
         starts = np.cumsum([0, *[len(t) + 1 for t in parts[:-1]]])
         self.group = groups.indices.to_numpy().astype(np.int64)[np.searchsorted(starts, first, "right") - 1]
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each word but the last has its next one in the same piece, and a hash of 40 bits of both and their group."""
+    def phrases(self, frequent: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Which words start a phrase that passes its filter, for each length from 2 on that has one in ``frequent``.
+
+        Then, for the next length, which words start a phrase whose parts all pass, and its hash of 40 bits with the group.
+        """
         ends = np.frombuffer(self.known.buffers()[1], np.int32)[:len(self.known) + 1].astype(np.int64)
         word = hashes(np.frombuffer(self.known.buffers()[2], np.uint8), ends[:-1], ends[1:])
         group = np.array([crc32(g.encode()) for g in self.groups.to_pylist()], np.uint64)
-        x = word[self.code[:-1]] * np.uint64(0x9E3779B97F4A7C15) + word[self.code[1:]] + group[self.group[:-1]]
-        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return self.piece[:-1] == self.piece[1:], (x >> np.uint64(24)).astype(np.int64)
-
+        mixed, passed = word[self.code] + group[self.group], []
+        starts = self.piece[:-1] == self.piece[1:]
+        while True:
+            mixed = mixed[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[self.code[len(passed) + 1:]]
+            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            found = (mixed >> np.uint64(24)).astype(np.int64)
+            if len(passed) == len(frequent):
+                return passed, starts, found
+            bits = frequent[len(passed)]
+            at = found & (8 * len(bits) - 1)
+            passed.append(starts & (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+            starts = passed[-1][:-1] & passed[-1][1:]
+
+
+def frequent_phrases(rows: DataFrame, shorter: list[np.ndarray], min_count: int) -> np.ndarray:
+    """The filter of the length after those of ``shorter``: a bit for each hash found ``min_count`` times, at its remainder by the number of bits."""
+    known = rows.sparkSession.sparkContext.broadcast(shorter)
 
-def frequent_pairs(rows: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for each pair hash of ``rows(grp, text)`` found ``min_count`` times, at its remainder by the number of bits."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, "text"):
             words = Words(part.column("grp"), part.column("text"))
-            if len(words.code) > 1:
-                joined, pair = words.pairs()
-                yield pa.record_batch([pa.array(x) for x in np.unique(pair[joined], return_counts=True)], names=["pair", "n"])
+            if len(words.code) > len(known.value) + 1:
+                _, starts, found = words.phrases(known.value)
+                yield pa.record_batch([pa.array(x) for x in np.unique(found[starts], return_counts=True)], names=["h", "n"])
 
-    found = saved(rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-                  .where(F.col("n") >= min_count).select("pair"), "pairs")
+    found = saved(rows.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") >= min_count).select("h"), "phrases")
     bits = _BUCKET
     wanted = min(FILTER_BITS, 32 * found.count())
     while bits < wanted:
         bits *= 2
-    at = F.pmod("pair", F.lit(bits)) + 1  # buckets and positions count from 1
+    at = F.pmod("h", F.lit(bits)) + 1  # buckets and positions count from 1
     filled = found.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     out = np.zeros((bits // _BUCKET, _BUCKET // 8), np.uint8)
     for r in filled.toLocalIterator():
@@ -83,26 +99,24 @@ def frequent_pairs(rows: DataFrame, min_count: int) -> np.ndarray:
 def windows(rows: DataFrame, size: int, min_count: int) -> DataFrame:
     """``grp``, the word ``w1``, the next ones of its piece ``w2`` .. ``w<size>`` and how often (``n``) a part of the texts holds them.
 
-    Followers are null behind the end of a piece and from the first pair on that occurs less than ``min_count`` times.
+    Followers are null behind the end of a piece and from where the phrase occurs less than ``min_count`` times.
     """
     names = [f"w{k + 1}" for k in range(size)]
-    frequent = rows.sparkSession.sparkContext.broadcast(frequent_pairs(rows, min_count))
+    filters: list[np.ndarray] = []
+    for _ in names[1:]:
+        filters.append(frequent_phrases(rows, filters, min_count))
+    frequent = rows.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, "text"):
             words = Words(part.column("grp"), part.column("text"))
             if not len(words.code):
                 continue
-            goes_on, pair = words.pairs()
-            at = pair & (8 * len(frequent.value) - 1)
-            goes_on &= (frequent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
             base = len(words.known) + 1
-            columns, key, alive = [words.code], words.group * base + words.code, np.ones(len(words.code), bool)
-            for k in range(1, size):
-                alive[-k:] = False
-                alive[:-k] &= goes_on[k - 1:]
-                follower = np.full(len(alive), -1)
-                follower[:-k] = np.where(alive[:-k], words.code[k:], -1)
+            columns, key = [words.code], words.group * base + words.code
+            for k, alive in enumerate(words.phrases(frequent.value)[0], 1):
+                follower = np.full(len(key), -1)
+                follower[:-k] = np.where(alive, words.code[k:], -1)
                 columns.append(follower)
                 key = np.unique(key, return_inverse=True)[1] * base + follower + 1  # below 2**63 for any portion
             _, place, n = np.unique(key, return_index=True, return_counts=True)
@@ -152,7 +166,9 @@ def collocations(docs: DataFrame, size: int = 3, min_count: int = 10, absorbed_p
     score = F.expr("(1000000BD * cast(a as decimal(15,0)) * cast(a as decimal(15,0))) div (cast(l as decimal(15,0)) * cast(r as decimal(15,0)))")
     scored = (cuts.join(found("first", "l"), ["grp", "first"]).join(found("rest", "r"), ["grp", "rest"])
               .groupBy("grp", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
-    best = Window.partitionBy("grp").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    part_of = F.pmod(F.xxhash64("phrase"), F.lit(_PARTS))
+    leading = scored.withColumn("rank", F.row_number().over(Window.partitionBy("grp", part_of).orderBy(*order))).where(F.col("rank") <= top)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("grp").orderBy(*order))).where(F.col("rank") <= top)
     totals = counts.where("words = 0").select("grp", F.col("a").alias("n"))
     return ranked.join(totals, "grp").select(F.col("grp").alias(group), F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

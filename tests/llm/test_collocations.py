@@ -37,3 +37,16 @@ def test_empty_and_null_groups(spark):
     docs = documents(spark, ["a b"] * 10)
     assert collocations.collocations(docs.limit(0)).count() == 0
     assert [r.lang for r in collocations.collocations(docs.selectExpr("text", "cast(null as string) lang")).collect()] == ["und"]
+
+
+def test_few_words_and_longer_phrases(spark):
+    docs = documents(spark, ["a"] * 3 + ["a b"] * 4 + ["a b c d e"] * 10 + ["x a b c d"] * 5)
+    got = {r.phrase: r.a for r in collocations.collocations(docs, size=4, absorbed_percent=101).collect()}
+    assert got == {"a b": 19, "b c": 15, "c d": 15, "d e": 10, "a b c": 15, "b c d": 15, "c d e": 10, "a b c d": 15, "b c d e": 10}
+
+
+def test_a_crowded_filter_changes_nothing(spark, monkeypatch):
+    path = table_folder("sf0.001")
+    before = sorted(map(tuple, queries.frequent_collocations(spark, path).collect()))
+    monkeypatch.setattr(collocations, "FILTER_BITS", 1)  # the smallest filter, shared by many phrases
+    assert sorted(map(tuple, queries.frequent_collocations(spark, path).collect())) == before
