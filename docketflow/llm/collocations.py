@@ -50,17 +50,15 @@ class Words:
         self.group = groups.indices.to_numpy().astype(np.int64)[np.searchsorted(starts, first, "right") - 1]
 
     def phrases(self, frequent: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Which words start a phrase that passes its filter, for each length from 2 on that has one in ``frequent``.
+        """Which words start a phrase that passes its filter, for each length from 1 on that has one in ``frequent``.
 
         Then, for the next length, which words start a phrase whose parts all pass, and its hash of 40 bits with the group.
         """
         ends = np.frombuffer(self.known.buffers()[1], np.int32)[:len(self.known) + 1].astype(np.int64)
         word = hashes(np.frombuffer(self.known.buffers()[2], np.uint8), ends[:-1], ends[1:])
         group = np.array([crc32(g.encode()) for g in self.groups.to_pylist()], np.uint64)
-        mixed, passed = word[self.code] + group[self.group], []
-        starts = self.piece[:-1] == self.piece[1:]
+        mixed, passed, starts = word[self.code] + group[self.group], [], np.ones(len(self.code), bool)
         while True:
-            mixed = mixed[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[self.code[len(passed) + 1:]]
             mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
             found = (mixed >> np.uint64(24)).astype(np.int64)
             if len(passed) == len(frequent):
@@ -69,6 +67,9 @@ class Words:
             at = found & (8 * len(bits) - 1)
             passed.append(starts & (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
             starts = passed[-1][:-1] & passed[-1][1:]
+            if len(passed) == 1:
+                starts &= self.piece[:-1] == self.piece[1:]
+            mixed = mixed[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[self.code[len(passed):]]
 
 
 def frequent_phrases(rows: DataFrame, shorter: list[np.ndarray], min_count: int) -> np.ndarray:
@@ -78,7 +79,7 @@ def frequent_phrases(rows: DataFrame, shorter: list[np.ndarray], min_count: int)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, "text"):
             words = Words(part.column("grp"), part.column("text"))
-            if len(words.code) > len(known.value) + 1:
+            if len(words.code):
                 _, starts, found = words.phrases(known.value)
                 yield pa.record_batch([pa.array(x) for x in np.unique(found[starts], return_counts=True)], names=["h", "n"])
 
@@ -99,11 +100,12 @@ def frequent_phrases(rows: DataFrame, shorter: list[np.ndarray], min_count: int)
 def windows(rows: DataFrame, size: int, min_count: int) -> DataFrame:
     """``grp``, the word ``w1``, the next ones of its piece ``w2`` .. ``w<size>`` and how often (``n``) a part of the texts holds them.
 
-    Followers are null behind the end of a piece and from where the phrase occurs less than ``min_count`` times.
+    Words are null behind the end of a piece and from where the phrase occurs less than ``min_count`` times; the
+    windows of rare words, all null, still add to their group's total.
     """
     names = [f"w{k + 1}" for k in range(size)]
     filters: list[np.ndarray] = []
-    for _ in names[1:]:
+    for _ in names:
         filters.append(frequent_phrases(rows, filters, min_count))
     frequent = rows.sparkSession.sparkContext.broadcast(filters)
 
@@ -113,12 +115,12 @@ def windows(rows: DataFrame, size: int, min_count: int) -> DataFrame:
             if not len(words.code):
                 continue
             base = len(words.known) + 1
-            columns, key = [words.code], words.group * base + words.code
-            for k, alive in enumerate(words.phrases(frequent.value)[0], 1):
-                follower = np.full(len(key), -1)
-                follower[:-k] = np.where(alive, words.code[k:], -1)
-                columns.append(follower)
-                key = np.unique(key, return_inverse=True)[1] * base + follower + 1  # below 2**63 for any portion
+            columns, key = [], words.group
+            for k, alive in enumerate(words.phrases(frequent.value)[0]):
+                column = np.full(len(key), -1)
+                column[:len(alive)] = np.where(alive, words.code[k:], -1)
+                columns.append(column)
+                key = np.unique(key, return_inverse=True)[1] * base + column + 1  # below 2**63 for any portion
             _, place, n = np.unique(key, return_index=True, return_counts=True)
             taken = [words.known.take(pa.array(c[place], mask=c[place] < 0)) for c in columns]
             yield pa.record_batch([words.groups.take(pa.array(words.group[place])), *taken, pa.array(n)], names=["grp", *names, "n"])
