@@ -131,6 +131,7 @@ def windows(rows: DataFrame, size: int, min_count: int) -> DataFrame:
 def phrase_counts(rows: DataFrame, size: int, min_count: int) -> DataFrame:
     """``grp``, ``phrase``, its ``words`` and count ``a`` for phrases of 1 to ``size`` words found ``min_count`` times, and each group's total with 0 words."""
     names = [f"w{k + 1}" for k in range(size)]
+    rows = rows.groupBy("grp", *names).agg(F.sum("n").alias("n"))  # so that the ROLLUP repeats each window once, not once a task
     summed = rows.rollup("grp", *names).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
     length = sum((F.col("level") < 2 ** k).cast("int") for k in range(size))  # one bit a column that is summed over
     words = F.array_compact(F.array(*names))
