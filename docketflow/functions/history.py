@@ -107,6 +107,27 @@ def with_union(df: DataFrame, history: str, other_keyed: str, out: str) -> DataF
     return with_normalized(df, history, out, extra=other)
 
 
+def with_additions(df: DataFrame, history: str, other_keyed: str, out: str) -> DataFrame:
+    """Add ``out``: the entries of ``with_union`` as ``struct(ts, v, added)``; ``added`` if only ``other_keyed`` holds them.
+
+    Stored entries sort before equal other ones, so one sort tells the two
+    apart, where ``array_except`` on structs is quadratic.
+    """
+    tmp = f"__sorted_{out}"
+    s = F.col(tmp)
+
+    def marked(entries: Column, added: bool) -> Column:
+        return F.transform(F.coalesce(entries, F.array().cast(keyed_type(history))),
+                           lambda x: F.struct(x["ts"].alias("ts"), x["v"].alias("v"), F.lit(added).alias("added")))
+
+    def differs(x: Column, i: Column) -> Column:
+        left = F.get(s, i - 1)
+        return (i == 0) | ~(x["ts"].eqNullSafe(left["ts"]) & x["v"].eqNullSafe(left["v"]))
+
+    both = F.concat(marked(keyed(history, VALUE_FIELD[history]), False), marked(F.col(other_keyed), True))
+    return df.withColumn(tmp, F.sort_array(both)).withColumn(out, F.filter(s, differs)).drop(tmp)
+
+
 def _value_type(value: str) -> str:
     return "double" if value == "importe" else "string"
 

@@ -149,20 +149,21 @@ def conform_master(df: DataFrame) -> DataFrame:
 
 def change_feed(master: DataFrame, staging: DataFrame) -> DataFrame:
     """Every history entry the merge adds to a master row, with its position in the merged history."""
-    out = _merged(master.join(collect_staged(staging), on="ref", how="inner"))
+    out = master.join(collect_staged(staging), on="ref", how="inner")
+    for history in ("estado", "cuantia"):
+        out = H.with_additions(out, history, f"s_{history}", f"__a_{history}")
 
-    def added(history: str, merged: str, value: str):
-        after = F.col(merged)
-        new = F.array_except(after, F.coalesce(history, F.array().cast(out.schema[merged].dataType)))
-        return F.transform(new, lambda x: F.struct(
+    def added(history: str):
+        merged = F.col(f"__a_{history}")
+        placed = F.transform(merged, lambda x, i: F.struct(
             F.lit(history).alias("history"),
-            (x[value] if value == "estado" else F.lit(None).cast("string")).alias("estado"),
-            (x[value] if value == "importe" else F.lit(None).cast("double")).alias("importe"),
-            x["timestamp"].alias("timestamp"), F.array_position(after, x).cast("int").alias("pos"),
-            (F.array_position(after, x) == F.size(after)).alias("is_current")))
+            (x["v"] if history == "estado" else F.lit(None).cast("string")).alias("estado"),
+            (x["v"] if history == "cuantia" else F.lit(None).cast("double")).alias("importe"),
+            x["ts"].alias("timestamp"), (i + 1).alias("pos"), (i + 1 == F.size(merged)).alias("is_current"), x["added"].alias("added")))
+        return F.filter(placed, lambda x: x["added"])
 
-    entries = F.concat(added("estado", "__m_estado", "estado"), added("cuantia", "__m_cuantia", "importe"))
-    return out.select("ref", F.explode(entries).alias("e")).select("ref", "e.*")
+    return (out.select("ref", F.explode(F.concat(added("estado"), added("cuantia"))).alias("e"))
+            .select("ref", *[f"e.{c}" for c in ("history", "estado", "importe", "timestamp", "pos", "is_current")]))
 
 
 def consolidate(master: DataFrame, repeated: DataFrame) -> DataFrame:

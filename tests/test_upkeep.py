@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 from collections import Counter
 
 import pytest
@@ -33,6 +34,20 @@ def folder(spark):
     return root
 
 
+@pytest.fixture(scope="module")
+def long_case(spark):
+    """One case whose first state is stored and which has 100,000 states and amounts staged, made up for the test."""
+    root = tempfile.mkdtemp(prefix="docketflow-long-")
+    rows = spark.range(100_000).withColumn("timestamp", F.timestamp_seconds(F.col("id") + 1_700_000_000)).select(
+        F.lit("a").alias("ref"), F.array(F.struct(F.col("id").cast("double").alias("importe"), "timestamp")).alias("cuantia"),
+        F.array(F.struct(F.lit("Demanda").alias("estado"), "timestamp")).alias("estado"), F.col("timestamp").alias("ingestion_timestamp"))
+    rows.write.parquet(f"{root}/staged_updates.parquet")
+    first = rows.orderBy("ingestion_timestamp").first().estado
+    master_df(spark, [("a", "Verbal", None, None, first)]).write.parquet(f"{root}/case_master.parquet")
+    rules_df(spark).write.parquet(f"{root}/workflow_rules.parquet")
+    return root
+
+
 def test_case_lookup(spark, folder):
     r = upkeep.case_history_lookup(spark, folder, "a").first()
     assert (r.procedimiento, r.juzgado, r.status) == ("Verbal", "Juzgado 1", "open")
@@ -55,6 +70,15 @@ def test_change_feed(spark, folder):
     assert got == {("a", "estado", "Vista", None, t(3), 3, True), ("a", "cuantia", None, 90.0, t(3), 2, True)}
 
 
+def test_change_feed_of_a_long_history(spark, long_case):
+    """The time grows with the history, not with its square (which takes many minutes here)."""
+    start = time.monotonic()
+    rows = upkeep.master_change_feed(spark, long_case).groupBy("history").agg(
+        F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos"), F.max_by("is_current", "pos"), F.count_if("is_current")).collect()
+    assert {tuple(r) for r in rows} == {("estado", 99_999, 99_999, 2, 100_000, True, 1), ("cuantia", 100_000, 100_000, 1, 100_000, True, 1)}
+    assert time.monotonic() - start < 60
+
+
 def test_feed_and_stored_entries_are_the_merged_history(spark):
     odd = table_folder("odd")
     master = spark.read.schema(schemas.MASTER).parquet(f"{odd}/case_master.parquet")
