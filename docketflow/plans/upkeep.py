@@ -27,16 +27,14 @@ def case_history_lookup(spark: SparkSession, folder: str, ref: str = "b29f54d6")
     """
     own = F.col("ref") == ref
     stored = W.case_states(common.master(spark, folder).where(own), common.rules(spark, folder))
-    for history in ("estado", "cuantia"):
-        stored = H.with_normalized(stored, history, f"n_{history}", keep_null=False)
-    found = (stored.select("ref", "procedimiento", "juzgado", "status", "n_estado", "n_cuantia")
+    found = (stored.select("ref", "procedimiento", "juzgado", "status", "estado", "cuantia")
              .join(M.collect_staged(common.staging(spark, folder).where(own)), "ref", "full"))
+    for history in ("estado", "cuantia"):
+        found = H.with_additions(found, history, f"s_{history}", f"__a_{history}")
 
     def lists(history: str, value: str):
-        empty = F.array().cast(H.keyed_type(history))
-        old = F.coalesce(H.keyed(f"n_{history}", value), empty)
-        waiting = F.array_except(F.coalesce(f"s_{history}", empty), old)
-        return H.unkeyed(old, value), H.unkeyed(waiting, value)
+        entries = F.col(f"__a_{history}")
+        return [H.unkeyed(F.filter(entries, keep), value) for keep in (lambda x: ~x["added"], lambda x: x["added"])]
 
     (estado, next_estado), (cuantia, next_cuantia) = lists("estado", "estado"), lists("cuantia", "importe")
     return found.select("ref", "procedimiento", "juzgado", "status", estado.alias("estado"), cuantia.alias("cuantia"),

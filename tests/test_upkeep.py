@@ -58,6 +58,16 @@ def test_case_lookup(spark, folder):
     assert upkeep.case_history_lookup(spark, folder, "none").count() == 0
 
 
+def test_lookup_of_a_long_history(spark, long_case):
+    """The time grows with the history, not with its square (which would take minutes here)."""
+    start = time.monotonic()
+    r = upkeep.case_history_lookup(spark, long_case, "a").select(
+        F.size("estado"), F.size("cuantia"), F.size("pending_estado"), F.size("pending_cuantia"),
+        F.col("pending_estado") == F.array_sort("pending_estado"), F.element_at("pending_cuantia", -1)["importe"]).first()
+    assert tuple(r) == (1, 0, 99_999, 100_000, True, 99_999.0)
+    assert time.monotonic() - start < 60
+
+
 def test_consolidation(spark, folder):
     got = {r.ref: r for r in upkeep.consolidate_duplicate_cases(spark, folder).collect()}
     assert set(got) == {"a", "b", "c"} and len(got["a"].estado) == 3
@@ -71,7 +81,7 @@ def test_change_feed(spark, folder):
 
 
 def test_change_feed_of_a_long_history(spark, long_case):
-    """The time grows with the history, not with its square (which takes many minutes here)."""
+    """The time grows with the history, not with its square (which would take minutes here)."""
     start = time.monotonic()
     rows = upkeep.master_change_feed(spark, long_case).groupBy("history").agg(
         F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos"), F.max_by("is_current", "pos"), F.count_if("is_current")).collect()
